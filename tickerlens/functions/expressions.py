@@ -131,7 +131,7 @@ def plain_number(x: ColumnOrName) -> Column:
     """
     c = _col(x).cast("double")
     text = c.cast("string")
-    expanded = F.try_cast(text, "decimal(38,18)").cast("string")
+    expanded = text.try_cast("decimal(38,18)").cast("string")
     expanded = F.regexp_replace(expanded, "0+$", "")
     expanded = F.regexp_replace(expanded, r"\.$", ".0")
     return F.when(F.instr(text, "E") > 0, F.coalesce(expanded, text)).otherwise(text)

@@ -18,7 +18,10 @@ from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
 from tickerlens.operators.daily import current_quotes, daily_series
 from tickerlens.plans import analyses as a
-from tickerlens.sources.tables import read_listings, read_quotes
+from tickerlens.plans import jobs
+from tickerlens.sources import feed
+from tickerlens.sources.storage import work_path
+from tickerlens.sources.tables import read_feed_lines, read_listings, read_quotes
 
 # Period of jobs 1 and 2 and years of job 3, as the reports specify them.
 PERIOD_START = _dt.date(2008, 1, 1)
@@ -242,3 +245,105 @@ def quotes_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_quotes_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of every (ticker, date), with how many versions were delivered."""
     return current_quotes(read_quotes(spark, data_dir))
+
+
+def trend_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Companies with complete 2016-2018 trends clustered into ``k`` groups by k-means."""
+    from tickerlens.operators.clusters import trend_clusters_of
+
+    return trend_clusters_of(a.company_trends(*_ql(spark, data_dir), years=TREND_YEARS), k)
+
+
+# ---- raw feed -------------------------------------------------------------------------------
+
+
+def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed line except headers, unchanged."""
+    return feed.drop_header_lines(read_feed_lines(spark, data_dir))
+
+
+def feed_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-blank feed line split into trimmed, quote-aware fields."""
+    return feed.line_fields(read_feed_lines(spark, data_dir))
+
+
+def load_quotes_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid price lines of the quotes files, typed; loads them and quarantines the rest."""
+    return jobs.load_quotes_feed(read_feed_lines(spark, data_dir))
+
+
+def load_listings_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listing per ticker from the listings files, upserted into the company table."""
+    return jobs.load_listings_feed(read_feed_lines(spark, data_dir))
+
+
+def split_mixed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of combined files routed to prices, listings or rejected."""
+    return jobs.split_mixed_feed(read_feed_lines(spark, data_dir))
+
+
+def quarantine_bad_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invalid non-header feed line with the first reason it fails."""
+    return jobs.quarantine_bad_feed_lines(read_feed_lines(spark, data_dir))
+
+
+# ---- tables, views and reports --------------------------------------------------------------
+
+
+def current_quotes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current record per (ticker, date), merged into the ``current_quotes`` table."""
+    return jobs.current_quotes_upsert(read_quotes(spark, data_dir))
+
+
+def reload_job_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ``prices`` and ``stocks`` (create if absent, replace contents) and count them."""
+    return jobs.reload_job_tables(*_ql(spark, data_dir))
+
+
+def register_stage_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the job tables, then expose every stage of the three jobs as a view."""
+    jobs.reload_job_tables(*_ql(spark, data_dir))
+    return jobs.register_stage_views(spark)
+
+
+def drop_job_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables and views of the three jobs, then drop them twice; the second round
+    finds nothing left. Returns ``job``, ``round``, ``name``, ``kind``, ``existed``."""
+    jobs.reload_job_tables(*_ql(spark, data_dir))
+    jobs.register_stage_views(spark)
+    rows = []
+    for round_no in (1, 2):
+        for job in jobs.JOB_OBJECTS:
+            for name, kind, existed in jobs.drop_job_objects(spark, job):
+                rows.append((job, round_no, name, kind, existed))
+    return spark.createDataFrame(rows, "job string, round int, name string, kind string, existed boolean")
+
+
+def export_ticker_report_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-ten ticker report lines, also written to a fresh report folder."""
+    return jobs.export_ticker_report(read_quotes(spark, data_dir), work_path(spark, "reports", "ticker_report"))
+
+
+def export_sector_report_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector-trend report lines, also written to a fresh report folder."""
+    return jobs.export_sector_report(*_ql(spark, data_dir), work_path(spark, "reports", "sector_report"))
+
+
+def export_trend_groups_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend-group report lines, also written to a fresh report folder."""
+    return jobs.export_trend_groups(*_ql(spark, data_dir), work_path(spark, "reports", "trend_groups"))
+
+
+def export_similar_groups_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similar-group report lines, also written to a fresh report folder."""
+    return jobs.export_similar_groups(*_ql(spark, data_dir), work_path(spark, "reports", "similar_groups"))
+
+
+def export_ticker_stats_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded ticker statistics as list-literal lines, also written as one file."""
+    return jobs.export_ticker_stats_single_file(read_quotes(spark, data_dir), work_path(spark, "reports", "ticker_stats"))
+
+
+def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three jobs once over the inputs and write each report to a fresh folder."""
+    return jobs.run_all_analyses(*_ql(spark, data_dir), work_path(spark, "reports", "all"))
