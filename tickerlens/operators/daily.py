@@ -77,14 +77,14 @@ def current_quotes(quotes: DataFrame) -> DataFrame:
 def merge_current(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge current-quote rows into a current-quote table, keyed by (ticker, date).
 
-    Both sides hold current rows (``current_quotes`` columns). Per key the row that wins the
-    delivery order survives; on a full tie the larger ``n_versions`` is kept. The merge is
+    Both sides hold current rows with the same columns (``current_quotes`` columns, with or without
+    ``n_versions``). Per key the row that wins the delivery order survives; on a full tie the
+    larger ``n_versions`` is kept. The merge is
     idempotent and order-free: merging the same rows again, or older rows, changes nothing.
     """
     cols = target.columns
-    order = [*ORDER_COLUMNS, "open", "adj_close", "low", "high", "n_versions"]
+    order = [c for c in (*ORDER_COLUMNS, "open", "adj_close", "low", "high", "n_versions") if c in cols]
+    rest = [c for c in cols if c not in order and c not in ("ticker", "date")]
     both = target.unionByName(updates.select(*cols))
-    merged = both.groupBy("ticker", "date").agg(
-        F.max(F.struct(*order, *[c for c in cols if c not in order and c not in ("ticker", "date")])).alias("_w")
-    )
+    merged = both.groupBy("ticker", "date").agg(F.max(F.struct(*order, *rest)).alias("_w"))
     return merged.select(*[F.col(c) if c in ("ticker", "date") else F.col(f"_w.{c}").alias(c) for c in cols])

@@ -36,3 +36,39 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job (never reused)."""
     return _join(checkpoint_dir(spark), *parts, uuid.uuid4().hex)
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str):
+    """The Parquet dataset at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert_partitions(rows, path: str, merge, partition_by: str):
+    """Merge ``rows`` into the Parquet dataset at ``path``, partitioned by ``partition_by``.
+
+    Only the partitions that ``rows`` touch are read, merged with ``merge(existing, rows)`` and
+    rewritten (dynamic partition overwrite); other partitions are left alone. The merged rows are
+    checkpointed first, so the write never reads the files it replaces. ``merge`` must return the
+    columns of ``rows`` in order. With an idempotent ``merge``, repeating a call after a failure
+    gives the same dataset.
+    """
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    current = read_parquet_if_exists(spark, path)
+    if current is None:
+        rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        return
+    touched = rows.select(partition_by).distinct()
+    existing = current.join(touched, partition_by, "left_semi").select(*rows.columns)
+    merged = merge(existing, rows).select(*rows.columns).checkpoint()
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )

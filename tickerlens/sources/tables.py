@@ -19,6 +19,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """Glob matching table ``name`` and any later deliveries saved beside it (``name*.parquet``),
+    for reading the table as a stream of files."""
+    return os.path.join(data_dir, f"{name}*.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
