@@ -111,15 +111,18 @@ def l1_offsets(n_dims: int, radius: int) -> list[tuple[int, ...]]:
 
 
 def offsets_column(offsets: Iterable[Sequence[int]]) -> Column:
-    """A literal ``array<struct<delta: array<bigint>, dist: bigint>>`` of offsets and their norms."""
+    """A literal ``array<struct<delta: array<bigint>, dist: bigint>>`` of offsets and their norms.
+
+    Written as one SQL expression, so the driver builds it in a single call however many offsets
+    there are; Catalyst folds it into a constant.
+    """
     items = [
-        F.struct(
-            F.array(*[F.lit(v).cast("bigint") for v in off]).alias("delta"),
-            F.lit(sum(abs(v) for v in off)).cast("bigint").alias("dist"),
+        "named_struct('delta', array({}), 'dist', {}L)".format(
+            ", ".join(f"{v}L" for v in off), sum(abs(v) for v in off)
         )
         for off in offsets
     ]
-    return F.array(*items)
+    return F.expr("array({})".format(", ".join(items)))
 
 
 def plain_number(x: ColumnOrName) -> Column:

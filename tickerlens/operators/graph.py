@@ -26,20 +26,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     while True:
-        reach = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("label").alias("_n")
-        )
+        reach = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy(
+            F.col("src").alias("node")
+        ).agg(F.min("label").alias("_n"))
         spread = labels.join(reach, "node", "left").select(
-            "node", F.least("label", F.coalesce("_n", "label")).alias("label")
+            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_n", "label")).alias("label")
         )
         jumped = (
             spread.alias("a")
             .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"))
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+            .select(
+                F.col("a.node").alias("node"),
+                F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
+                F.col("a._old").alias("_old"),
+            )
+        ).checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             break
     return labels.select("node", F.col("label").alias("component"))

@@ -21,6 +21,7 @@ from tickerlens.operators import quotes as q
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
 from tickerlens.operators.daily import daily_series
+from tickerlens.sources.storage import checkpoint_dir
 
 
 def ticker_stats(
@@ -136,6 +137,17 @@ def trend_groups(
     return t.trend_groups(company_trends(quotes, listings, years, method, complete), min_size)
 
 
+def materialized_trends(quotes: DataFrame, listings: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Complete company trends, checkpointed.
+
+    The similarity analyses read the trends several times (distinct trends, both sides of the
+    pair join, the anchors). The table is small (one row per company) while the work behind it
+    scans every price record, so it is computed once and written to the checkpoint folder.
+    """
+    checkpoint_dir(quotes.sparkSession)
+    return company_trends(quotes, listings, years).checkpoint()
+
+
 def similar_trend_pairs(
     quotes: DataFrame,
     listings: DataFrame,
@@ -144,7 +156,7 @@ def similar_trend_pairs(
 ) -> DataFrame:
     """Pairs of companies whose complete trends lie within L1 distance ``tolerance``."""
     years = _years(quotes, years)
-    trends = company_trends(quotes, listings, years)
+    trends = materialized_trends(quotes, listings, years)
     return t.similar_trend_pairs_of(trends, len(years), tolerance)
 
 
@@ -156,7 +168,7 @@ def similar_trend_groups(
 ) -> DataFrame:
     """Job 3, near matches: each company with its later neighbours within ``tolerance``."""
     years = _years(quotes, years)
-    trends = company_trends(quotes, listings, years)
+    trends = materialized_trends(quotes, listings, years)
     pairs = t.similar_trend_pairs_of(trends, len(years), tolerance)
     return t.similar_trend_groups_of(trends, pairs)
 
@@ -169,5 +181,5 @@ def similar_trend_components(
 ) -> DataFrame:
     """Connected groups of companies under the near-match relation, taken transitively."""
     years = _years(quotes, years)
-    trends = company_trends(quotes, listings, years)
+    trends = materialized_trends(quotes, listings, years)
     return t.similar_trend_components_of(trends, len(years), tolerance)

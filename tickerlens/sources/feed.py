@@ -104,9 +104,11 @@ def parse_lines(feed_lines: DataFrame) -> DataFrame:
     Adds ``text``, ``fields``, ``n_fields``, ``is_blank``, ``is_header``, ``layout`` and ``reason``
     (null for a valid record, and for blank and header lines, which are not records).
     """
-    text = trim_line(F.col("line"))
-    df = feed_lines.withColumn("text", text)
-    df = df.withColumn("fields", split_fields(F.col("text")))
+    # The trimmed text and the split fields are each produced by a one-element generator. Filters
+    # on them then stay above the generator instead of being pushed down with the expression
+    # inlined, so the quote-aware split runs once per line however many checks read its fields.
+    df = feed_lines.select("*", F.explode(F.array(trim_line(F.col("line")))).alias("text"))
+    df = df.select("*", F.explode(F.array(split_fields(F.col("text")))).alias("fields"))
     df = df.withColumn("n_fields", F.size("fields").cast("int"))
     df = df.withColumn("is_blank", F.col("text") == "")
     df = df.withColumn("is_header", F.col("text").isin(PRICE_HEADER, LISTING_HEADER))
