@@ -134,10 +134,19 @@ def plain_number(x: ColumnOrName) -> Column:
     """
     c = _col(x).cast("double")
     text = c.cast("string")
-    expanded = text.try_cast("decimal(38,18)").cast("string")
-    expanded = F.regexp_replace(expanded, "0+$", "")
-    expanded = F.regexp_replace(expanded, r"\.$", ".0")
-    return F.when(F.instr(text, "E") > 0, F.coalesce(expanded, text)).otherwise(text)
+    pattern = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3)), "0+$", "")
+    exp = F.regexp_extract(text, pattern, 4).cast("int")
+    n_int = exp + 1
+    # Non-negative exponent: the first exp+1 digits (zero padded) form the integer part.
+    int_part = F.substr(F.rpad(digits, F.greatest(n_int, F.length(digits)), "0"), F.lit(1), n_int)
+    frac_part = F.substr(digits, n_int + 1, F.greatest(F.length(digits) - n_int, F.lit(0)))
+    big = F.concat(sign, int_part, F.lit("."), F.when(F.length(frac_part) > 0, frac_part).otherwise(F.lit("0")))
+    # Negative exponent: zeros after the point, then all digits.
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    expanded = F.when(exp >= 0, big).otherwise(small)
+    return F.when(F.instr(text, "E") > 0, expanded).otherwise(text)
 
 
 def py_str_literal(x: ColumnOrName) -> Column:
