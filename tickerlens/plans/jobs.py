@@ -209,9 +209,15 @@ def upsert_current_quotes(rows: DataFrame, table: str = "current_quotes", databa
     years = staged.select("year").distinct()
     existing = spark.table(full).join(years, "year", "left_semi").select(*cols)
     merged = merge_current(existing, rows).withColumn("year", F.year("date")).checkpoint()
-    merged.select(*spark.table(full).columns).write.option("partitionOverwriteMode", "dynamic").insertInto(
-        full, overwrite=True
-    )
+    # insertInto follows the session's overwrite mode, not a writer option, so dynamic mode is
+    # set for this write only and the previous value restored.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        merged.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     return spark.table(full).select(*cols)
 
 
