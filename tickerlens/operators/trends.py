@@ -17,7 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions import l1_offsets, offsets_column, pct_change, round_half_even, round_half_up
+from tickerlens.functions import (
+    l1_offsets,
+    offsets_column,
+    pct_change,
+    round_half_even,
+    round_half_up,
+    trend_distance,
+)
 
 
 def with_company(summary: DataFrame, listings: DataFrame) -> DataFrame:
@@ -124,7 +131,7 @@ def similar_trend_pairs_of(trends: DataFrame, n_years: int, tolerance: int = 1)
     a = trends.select(F.col("company").alias("company_a"), F.col("trend").alias("trend_a"))
     b = trends.select(F.col("company").alias("company_b"), F.col("trend").alias("trend_b"))
     out = pairs.join(a, "trend_a").join(b, "trend_b").where(F.col("company_a") < F.col("company_b"))
-    return out.select("company_a", "company_b", "distance")
+    return out.select("company_a", "company_b", trend_distance("trend_a", "trend_b").alias("distance"))
 
 
 def similar_trend_links(trends: DataFrame, n_years: int, tolerance: int) -> DataFrame:
