@@ -100,3 +100,45 @@ def preview(df: DataFrame, n: int = 10) -> DataFrame:
 def quotes_in_period(quotes: DataFrame, start, end) -> DataFrame:
     """Records whose trading day lies between ``start`` and ``end``, both included."""
     return quotes.where(in_period("date", start, end))
+
+
+def late_arrival_profile(quotes: DataFrame, late_after_days: int = 2) -> DataFrame:
+    """Per year of the trading day: records, records arriving more than ``late_after_days`` whole
+    days after their trading day, the late share and the longest delay in days.
+
+    Delays are measured from midnight UTC of the trading day, whatever the session time zone, so
+    late deliveries show up year by year before they change an analysis.
+    """
+    delay = F.floor((F.unix_seconds("received_at") - F.unix_date("date").cast("bigint") * 86400) / 86400)
+    q = quotes.select(F.year("date").alias("year"), delay.cast("bigint").alias("delay_days"))
+    out = q.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("delay_days") > late_after_days).alias("n_late"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+    return out.select(
+        "year", "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share"), "max_delay_days"
+    )
+
+
+def ticker_gaps(daily: DataFrame) -> DataFrame:
+    """Per ticker in the daily series: trading days, first and last day, and the longest gap
+    between consecutive days with the day it starts from (the earliest such day on ties).
+
+    The previous day comes from a window over each ticker's own days, which holds at most one
+    row per calendar day whatever the number of deliveries.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("ticker").orderBy("date")
+    steps = daily.select("ticker", "date", F.lag("date").over(w).alias("prev_date"))
+    steps = steps.withColumn("gap", F.datediff("date", "prev_date"))
+    largest = F.max_by("prev_date", F.struct(F.col("gap"), (-F.unix_date("prev_date")).alias("earliest")))
+    out = steps.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max("gap").alias("max_gap_days"),
+        largest.alias("gap_from"),
+    )
+    return out.select("ticker", "n_days", "first_date", "last_date", F.col("max_gap_days").cast("int"), "gap_from")

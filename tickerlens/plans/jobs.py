@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,11 +136,13 @@ def load_quotes_feed(
 ) -> DataFrame:
     """Parse the ``quotes_`` files: valid lines replace the contents of ``price_table``, invalid
     non-blank, non-header lines replace ``quarantine_table``. Returns the typed valid rows."""
-    parsed = feed.parse_lines(feed.files_with_prefix(feed_lines, "quotes_"))
-    valid = feed.typed_prices(parsed)
-    catalog.replace_table(valid, price_table, database)
-    catalog.replace_table(feed.quarantine(parsed, include_blank=False), quarantine_table, database)
-    return valid
+    parsed = feed.parse_lines(feed.files_with_prefix(feed_lines, "quotes_")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = catalog.replace_table(feed.typed_prices(parsed), price_table, database)
+        catalog.replace_table(feed.quarantine(parsed, include_blank=False), quarantine_table, database)
+    finally:
+        parsed.unpersist()
+    return stored.select(*feed.PRICE_FIELDS, "file", "line_no")
 
 
 def _merge_listings(current: DataFrame, new: DataFrame) -> DataFrame:

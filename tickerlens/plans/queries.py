@@ -347,3 +347,16 @@ def export_ticker_stats_single_file(spark: SparkSession, data_dir: str) -> DataF
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three jobs once over the inputs and write each report to a fresh folder."""
     return jobs.run_all_analyses(*_ql(spark, data_dir), work_path(spark, "reports", "all"))
+
+
+# ---- data quality ---------------------------------------------------------------------------
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of trading day, how many records arrived more than two days late."""
+    return prof.late_arrival_profile(read_quotes(spark, data_dir))
+
+
+def ticker_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, the longest gap between consecutive trading days of its daily series."""
+    return prof.ticker_gaps(daily_series(read_quotes(spark, data_dir)))

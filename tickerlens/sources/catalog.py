@@ -27,7 +27,7 @@ def replace_table(df: DataFrame, name: str, database: str | None = None) -> Data
     spark = df.sparkSession
     full = qualified(name, database)
     if not spark.catalog.tableExists(full):
-        df.limit(0).write.format("parquet").saveAsTable(full)
+        spark.catalog.createTable(full, source="parquet", schema=df.schema)
     columns = spark.table(full).columns
     df.select(*columns).write.insertInto(full, overwrite=True)
     return spark.table(full)
