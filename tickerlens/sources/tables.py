@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlens import schemas
 
@@ -51,7 +52,7 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     outcome changes with column pruning: a row is kept only when it parsed cleanly and its ticker,
     close, volume and date are present.
     """
-    schema = schemas.PRICES.add("_corrupt", "string")
+    schema = T.StructType([*schemas.PRICES.fields, T.StructField("_corrupt", T.StringType())])
     df = (
         spark.read.schema(schema)
         .option("header", True)
