@@ -157,3 +157,25 @@ def test_plain_number_and_python_literals(spark):
     names = ["ALPHA", "O'Neil Corp", 'The "Q" Fund', "Mix 'a' \"b\"", "back\\slash", "Zürich AG"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert [r[0] for r in df.select(py_str_literal("n")).collect()] == [repr(n) for n in names]
+
+
+def test_clusters_assign_nearest_centre(spark):
+    from tickerlens.operators.clusters import trend_clusters_of
+
+    data = random_trends(80, 3, 30, seed=11) + [("dup_a", [5, 5, 5]), ("dup_b", [5, 5, 5])]
+    df = spark.createDataFrame(data, "company string, trend array<bigint>")
+    out = trend_clusters_of(df, k=4).collect()
+    assert len(out) == len(data)
+    by_company = {r.company: r for r in out}
+    assert by_company["dup_a"].cluster == by_company["dup_b"].cluster
+    # Each company's distance is the least distance to any centre (centres recovered as means).
+    members = {}
+    for r in out:
+        members.setdefault(r.cluster, []).append(r.trend)
+    centres = {c: [sum(v[i] for v in vs) / len(vs) for i in range(3)] for c, vs in members.items()}
+    for r in out:
+        dists = {c: sum((x - y) ** 2 for x, y in zip(r.trend, ctr)) ** 0.5 for c, ctr in centres.items()}
+        assert abs(r.distance - dists[r.cluster]) < 1e-6
+        assert dists[r.cluster] <= min(dists.values()) + 1e-6
+    empty = spark.createDataFrame([], "company string, trend array<bigint>")
+    assert trend_clusters_of(empty).count() == 0

@@ -20,6 +20,8 @@ def trend_clusters_of(trends: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     cluster's centre). Only the ``k`` centres reach the driver.
     """
     data = trends.select("company", "trend", array_to_vector(F.col("trend").cast("array<double>")).alias("features"))
+    if data.isEmpty():
+        return trends.select("company", "trend", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(data)
     centres = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     assigned = model.transform(data)
