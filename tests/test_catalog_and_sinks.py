@@ -1,5 +1,6 @@
 """Tables, views, upserts and report files behave as jobs that can run again."""
 
+import ast
 import os
 
 from pyspark.sql import functions as F
@@ -99,3 +100,21 @@ def test_run_all_writes_three_reports(spark, scratch_dir):
     assert out["ticker_stats"] == a.ticker_stats(quotes).count()
     assert out["sector_trend"] == a.sector_trend(quotes, listings).count()
     assert out["trend_groups"] == a.trend_groups(quotes, listings, [2016, 2017, 2018]).count()
+
+
+def test_run_all_reports_match_the_analyses(spark, scratch_dir):
+    quotes, listings = inputs(spark)
+    written = {r.report: r for r in jobs.run_all_analyses(quotes, listings, scratch_dir).collect()}
+    assert len(written) == 11
+    pooled = [r.value for r in spark.read.text(written["trend_groups_pooled"].path).collect()]
+    expected = a.trend_groups(quotes, listings, [2016, 2017, 2018], method="pooled", min_size=1).collect()
+    assert len(pooled) == len(expected)
+    for line in pooled:
+        trend, companies = ast.literal_eval(line)
+        assert isinstance(trend, tuple) and isinstance(companies, list)
+    assert len(os.listdir(written["trend_groups_pooled"].path.replace("file:", ""))) >= 1
+    dw = a.trend_groups(quotes, listings, [2016, 2017, 2018], method="day_weighted", complete=False).count()
+    assert written["trend_groups_day_weighted"].row_count == dw
+    assert written["sector_trend_pooled"].row_count == a.sector_trend(
+        quotes, listings, first_year=2009, last_year=None, method="pooled").count()
+    assert written["ticker_stats_top10"].row_count == min(10, a.ticker_stats(quotes).count())

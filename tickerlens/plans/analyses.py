@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions import year_bounds
+from tickerlens.functions import in_period, year_bounds
 from tickerlens.operators import quotes as q
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
@@ -36,7 +36,23 @@ def ticker_stats(
     """Job 1: per ticker, % change from first to last close, least and greatest close and mean
     volume over a period of years, largest change first (nulls last, then ticker)."""
     start, end = year_bounds(first_year, last_year)
-    stats = q.ticker_stats(daily_series(quotes, start, end), form, rounding, truncate_close)
+    return ticker_stats_from_daily(daily_series(quotes, start, end), None, None, form, rounding, truncate_close, limit)
+
+
+def ticker_stats_from_daily(
+    daily: DataFrame,
+    first_year: int | None = None,
+    last_year: int | None = None,
+    form: str = "ratio",
+    rounding: str | None = "half_even",
+    truncate_close: bool = False,
+    limit: int | None = None,
+) -> DataFrame:
+    """``ticker_stats`` over an already computed daily series, optionally cut to a period."""
+    start, end = year_bounds(first_year, last_year)
+    if start is not None or end is not None:
+        daily = daily.where(in_period("date", start, end))
+    stats = q.ticker_stats(daily, form, rounding, truncate_close)
     return q.top_k(stats, limit) if limit is not None else q.sort_by_variation(stats)
 
 
@@ -117,6 +133,12 @@ def company_trends(
     """
     years = _years(quotes, years)
     cy = company_year_variation(quotes, listings, method, years)
+    return company_trends_of(cy, years, method, complete)
+
+
+def company_trends_of(cy: DataFrame, years: Sequence[int], method: str = "per_ticker", complete: bool = True) -> DataFrame:
+    """Company trends from company-year values computed with ``method`` (see ``company_trends``)."""
+    years = list(years)
     if method == "day_weighted":
         cy = cy.withColumn("variation", F.round("variation").cast("bigint"))
     elif method == "pooled":

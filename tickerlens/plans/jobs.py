@@ -21,7 +21,8 @@ from tickerlens.plans import analyses as a
 from tickerlens.plans import reports
 from tickerlens.schemas import LISTING_COLUMNS, PRICE_COLUMNS
 from tickerlens.sources import catalog, feed
-from tickerlens.sources.sinks import write_lines, write_tsv
+from tickerlens.sources.sinks import tsv_lines, write_lines, write_tsv
+from tickerlens.sources.storage import checkpoint_dir
 
 # ---- job tables and stage views -------------------------------------------------------------
 
@@ -276,31 +277,68 @@ def export_ticker_stats_single_file(quotes: DataFrame, path: str) -> DataFrame:
 # ---- all analyses ---------------------------------------------------------------------------
 
 
+def _child(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}" if "://" in base else os.path.join(base, name)
+
+
+def analysis_reports(quotes: DataFrame, listings: DataFrame, trend_years: Sequence[int] = (2016, 2017, 2018)):
+    """Every report of the three jobs as ``name -> (lines, single_file)``.
+
+    The daily series (all years) and the ticker-year summary are checkpointed once and shared, so
+    the price records are scanned and deduplicated once for all reports.
+    """
+    years = list(trend_years)
+    checkpoint_dir(quotes.sparkSession)
+    daily = daily_series(quotes).checkpoint()
+    summary = q.ticker_year_summary(daily).checkpoint()
+    period = summary.where(F.col("year").between(2008, 2018))
+    from_2009 = summary.where(F.col("year") >= 2009)
+    trend_summary = summary.where(F.col("year").isin(years))
+
+    def groups(method, complete, min_size):
+        cy = {
+            "per_ticker": t.company_year_per_ticker,
+            "day_weighted": t.company_year_day_weighted,
+            "pooled": t.company_year_pooled,
+        }[method](trend_summary, listings)
+        return t.trend_groups(a.company_trends_of(cy, years, method, complete), min_size)
+
+    complete = a.company_trends_of(t.company_year_per_ticker(trend_summary, listings), years)
+    pairs = t.similar_trend_pairs_of(complete, len(years), 1)
+    stats = a.ticker_stats_from_daily(daily, 2008, 2018)
+    return {
+        "ticker_stats": (tsv_lines(stats), False),
+        "ticker_stats_top10": (reports.ticker_report_lines(q.top_k(stats, 10)).orderBy("rank"), True),
+        "ticker_stats_whole_prices": (
+            tsv_lines(a.ticker_stats_from_daily(daily, 2008, 2018, "diff", None, True, 10)), True
+        ),
+        "ticker_stats_unrounded": (
+            reports.ticker_tuple_lines(a.ticker_stats_from_daily(daily, 2009, None, "diff", None)), True
+        ),
+        "sector_trend": (tsv_lines(s.sector_trend_per_ticker(period, listings)), False),
+        "sector_trend_day_weighted": (tsv_lines(s.sector_trend_day_weighted(period, listings)), False),
+        "sector_trend_pooled": (tsv_lines(s.sector_trend_pooled(from_2009, listings)), False),
+        "trend_groups": (reports.trend_group_lines(groups("per_ticker", True, 2)), False),
+        "trend_groups_day_weighted": (reports.trend_group_lines(groups("day_weighted", False, 2)), False),
+        "trend_groups_pooled": (reports.pooled_group_lines(groups("pooled", True, 1)), True),
+        "similar_trend_groups": (
+            reports.similar_group_lines(t.similar_trend_groups_of(complete, pairs), years).orderBy("anchor"), False
+        ),
+    }
+
+
 def run_all_analyses(quotes: DataFrame, listings: DataFrame, out_dir: str) -> DataFrame:
-    """Run the three jobs over inputs read once and write each report to its folder.
+    """Run the three jobs over inputs read once and write each report to its own folder.
 
-    The daily series of 2008-2018 and the ticker-year summary of 2016-2018 are checkpointed once
-    and shared by the reports that need them. Returns ``report``, ``path`` and ``row_count``.
+    Reports with a bounded number of rows that are read as one file (the top ten, the
+    list-literal outputs) are written as a single file; the others in parallel parts. Returns
+    ``report``, ``path`` and ``row_count`` read back from the written folders.
     """
     spark = quotes.sparkSession
-    daily = daily_series(quotes, "2008-01-01", "2018-12-31").checkpoint()
-    stats = q.sort_by_variation(q.ticker_stats(daily))
-    period_summary = q.ticker_year_summary(daily)
-    trend_summary = period_summary.where(F.col("year").between(2016, 2018)).checkpoint()
-    company_year = t.company_year_per_ticker(trend_summary, listings)
-    trends = t.complete_trends(company_year, [2016, 2017, 2018])
-    outputs = {
-        "ticker_stats": stats,
-        "sector_trend": s.sector_trend_per_ticker(period_summary, listings),
-        "trend_groups": t.trend_groups(trends),
-    }
     counts = []
-    for name, df in outputs.items():
-        path = os.path.join(out_dir, name) if "://" not in out_dir else f"{out_dir.rstrip('/')}/{name}"
-        if name == "trend_groups":
-            write_lines(reports.trend_group_lines(df), path)
-        else:
-            write_tsv(df, path)
+    for name, (lines, single_file) in analysis_reports(quotes, listings).items():
+        path = _child(out_dir, name)
+        write_lines(lines, path, single_file=single_file)
         counts.append(
             spark.read.text(path).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("report"), F.lit(path).alias("path"), "row_count"

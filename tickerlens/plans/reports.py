@@ -81,3 +81,12 @@ def ticker_tuple_lines(stats: DataFrame) -> DataFrame:
         py_value_literal("avg_volume", "double"),
     ]
     return stats.select("ticker", F.concat(F.lit("["), F.concat_ws(", ", *parts), F.lit("]")).alias("line"))
+
+
+def pooled_group_lines(groups: DataFrame) -> DataFrame:
+    """``trend``, ``line``: each group as a Python tuple literal of the trend and the company list,
+    as in ``((10.0, 5.0, -5.0), ['A', 'B'])``."""
+    values = F.array_join(F.transform("trend", lambda v: plain_number(v)), ", ")
+    values = F.when(F.size("trend") == 1, F.concat(values, F.lit(","))).otherwise(values)
+    names = F.concat(F.lit("["), F.array_join(F.transform("companies", py_str_literal), ", "), F.lit("]"))
+    return groups.select("trend", F.concat(F.lit("(("), values, F.lit("), "), names, F.lit(")")).alias("line"))
