@@ -17,6 +17,8 @@ from tickerlens.streaming import feed as sfeed
 from tickerlens.streaming import quotes as squotes
 
 TREND_YEARS = (2016, 2017, 2018)
+# Files taken per micro-batch, so a large backlog is processed in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def _paths(spark: SparkSession, name: str) -> dict[str, str]:
@@ -24,7 +26,9 @@ def _paths(spark: SparkSession, name: str) -> dict[str, str]:
     return {k: squotes._join(root, k) for k in ("current", "summary", "result", "checkpoint", "out")}
 
 
-def _run_summary_stream(spark: SparkSession, data_dir: str, name: str, publish=None, max_files_per_trigger=None):
+def _run_summary_stream(
+    spark: SparkSession, data_dir: str, name: str, publish=None, max_files_per_trigger=MAX_FILES_PER_TRIGGER
+):
     p = _paths(spark, name)
     stream = squotes.quote_stream(spark, stream_source(data_dir, "quotes"), max_files_per_trigger)
     query = squotes.start_quote_upsert(
@@ -37,7 +41,7 @@ def _run_summary_stream(spark: SparkSession, data_dir: str, name: str, publish=N
 def streaming_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record per (ticker, date) kept by the streaming upsert."""
     p = _paths(spark, "quote_upsert")
-    stream = squotes.quote_stream(spark, stream_source(data_dir, "quotes"))
+    stream = squotes.quote_stream(spark, stream_source(data_dir, "quotes"), MAX_FILES_PER_TRIGGER)
     squotes.start_quote_upsert(stream, p["current"], p["checkpoint"]).awaitTermination()
     return squotes.read_current(spark, p["current"])
 
@@ -45,7 +49,7 @@ def streaming_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed price rows ingested from the streamed feed lines."""
     p = _paths(spark, "feed_ingest")
-    stream = sfeed.feed_stream(spark, stream_source(data_dir, "feed_lines"))
+    stream = sfeed.feed_stream(spark, stream_source(data_dir, "feed_lines"), MAX_FILES_PER_TRIGGER)
     sfeed.start_feed_ingest(stream, p["out"], p["checkpoint"]).awaitTermination()
     return sfeed.read_ingested(spark, p["out"])
 
