@@ -115,3 +115,14 @@ def test_feed_ingest_restart_has_no_lost_or_doubled_rows(spark, scratch_dir):
     sfeed.start_feed_ingest(sfeed.feed_stream(spark, landing, 1), out, ckpt).awaitTermination()
     expected = feed.typed_prices(feed.parse_lines(feed.files_with_prefix(lines, "quotes_"))).collect()
     assert_same_rows(sfeed.read_ingested(spark, out).collect(), expected)
+
+
+def test_streaming_runner_on_empty_folder(spark, scratch_dir):
+    from tickerlens.schemas import LISTINGS, QUOTES
+    from tickerlens.streaming import runs
+
+    # An empty delivery: a quotes file with no rows, and no listings.
+    spark.createDataFrame([], QUOTES).coalesce(1).write.parquet(os.path.join(scratch_dir, "quotes.parquet"))
+    spark.createDataFrame([], LISTINGS).coalesce(1).write.parquet(os.path.join(scratch_dir, "listings.parquet"))
+    assert runs.streaming_ticker_stats(spark, scratch_dir).count() == 0
+    assert runs.streaming_trend_groups(spark, scratch_dir).count() == 0

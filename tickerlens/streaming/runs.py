@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
-from tickerlens.sources.storage import work_path
+from tickerlens.operators.daily import daily_series
+from tickerlens.operators.quotes import ticker_year_summary
+from tickerlens.schemas import QUOTES
+from tickerlens.sources.storage import read_parquet_if_exists, work_path
 from tickerlens.sources.tables import read_listings, stream_source
 from tickerlens.streaming import feed as sfeed
 from tickerlens.streaming import quotes as squotes
@@ -26,16 +29,26 @@ def _paths(spark: SparkSession, name: str) -> dict[str, str]:
     return {k: squotes._join(root, k) for k in ("current", "summary", "result", "checkpoint", "out")}
 
 
-def _run_summary_stream(
-    spark: SparkSession, data_dir: str, name: str, publish=None, max_files_per_trigger=MAX_FILES_PER_TRIGGER
-):
+def _run_summary_stream(spark: SparkSession, data_dir: str, name: str, analysis) -> DataFrame:
+    """Stream the price records, keep the current table and ticker-year summary, and after every
+    batch republish ``analysis(summary)`` as the result table. Returns the final result."""
     p = _paths(spark, name)
-    stream = squotes.quote_stream(spark, stream_source(data_dir, "quotes"), max_files_per_trigger)
-    query = squotes.start_quote_upsert(
-        stream, p["current"], p["checkpoint"], summary_path=p["summary"], publish=publish and publish(p)
-    )
+
+    def summary(session: SparkSession) -> DataFrame:
+        stored = read_parquet_if_exists(session, p["summary"])
+        if stored is None:
+            return ticker_year_summary(daily_series(session.createDataFrame([], QUOTES)))
+        return stored
+
+    def publish(session: SparkSession) -> None:
+        analysis(summary(session)).write.mode("overwrite").parquet(p["result"])
+
+    stream = squotes.quote_stream(spark, stream_source(data_dir, "quotes"), MAX_FILES_PER_TRIGGER)
+    query = squotes.start_quote_upsert(stream, p["current"], p["checkpoint"], summary_path=p["summary"], publish=publish)
     query.awaitTermination()
-    return p
+    if read_parquet_if_exists(spark, p["result"]) is None:
+        publish(spark)
+    return spark.read.parquet(p["result"])
 
 
 def streaming_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,26 +67,27 @@ def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sfeed.read_ingested(spark, p["out"])
 
 
-def _summary(spark: SparkSession, p: dict[str, str]) -> DataFrame:
-    return spark.read.parquet(p["summary"])
-
-
 def streaming_ticker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticker statistics of 2008-2018 maintained from the stream's ticker-year summary."""
-    p = _run_summary_stream(spark, data_dir, "ticker_stats")
-    return squotes.ticker_stats_from_summary(_summary(spark, p))
+    """Ticker statistics of 2008-2018, republished from the stream's ticker-year summary."""
+    return _run_summary_stream(spark, data_dir, "ticker_stats", squotes.ticker_stats_from_summary)
 
 
 def streaming_sector_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-ticker sector trend of 2008-2018 maintained from the stream's summary."""
-    p = _run_summary_stream(spark, data_dir, "sector_trend")
-    summary = _summary(spark, p).where("year BETWEEN 2008 AND 2018")
-    return s.sector_trend_per_ticker(summary, read_listings(spark, data_dir))
+    """The per-ticker sector trend of 2008-2018, republished from the stream's summary."""
+    listings = read_listings(spark, data_dir)
+
+    def analysis(summary: DataFrame) -> DataFrame:
+        return s.sector_trend_per_ticker(summary.where("year BETWEEN 2008 AND 2018"), listings)
+
+    return _run_summary_stream(spark, data_dir, "sector_trend", analysis).orderBy("sector", "year")
 
 
 def streaming_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of companies with equal complete 2016-2018 trends, maintained from the stream."""
-    p = _run_summary_stream(spark, data_dir, "trend_groups")
-    summary = _summary(spark, p).where("year BETWEEN 2016 AND 2018")
-    company_year = t.company_year_per_ticker(summary, read_listings(spark, data_dir))
-    return t.trend_groups(t.complete_trends(company_year, list(TREND_YEARS)))
+    """Groups of companies with equal complete 2016-2018 trends, republished from the stream."""
+    listings = read_listings(spark, data_dir)
+
+    def analysis(summary: DataFrame) -> DataFrame:
+        company_year = t.company_year_per_ticker(summary.where("year BETWEEN 2016 AND 2018"), listings)
+        return t.trend_groups(t.complete_trends(company_year, list(TREND_YEARS)))
+
+    return _run_summary_stream(spark, data_dir, "trend_groups", analysis)
