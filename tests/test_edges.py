@@ -139,8 +139,11 @@ def brute_components(trends, tol):
 
 
 def test_components_equal_union_find(spark):
-    # A chain of trends one step apart, so labels must travel far, plus random trends.
-    chain = [(f"k{i:03d}", [i, 0, 0]) for i in range(40)]
+    # A chain of trends one step apart whose company names are in scrambled order, so the least
+    # name sits mid-chain and labels must travel far, plus random trends.
+    order = list(range(120))
+    random.Random(7).shuffle(order)
+    chain = [(f"k{order[i]:03d}", [i, 0, 0]) for i in range(120)]
     data = chain + random_trends(50, 3, 3, seed=5)
     df = spark.createDataFrame(data, "company string, trend array<bigint>")
     got = {r.company: (r.component, r.size) for r in t.similar_trend_components_of(df, 3, 1).collect()}
@@ -179,3 +182,16 @@ def test_clusters_assign_nearest_centre(spark):
         assert dists[r.cluster] <= min(dists.values()) + 1e-6
     empty = spark.createDataFrame([], "company string, trend array<bigint>")
     assert trend_clusters_of(empty).count() == 0
+
+
+def test_components_of_a_scrambled_path(spark):
+    from tickerlens.operators.graph import connected_components
+
+    rng = random.Random(3)
+    labels = [f"n{i:04d}" for i in range(400)]
+    rng.shuffle(labels)
+    edges = spark.createDataFrame([(labels[i], labels[i + 1]) for i in range(399)], "src string, dst string")
+    nodes = spark.createDataFrame([(x,) for x in labels + ["alone"]], "node string")
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert got.pop("alone") == "alone"
+    assert set(got.values()) == {"n0000"} and len(got) == 400

@@ -1,19 +1,74 @@
 """Connected components of a graph held as DataFrames.
 
-Labels spread by minimum: each round a node takes the least label among itself and its
-neighbours, then jumps to its label's label (pointer jumping), which shortens long chains
-geometrically instead of one hop per round. The loop ends when a round changes no label; each
-round's labels are checkpointed so the plan and lineage stay one round deep and a lost executor
-recomputes at most one round. Only a single count per round reaches the driver.
+The algorithm alternates the *large-star* and *small-star* operations of Kiveris et al.,
+"Connected Components in MapReduce and Beyond" (SoCC 2014). Each operation is a grouping of the
+edge list by node and a join, and the alternation reaches a star per component (every node linked
+to the least node of its component) in O(log^2 n) rounds, even on long chains whose node order is
+scrambled, where plain minimum-label propagation needs a round per hop.
+
+A round (large-star, then small-star) is one SQL statement over the previous round's edges. Each
+round's edges are checkpointed to the session's checkpoint folder, so the plan and lineage stay
+one round deep and a lost executor recomputes at most one round. The loop ends when a round leaves
+the edge set unchanged, which one full outer join per round detects; only two counts reach the
+driver.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.sources.storage import checkpoint_dir
 
+# One round over edges stored as (src, dst) with src > dst: large-star links every neighbour
+# larger than a node to the least node of that node's neighbourhood; small-star then links each
+# node and its smaller neighbours to the least of them.
+ROUND_SQL = """
+WITH both_ways AS (
+  SELECT src, dst FROM {edges} UNION ALL SELECT dst AS src, src AS dst FROM {edges}
+), neighbourhood_min AS (
+  SELECT src, least(src, min(dst)) AS m FROM both_ways GROUP BY src
+), large_star AS (
+  SELECT b.dst AS v, n.m AS m
+  FROM both_ways b JOIN neighbourhood_min n ON b.src = n.src
+  WHERE b.dst > b.src
+), smaller_min AS (
+  SELECT v, min(m) AS m FROM large_star GROUP BY v
+), small_star AS (
+  SELECT l.m AS a, s.m AS b FROM large_star l JOIN smaller_min s ON l.v = s.v
+  UNION ALL
+  SELECT v AS a, m AS b FROM smaller_min
+)
+SELECT DISTINCT greatest(a, b) AS src, least(a, b) AS dst FROM small_star WHERE a <> b
+"""
+
+CHANGES_SQL = """
+SELECT count_if(o.src IS NULL) AS added, count_if(n.src IS NULL) AS removed
+FROM {new} n FULL OUTER JOIN {old} o ON n.src = o.src AND n.dst = o.dst
+"""
+
+
+def oriented(edges: DataFrame) -> DataFrame:
+    """Edges as (greater, smaller) pairs without self-loops or repeats."""
+    return (
+        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+
+
+def star_round(edges: DataFrame) -> DataFrame:
+    """One large-star and small-star round over oriented edges."""
+    spark = edges.sparkSession
+    view = f"cc_edges_{uuid.uuid4().hex}"
+    edges.createOrReplaceTempView(view)
+    try:
+        return spark.sql(ROUND_SQL.format(edges=view))
+    finally:
+        spark.catalog.dropTempView(view)
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its component.
@@ -21,27 +76,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (either direction is
     enough). Node values must be comparable; the result has ``node`` and ``component``.
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    spark = nodes.sparkSession
+    checkpoint_dir(spark)
+    current = oriented(edges.select("src", "dst")).checkpoint()
     while True:
-        reach = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("_n"))
-        spread = labels.join(reach, "node", "left").select(
-            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_n", "label")).alias("label")
-        )
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least("a.label", F.coalesce("b.label", "a.label")).alias("label"),
-                F.col("a._old").alias("_old"),
-            )
-        ).checkpoint()
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
+        nxt = star_round(current).checkpoint()
+        new_view, old_view = f"cc_new_{uuid.uuid4().hex}", f"cc_old_{uuid.uuid4().hex}"
+        nxt.createOrReplaceTempView(new_view)
+        current.createOrReplaceTempView(old_view)
+        try:
+            changes = spark.sql(CHANGES_SQL.format(new=new_view, old=old_view)).first()
+        finally:
+            spark.catalog.dropTempView(new_view)
+            spark.catalog.dropTempView(old_view)
+        current = nxt
+        if changes.added == 0 and changes.removed == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    star = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(star, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
