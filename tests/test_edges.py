@@ -113,7 +113,7 @@ def test_offsets_count_matches_l1_ball():
 
 
 def test_similarity_join_equals_all_pairs(spark):
-    for dims, tol, spread in [(3, 1, 2), (4, 2, 2), (2, 3, 4)]:
+    for dims, tol, spread in [(3, 1, 2), (4, 2, 2), (2, 3, 4), (5, 4, 2)]:
         data = random_trends(60, dims, spread, seed=dims * 10 + tol)
         df = spark.createDataFrame(data, "company string, trend array<bigint>")
         got = {tuple(r) for r in t.similar_trend_pairs_of(df, dims, tol).collect()}

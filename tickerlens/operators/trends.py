@@ -134,17 +134,34 @@ def similar_trend_pairs_of(trends: DataFrame, n_years: int, tolerance: int = 1)
     return out.select("company_a", "company_b", trend_distance("trend_a", "trend_b").alias("distance"))
 
 
+def _shifted(distinct: DataFrame, side: str, n_years: int, radius: int) -> DataFrame:
+    """Every trend paired with each point within L1 ``radius`` of it (column ``point``)."""
+    offsets = offsets_column(l1_offsets(n_years, radius))
+    return distinct.select(F.col("trend").alias(side), F.explode(offsets).alias("o")).select(
+        side, F.zip_with(side, F.col("o.delta"), lambda x, d: x + d).alias("point")
+    )
+
+
 def similar_trend_links(trends: DataFrame, n_years: int, tolerance: int) -> DataFrame:
     """Ordered pairs of distinct trends (``trend_a``, ``trend_b``) within the tolerance, including
-    each trend paired with itself at distance 0."""
+    each trend paired with itself at distance 0, with their ``distance``.
+
+    Up to tolerance 1 each trend is shifted by every offset of norm at most the tolerance and
+    equi-joined with the set of trends. Beyond that the number of offsets grows combinatorially,
+    so the join meets in the middle: two integer trends lie within distance r exactly when some
+    lattice point lies within ceil(r/2) of the first and floor(r/2) of the second. Both sides are
+    shifted by the smaller balls and joined on that point; every match is a true pair, and pairs
+    met through several points are deduplicated.
+    """
     distinct = trends.select("trend").distinct()
-    offsets = offsets_column(l1_offsets(n_years, tolerance))
-    shifted = distinct.select(F.col("trend").alias("trend_a"), F.explode(offsets).alias("o")).select(
-        "trend_a",
-        F.zip_with("trend_a", F.col("o.delta"), lambda x, d: x + d).alias("trend_b"),
-        F.col("o.dist").alias("distance"),
-    )
-    return shifted.join(distinct.select(F.col("trend").alias("trend_b")), "trend_b")
+    if tolerance <= 1:
+        near = _shifted(distinct, "trend_a", n_years, tolerance).withColumnRenamed("point", "trend_b")
+        pairs = near.join(distinct.select(F.col("trend").alias("trend_b")), "trend_b")
+    else:
+        left = _shifted(distinct, "trend_a", n_years, (tolerance + 1) // 2)
+        right = _shifted(distinct, "trend_b", n_years, tolerance // 2)
+        pairs = left.join(right, "point").select("trend_a", "trend_b").distinct()
+    return pairs.select("trend_b", "trend_a", trend_distance("trend_a", "trend_b").alias("distance"))
 
 
 def similar_trend_groups_of(trends: DataFrame, pairs: DataFrame) -> DataFrame:
