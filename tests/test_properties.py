@@ -45,3 +45,23 @@ def test_offsets_are_the_l1_ball(dims, radius):
     assert len(set(offsets)) == len(offsets)
     assert all(sum(abs(v) for v in o) <= radius and len(o) == dims for o in offsets)
     assert len(offsets) == sum(2**k * comb(dims, k) * comb(radius, k) for k in range(min(dims, radius) + 1))
+
+
+def test_ticker_subset_keeps_whole_tickers_and_nests(spark):
+    import datetime as dt
+
+    from tickerlens.operators.profile import ticker_subset
+    from tickerlens.schemas import QUOTES
+
+    # Made-up tickers: 5,000 symbols with two records each.
+    rows = []
+    for i in range(5000):
+        for day in (1, 2):
+            rows.append((f"T{i:05d}", 1.0, 1.0, 1.0, 1.0, 1.0, 10, dt.date(2016, 1, day), dt.datetime(2016, 1, day, 20)))
+    quotes = spark.createDataFrame(rows, QUOTES)
+    quarter = {r.ticker for r in ticker_subset(quotes, 25).select("ticker").distinct().collect()}
+    half = {r.ticker for r in ticker_subset(quotes, 50).select("ticker").distinct().collect()}
+    assert quarter <= half
+    assert abs(len(quarter) / 5000 - 0.25) <= 0.03 and abs(len(half) / 5000 - 0.50) <= 0.03
+    per_ticker = ticker_subset(quotes, 50).groupBy("ticker").count().collect()
+    assert all(r["count"] == 2 for r in per_ticker)
