@@ -48,27 +48,52 @@ def read_parquet_if_exists(spark: SparkSession, path: str):
         return None
 
 
-def upsert_partitions(rows, path: str, merge, partition_by: str):
+def _sibling(path: str, suffix: str) -> str:
+    return path.rstrip("/") + suffix
+
+
+def _overwrite_partitions(rows, path: str, partition_by: str) -> None:
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(path)
+    )
+
+
+def upsert_partitions(rows, path: str, merge, partition_by: str, commit_key: str | None = None):
     """Merge ``rows`` into the Parquet dataset at ``path``, partitioned by ``partition_by``.
 
     Only the partitions that ``rows`` touch are read, merged with ``merge(existing, rows)`` and
-    rewritten (dynamic partition overwrite); other partitions are left alone. The merged rows are
-    checkpointed first, so the write never reads the files it replaces. ``merge`` must return the
-    columns of ``rows`` in order. With an idempotent ``merge``, repeating a call after a failure
-    gives the same dataset.
+    rewritten (dynamic partition overwrite); other partitions are left alone. ``merge`` must return
+    the columns of ``rows`` in order.
+
+    Without ``commit_key`` the merged rows are checkpointed and written over their partitions. With
+    a ``commit_key`` (a stream and batch identity) the commit is staged so that it can be finished
+    after a crash: the merged partitions are written in full to a staging folder beside the
+    dataset, then a marker records the key, then the partitions are overwritten from the staged
+    copy. A replay with the same key finds the marker and re-commits the staged copy instead of
+    merging again from partitions a crash may have left half-written.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
+    stage, marker = _sibling(path, "_staging"), _sibling(path, "_staging_key")
+    if commit_key is not None:
+        done = read_parquet_if_exists(spark, marker)
+        last = done.first() if done is not None else None
+        if last is not None and last["key"] == commit_key:
+            _overwrite_partitions(spark.read.parquet(stage), path, partition_by)
+            return
     current = read_parquet_if_exists(spark, path)
     if current is None:
-        rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        merged = rows
+    else:
+        touched = rows.select(partition_by).distinct()
+        existing = current.join(touched, partition_by, "left_semi").select(*rows.columns)
+        merged = merge(existing, rows).select(*rows.columns)
+    if commit_key is None:
+        _overwrite_partitions(merged.checkpoint() if current is not None else merged, path, partition_by)
         return
-    touched = rows.select(partition_by).distinct()
-    existing = current.join(touched, partition_by, "left_semi").select(*rows.columns)
-    merged = merge(existing, rows).select(*rows.columns).checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    merged.write.mode("overwrite").parquet(stage)
+    spark.createDataFrame([(commit_key,)], "key string").write.mode("overwrite").parquet(marker)
+    _overwrite_partitions(spark.read.parquet(stage), path, partition_by)

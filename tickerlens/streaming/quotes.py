@@ -11,9 +11,10 @@ handled in ``foreachBatch``:
 
 Late records and corrections simply win the merge in step 1 and change their ticker-year in
 step 2, however old the year. Every step is idempotent: the merge keeps a maximum and the summary
-is recomputed, not incremented. So when a batch is replayed after a failure or a restart (Spark
-replays the last uncommitted batch from its checkpoint), the tables end up the same, with no lost
-or doubled rows.
+is recomputed, not incremented. Each table write is staged under the stream's batch identity (see
+``sources.storage.upsert_partitions``), so when a batch is replayed after a failure or a restart
+(Spark replays the last uncommitted batch from its checkpoint) an interrupted write is finished
+from its staged copy, and the tables end up the same, with no lost or doubled rows.
 """
 
 from __future__ import annotations
@@ -59,21 +60,25 @@ def _replace_keys(keys):
     return merge
 
 
-def merge_quote_batch(batch: DataFrame, current_path: str) -> DataFrame:
-    """Merge one batch into the current table; returns the batch's current rows."""
+def merge_quote_batch(batch: DataFrame, current_path: str, commit_key: str | None = None) -> DataFrame:
+    """Merge one batch into the current table; returns the batch's current rows.
+
+    ``commit_key`` identifies the batch (stream and batch id) so an interrupted commit is finished
+    from its staged copy when the batch is replayed.
+    """
     rows = batch_current_rows(batch)
-    upsert_partitions(rows, current_path, merge_current, "year")
+    upsert_partitions(rows, current_path, merge_current, "year", commit_key)
     return rows
 
 
-def refresh_summaries(rows: DataFrame, current_path: str, summary_path: str) -> None:
+def refresh_summaries(rows: DataFrame, current_path: str, summary_path: str, commit_key: str | None = None) -> None:
     """Recompute the ticker-year summary for the (ticker, year) pairs present in ``rows``."""
     spark = rows.sparkSession
     touched = rows.select("ticker", "year").distinct()
     current = spark.read.parquet(current_path)
     affected = current.join(touched, ["ticker", "year"], "left_semi").select("ticker", "date", "close", "volume")
     fresh = ticker_year_summary(affected)
-    upsert_partitions(fresh, summary_path, _replace_keys(["ticker", "year"]), "year")
+    upsert_partitions(fresh, summary_path, _replace_keys(["ticker", "year"]), "year", commit_key)
 
 
 def start_quote_upsert(
@@ -95,9 +100,10 @@ def start_quote_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rows = merge_quote_batch(batch, current_path)
+        key = f"{checkpoint_location}#{batch_id}"
+        rows = merge_quote_batch(batch, current_path, key)
         if summary_path is not None:
-            refresh_summaries(rows, current_path, summary_path)
+            refresh_summaries(rows, current_path, summary_path, key)
         if publish is not None:
             publish(batch.sparkSession)
 
