@@ -31,3 +31,19 @@ def test_no_python_and_no_nested_loops(spark, name):
     plan = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_upsert_reads_only_touched_partitions(spark, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tickerlens.sources.storage import partition_values
+    from tickerlens.sources.tables import read_quotes
+
+    quotes = read_quotes(spark, data_dir("sf0.001")).withColumn("year", F.year("date"))
+    path = os.path.join(scratch_dir, "t")
+    quotes.write.partitionBy("year").parquet(path)
+    batch = quotes.where("year IN (2016, 2017)")
+    read = spark.read.parquet(path).where(F.col("year").isin(partition_values(batch, "year")))
+    assert "IN (2016,2017)" in plan_text(read)

@@ -22,7 +22,7 @@ from tickerlens.plans import reports
 from tickerlens.schemas import LISTING_COLUMNS, PRICE_COLUMNS
 from tickerlens.sources import catalog, feed
 from tickerlens.sources.sinks import tsv_lines, write_lines, write_tsv
-from tickerlens.sources.storage import checkpoint_dir
+from tickerlens.sources.storage import checkpoint_dir, partition_values
 
 # ---- job tables and stage views -------------------------------------------------------------
 
@@ -210,8 +210,7 @@ def upsert_current_quotes(rows: DataFrame, table: str = "current_quotes", databa
     staged = rows.withColumn("year", F.year("date"))
     if not spark.catalog.tableExists(full):
         staged.limit(0).write.format("parquet").partitionBy("year").saveAsTable(full)
-    years = staged.select("year").distinct()
-    existing = spark.table(full).join(years, "year", "left_semi").select(*cols)
+    existing = spark.table(full).where(F.col("year").isin(partition_values(staged, "year"))).select(*cols)
     merged = merge_current(existing, rows).withColumn("year", F.year("date")).checkpoint()
     # insertInto follows the session's overwrite mode, not a writer option, so dynamic mode is
     # set for this write only and the previous value restored.

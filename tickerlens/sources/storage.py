@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _join(base: str, *parts: str) -> str:
@@ -48,6 +49,16 @@ def read_parquet_if_exists(spark: SparkSession, path: str):
         return None
 
 
+def partition_values(rows, partition_by: str) -> list:
+    """The distinct values of the partition column in ``rows``.
+
+    Fetched to the driver so that reads of the partitioned dataset are pruned to these
+    partitions by a literal filter; the list is bounded by the number of partitions (years),
+    not by the number of rows.
+    """
+    return [r[0] for r in rows.select(partition_by).distinct().collect()]
+
+
 def _sibling(path: str, suffix: str) -> str:
     return path.rstrip("/") + suffix
 
@@ -88,8 +99,7 @@ def upsert_partitions(rows, path: str, merge, partition_by: str, commit_key: str
     if current is None:
         merged = rows
     else:
-        touched = rows.select(partition_by).distinct()
-        existing = current.join(touched, partition_by, "left_semi").select(*rows.columns)
+        existing = current.where(F.col(partition_by).isin(partition_values(rows, partition_by))).select(*rows.columns)
         merged = merge(existing, rows).select(*rows.columns)
     if commit_key is None:
         _overwrite_partitions(merged.checkpoint() if current is not None else merged, path, partition_by)

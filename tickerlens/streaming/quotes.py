@@ -30,7 +30,7 @@ from tickerlens.functions import pct_change, round_half_even
 from tickerlens.operators.daily import current_quotes, merge_current
 from tickerlens.operators.quotes import ticker_year_summary
 from tickerlens.schemas import QUOTES
-from tickerlens.sources.storage import read_parquet_if_exists, upsert_partitions
+from tickerlens.sources.storage import partition_values, read_parquet_if_exists, upsert_partitions
 
 CURRENT_COLUMNS = ["ticker", "open", "close", "adj_close", "low", "high", "volume", "date", "received_at"]
 
@@ -75,7 +75,7 @@ def refresh_summaries(rows: DataFrame, current_path: str, summary_path: str, com
     """Recompute the ticker-year summary for the (ticker, year) pairs present in ``rows``."""
     spark = rows.sparkSession
     touched = rows.select("ticker", "year").distinct()
-    current = spark.read.parquet(current_path)
+    current = spark.read.parquet(current_path).where(F.col("year").isin(partition_values(rows, "year")))
     affected = current.join(touched, ["ticker", "year"], "left_semi").select("ticker", "date", "close", "volume")
     fresh = ticker_year_summary(affected)
     upsert_partitions(fresh, summary_path, _replace_keys(["ticker", "year"]), "year", commit_key)
