@@ -48,10 +48,10 @@ def test_current_quote_upsert_is_idempotent(spark):
     older = quotes.where(F.col("received_at") < F.lit("2010-01-01"))
     jobs.current_quotes_upsert(older, table="cq_test")
     jobs.current_quotes_upsert(quotes, table="cq_test")
-    once = spark.table("cq_test").drop("year").collect()
+    once = spark.table("cq_test").drop("month").collect()
     jobs.current_quotes_upsert(quotes, table="cq_test")
     jobs.current_quotes_upsert(older, table="cq_test")
-    assert_same_rows(spark.table("cq_test").drop("year").collect(), once)
+    assert_same_rows(spark.table("cq_test").drop("month").collect(), once)
     expected = current_quotes(quotes).collect()
     got = {(r.ticker, r.date): r.close for r in once}
     assert got == {(r.ticker, r.date): r.close for r in expected}

@@ -137,15 +137,15 @@ def test_staged_commit_is_finished_on_replay(spark, odd, scratch_dir):
     early = quotes.where(F.year("date") < 2010)
     squotes.merge_quote_batch(early, current, "stream#0")
     rows = squotes.batch_current_rows(quotes.where(F.year("date") >= 2005))
-    upsert_partitions(rows, current, merge_current, "year", "stream#1")
+    upsert_partitions(rows, current, merge_current, "month", "stream#1")
     expected = squotes.read_current(spark, current).collect()
 
     # Simulate a crash in the middle of the commit of batch 1: one touched partition is replaced
     # by a partial copy after the staged copy and its marker were written.
-    torn = spark.read.parquet(current).where((F.col("year") == 2008) & (F.dayofmonth("date") < 10))
-    torn.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(current)
+    torn = spark.read.parquet(current).where((F.col("month") == 200806) & (F.dayofmonth("date") < 10))
+    torn.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(current)
     assert squotes.read_current(spark, current).count() < len(expected)
 
     # Replaying batch 1 finishes the commit from the staged copy.
-    upsert_partitions(rows, current, merge_current, "year", "stream#1")
+    upsert_partitions(rows, current, merge_current, "month", "stream#1")
     assert_same_rows(squotes.read_current(spark, current).collect(), expected)

@@ -88,3 +88,12 @@ def merge_current(target: DataFrame, updates: DataFrame) -> DataFrame:
     both = target.unionByName(updates.select(*cols))
     merged = both.groupBy("ticker", "date").agg(F.max(F.struct(*order, *rest)).alias("_w"))
     return merged.select(*[F.col(c) if c in ("ticker", "date") else F.col(f"_w.{c}").alias(c) for c in cols])
+
+
+def month_key(date_col: str = "date"):
+    """Partition key of current-quote tables: ``year * 100 + month`` of the trading day.
+
+    Monthly partitions keep the rewrite of a merge to the months a batch touches, while reads of
+    whole years still prune through an expression on the key.
+    """
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickerlens.operators import quotes as q
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
-from tickerlens.operators.daily import PRICE_VALUE_COLUMNS, current_quotes, daily_series, merge_current
+from tickerlens.operators.daily import PRICE_VALUE_COLUMNS, current_quotes, daily_series, merge_current, month_key
 from tickerlens.plans import analyses as a
 from tickerlens.plans import reports
 from tickerlens.schemas import LISTING_COLUMNS, PRICE_COLUMNS
@@ -198,20 +198,21 @@ def quarantine_bad_feed_lines(
 
 
 def upsert_current_quotes(rows: DataFrame, table: str = "current_quotes", database: str | None = None) -> DataFrame:
-    """Merge current-quote rows into ``table``, keyed by (ticker, date), partitioned by year.
+    """Merge current-quote rows into ``table``, keyed by (ticker, date), partitioned by month
+    (``year * 100 + month``).
 
-    Only the years present in ``rows`` are read and rewritten (dynamic partition overwrite), so a
+    Only the months present in ``rows`` are read and rewritten (dynamic partition overwrite), so a
     batch of recent records does not rewrite the history. The merge keeps the later delivery per
     key, so merging the same rows again, or older ones, leaves the table unchanged.
     """
     spark = rows.sparkSession
     full = catalog.qualified(table, database)
     cols = rows.columns
-    staged = rows.withColumn("year", F.year("date"))
+    staged = rows.withColumn("month", month_key())
     if not spark.catalog.tableExists(full):
-        staged.limit(0).write.format("parquet").partitionBy("year").saveAsTable(full)
-    existing = spark.table(full).where(F.col("year").isin(partition_values(staged, "year"))).select(*cols)
-    merged = merge_current(existing, rows).withColumn("year", F.year("date")).checkpoint()
+        staged.limit(0).write.format("parquet").partitionBy("month").saveAsTable(full)
+    existing = spark.table(full).where(F.col("month").isin(partition_values(staged, "month"))).select(*cols)
+    merged = merge_current(existing, rows).withColumn("month", month_key()).checkpoint()
     # insertInto follows the session's overwrite mode, not a writer option, so dynamic mode is
     # set for this write only and the previous value restored.
     key = "spark.sql.sources.partitionOverwriteMode"

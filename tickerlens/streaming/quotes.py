@@ -4,7 +4,7 @@ The stream reads Parquet files of price records as they land in a folder. Each m
 handled in ``foreachBatch``:
 
 1. the batch's current record per (ticker, date) is merged into the *current* table, a Parquet
-   dataset partitioned by year; only the years the batch touches are rewritten;
+   dataset partitioned by month; only the months the batch touches are rewritten;
 2. for the (ticker, year) pairs the batch touches, the ticker-year summary is recomputed from the
    current table and replaces the old summary rows;
 3. optionally, an analysis is derived from the whole summary and published.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlens.functions import pct_change, round_half_even
-from tickerlens.operators.daily import current_quotes, merge_current
+from tickerlens.operators.daily import current_quotes, merge_current, month_key
 from tickerlens.operators.quotes import ticker_year_summary
 from tickerlens.schemas import QUOTES
 from tickerlens.sources.storage import partition_values, read_parquet_if_exists, upsert_partitions
@@ -48,9 +48,13 @@ def quote_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def batch_current_rows(batch: DataFrame) -> DataFrame:
-    """The current record per (ticker, date) within one batch, with its partition year."""
+    """The current record per (ticker, date) within one batch, with its year and month key.
+
+    The current table is partitioned by month, so a batch of recent records rewrites only the
+    months it touches, not a whole year of history.
+    """
     rows = current_quotes(batch).select(*CURRENT_COLUMNS)
-    return rows.withColumn("year", F.year("date"))
+    return rows.withColumn("year", F.year("date")).withColumn("month", month_key())
 
 
 def _replace_keys(keys):
@@ -67,7 +71,7 @@ def merge_quote_batch(batch: DataFrame, current_path: str, commit_key: str | Non
     from its staged copy when the batch is replayed.
     """
     rows = batch_current_rows(batch)
-    upsert_partitions(rows, current_path, merge_current, "year", commit_key)
+    upsert_partitions(rows, current_path, merge_current, "month", commit_key)
     return rows
 
 
@@ -75,7 +79,8 @@ def refresh_summaries(rows: DataFrame, current_path: str, summary_path: str, com
     """Recompute the ticker-year summary for the (ticker, year) pairs present in ``rows``."""
     spark = rows.sparkSession
     touched = rows.select("ticker", "year").distinct()
-    current = spark.read.parquet(current_path).where(F.col("year").isin(partition_values(rows, "year")))
+    years = partition_values(rows, "year")
+    current = spark.read.parquet(current_path).where(F.floor(F.col("month") / 100).isin(years))
     affected = current.join(touched, ["ticker", "year"], "left_semi").select("ticker", "date", "close", "volume")
     fresh = ticker_year_summary(affected)
     upsert_partitions(fresh, summary_path, _replace_keys(["ticker", "year"]), "year", commit_key)
