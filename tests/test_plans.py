@@ -22,11 +22,23 @@ def test_top_ten_is_a_top_k(spark):
     assert "TakeOrderedAndProject" in plan_text(queries.ticker_stats_top10(spark, data_dir("sf0.001")))
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["ticker_stats", "sector_trend", "sector_trend_pooled", "trend_groups", "similar_trend_pairs",
-     "similar_trend_pairs_tolerance", "load_quotes_feed", "profile_quotes", "top_movers_by_sector"],
-)
+# Analyses and the feed load: every one of them is planned without Python and without nested loops.
+READ_ONLY = [
+    "ticker_stats", "ticker_stats_top10", "ticker_stats_whole_prices", "ticker_stats_unrounded",
+    "ticker_period_variation", "ticker_first_last_close", "ticker_date_bounds", "period_endpoint_rows",
+    "ticker_year_summary", "top_movers_by_sector", "sector_trend", "sector_trend_day_weighted",
+    "sector_trend_pooled", "sector_trend_yearly_volume", "sector_trend_method_comparison",
+    "daily_rows_with_year_variation", "company_year_variation", "company_year_variation_day_weighted",
+    "company_year_variation_pooled", "company_trend", "company_trend_pivot", "trend_groups",
+    "trend_groups_day_weighted", "trend_groups_pooled", "similar_trend_pairs", "similar_trend_pairs_tolerance",
+    "similar_trend_groups", "similar_trend_components", "profile_quotes", "duplicate_quote_keys",
+    "multi_ticker_companies", "multi_sector_companies", "approx_profile_distinct_counts",
+    "ticker_subset_by_percent", "quotes_in_period", "late_arrival_profile", "ticker_gaps",
+    "drop_header_lines", "feed_line_fields", "load_quotes_feed",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_and_no_nested_loops(spark, name):
     plan = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
