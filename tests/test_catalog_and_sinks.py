@@ -118,3 +118,29 @@ def test_run_all_reports_match_the_analyses(spark, scratch_dir):
     assert written["sector_trend_pooled"].row_count == a.sector_trend(
         quotes, listings, first_year=2009, last_year=None, method="pooled").count()
     assert written["ticker_stats_top10"].row_count == min(10, a.ticker_stats(quotes).count())
+
+
+def test_staged_table_upsert_finishes_an_interrupted_run(spark):
+    quotes, _ = inputs(spark)
+    for t in ("cq_staged", "cq_staged__staged", "cq_staged__staged_run"):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    older = quotes.where(F.col("received_at") < F.lit("2010-01-01"))
+    jobs.current_quotes_upsert(older, table="cq_staged", run_id="load-1")
+    jobs.current_quotes_upsert(quotes, table="cq_staged", run_id="load-2")
+    expected = spark.table("cq_staged").collect()
+
+    # Simulate a crash of run 3 during its final overwrite: its staged copy and marker exist, and
+    # one month of the table is left half-written.
+    rows = current_quotes(quotes).withColumn("month", (F.year("date") * 100 + F.month("date")).cast("int"))
+    rows.write.mode("overwrite").format("parquet").saveAsTable("cq_staged__staged")
+    spark.createDataFrame([("load-3",)], "run_id string").write.mode("overwrite").saveAsTable("cq_staged__staged_run")
+    month = spark.table("cq_staged").groupBy("month").count().orderBy(F.desc("count")).first()["month"]
+    torn = spark.table("cq_staged").where((F.col("month") == month) & (F.dayofmonth("date") < 10)).checkpoint()
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    torn.write.insertInto("cq_staged", overwrite=True)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert spark.table("cq_staged").count() < len(expected)
+
+    jobs.current_quotes_upsert(quotes, table="cq_staged", run_id="load-3")
+    assert_same_rows(spark.table("cq_staged").collect(), expected)
+    assert spark.table("cq_staged__staged_run").count() == 0

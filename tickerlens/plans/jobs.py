@@ -22,7 +22,7 @@ from tickerlens.plans import reports
 from tickerlens.schemas import LISTING_COLUMNS, PRICE_COLUMNS
 from tickerlens.sources import catalog, feed
 from tickerlens.sources.sinks import tsv_lines, write_lines, write_tsv
-from tickerlens.sources.storage import checkpoint_dir, partition_values
+from tickerlens.sources.storage import checkpoint_dir
 
 # ---- job tables and stage views -------------------------------------------------------------
 
@@ -197,41 +197,36 @@ def quarantine_bad_feed_lines(
 # ---- current quotes -------------------------------------------------------------------------
 
 
-def upsert_current_quotes(rows: DataFrame, table: str = "current_quotes", database: str | None = None) -> DataFrame:
+def upsert_current_quotes(
+    rows: DataFrame, table: str = "current_quotes", database: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Merge current-quote rows into ``table``, keyed by (ticker, date), partitioned by month
     (``year * 100 + month``).
 
     Only the months present in ``rows`` are read and rewritten (dynamic partition overwrite), so a
     batch of recent records does not rewrite the history. The merge keeps the later delivery per
-    key, so merging the same rows again, or older ones, leaves the table unchanged.
+    key, so merging the same rows again, or older ones, leaves the table unchanged. A ``run_id``
+    stages the commit so that a run interrupted during its overwrite can be finished by running
+    it again with the same id.
     """
-    spark = rows.sparkSession
-    full = catalog.qualified(table, database)
     cols = rows.columns
     staged = rows.withColumn("month", month_key())
-    if not spark.catalog.tableExists(full):
-        staged.limit(0).write.format("parquet").partitionBy("month").saveAsTable(full)
-    existing = spark.table(full).where(F.col("month").isin(partition_values(staged, "month"))).select(*cols)
-    merged = merge_current(existing, rows).withColumn("month", month_key()).checkpoint()
-    # insertInto follows the session's overwrite mode, not a writer option, so dynamic mode is
-    # set for this write only and the previous value restored.
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        merged.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
-    return spark.table(full).select(*cols)
 
+    def merge(existing: DataFrame, new: DataFrame) -> DataFrame:
+        return merge_current(existing.select(*cols), new.select(*cols)).withColumn("month", month_key())
 
-def current_quotes_upsert(quotes: DataFrame, table: str = "current_quotes", database: str | None = None) -> DataFrame:
+    return catalog.upsert_partitioned_table(staged, table, merge, "month", database, run_id).select(*cols)
+
+
+def current_quotes_upsert(
+    quotes: DataFrame, table: str = "current_quotes", database: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Compute the current record per (ticker, date) from ``quotes`` and merge it into ``table``.
 
     Returns the current rows computed from ``quotes`` with ``n_versions``.
     """
     rows = current_quotes(quotes)
-    upsert_current_quotes(rows, table, database)
+    upsert_current_quotes(rows, table, database, run_id)
     return rows
 
 

@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.sources.storage import partition_values
+
 
 def qualified(name: str, database: str | None = None) -> str:
     return f"{database}.{name}" if database else name
@@ -85,3 +87,59 @@ def drop_objects(
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         out.append((t, "table", existed))
     return out
+
+
+def _insert_partitions(df: DataFrame, full: str) -> None:
+    """Overwrite only the partitions present in ``df``. insertInto follows the session's overwrite
+    mode rather than a writer option, so dynamic mode is set for this write and then restored."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
+def upsert_partitioned_table(
+    rows: DataFrame,
+    name: str,
+    merge,
+    partition_by: str,
+    database: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Merge ``rows`` into the table ``name``, partitioned by ``partition_by``.
+
+    Only the partitions present in ``rows`` are read (a literal partition filter) and rewritten.
+    ``merge(existing, rows)`` returns the merged rows with the columns of ``rows``.
+
+    With a ``run_id`` the commit is staged: the merged partitions go to a staging table, a marker
+    table records the run, the target partitions are overwritten from the staging table, and the
+    marker is cleared. Running again with the same ``run_id`` after a crash during the overwrite
+    finds the marker and finishes the overwrite from the staging table instead of merging from
+    half-written partitions. Without a ``run_id`` the merged rows are checkpointed and written.
+    """
+    spark = rows.sparkSession
+    full = qualified(name, database)
+    stage, marker = qualified(f"{name}__staged", database), qualified(f"{name}__staged_run", database)
+    if not spark.catalog.tableExists(full):
+        rows.limit(0).write.format("parquet").partitionBy(partition_by).saveAsTable(full)
+    if run_id is not None and spark.catalog.tableExists(marker):
+        last = spark.table(marker).first()
+        if last is not None and last["run_id"] == run_id:
+            _insert_partitions(spark.table(stage), full)
+            spark.createDataFrame([], "run_id string").write.mode("overwrite").saveAsTable(marker)
+            return spark.table(full)
+    touched = partition_values(rows, partition_by)
+    existing = spark.table(full).where(F.col(partition_by).isin(touched)).select(*rows.columns)
+    merged = merge(existing, rows).select(*rows.columns)
+    if run_id is None:
+        _insert_partitions(merged.checkpoint(), full)
+        return spark.table(full)
+    merged.write.mode("overwrite").format("parquet").saveAsTable(stage)
+    spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").saveAsTable(marker)
+    _insert_partitions(spark.table(stage), full)
+    spark.createDataFrame([], "run_id string").write.mode("overwrite").saveAsTable(marker)
+    return spark.table(full)
