@@ -195,3 +195,13 @@ def test_components_of_a_scrambled_path(spark):
     got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
     assert got.pop("alone") == "alone"
     assert set(got.values()) == {"n0000"} and len(got) == 400
+
+
+def test_last_years_ignore_records_dated_after_arrival(spark):
+    # Made-up records: one carries a placeholder trading day far in the future.
+    rows = [
+        ("A", 10.0, 1, D(2018, 5, 2), TS(2018, 5, 3, 1)),
+        ("A", 11.0, 1, D(2019, 3, 1), TS(2019, 3, 1, 15)),
+        ("A", 12.0, 1, D(2099, 12, 31), TS(2019, 3, 2, 1)),
+    ]
+    assert a.last_years(quotes_df(spark, rows)) == [2017, 2018, 2019]

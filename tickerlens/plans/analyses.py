@@ -82,9 +82,15 @@ def sector_trend(
 
 
 def last_years(quotes: DataFrame, n: int = 3) -> list[int]:
-    """The last ``n`` calendar years present in the records with a close and a volume."""
+    """The last ``n`` calendar years present in the records with a close and a volume.
+
+    A trading day cannot lie after the moment its record arrived, so records dated after their
+    arrival (placeholder dates far in the future) do not count towards the latest year. The
+    comparison uses midnight UTC of the trading day, whatever the session time zone.
+    """
+    arrived = F.unix_date("date").cast("bigint") * 86400 <= F.unix_seconds("received_at")
     latest = (
-        quotes.where(F.col("close").isNotNull() & F.col("volume").isNotNull())
+        quotes.where(F.col("close").isNotNull() & F.col("volume").isNotNull() & arrived)
         .agg(F.max(F.year("date")).alias("y"))
         .first()["y"]
     )

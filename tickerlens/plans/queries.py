@@ -360,3 +360,9 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticker_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, the longest gap between consecutive trading days of its daily series."""
     return prof.ticker_gaps(daily_series(read_quotes(spark, data_dir)))
+
+
+def trend_groups_last_three_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of two or more companies with the same complete trend over the last three calendar
+    years present in the price records, the period the trend report describes."""
+    return a.trend_groups(*_ql(spark, data_dir), years=None)
