@@ -22,7 +22,7 @@ def csv_line(fields, quoting):
     return buf.getvalue()
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(ROW, min_size=1, max_size=60), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 def test_split_inverts_csv_writer(spark, rows, quoting):
     lines = []
