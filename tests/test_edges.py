@@ -205,3 +205,19 @@ def test_last_years_ignore_records_dated_after_arrival(spark):
         ("A", 12.0, 1, D(2099, 12, 31), TS(2019, 3, 2, 1)),
     ]
     assert a.last_years(quotes_df(spark, rows)) == [2017, 2018, 2019]
+
+
+def test_pooled_ties_take_smallest_then_largest_ticker(spark):
+    # Made-up sector with two tickers sharing the first and the last trading day of 2016.
+    rows = [
+        ("AAA", 10.0, 1, D(2016, 1, 4), TS(2016, 1, 5)),
+        ("BBB", 20.0, 1, D(2016, 1, 4), TS(2016, 1, 5)),
+        ("AAA", 30.0, 1, D(2016, 12, 30), TS(2016, 12, 31)),
+        ("BBB", 15.0, 1, D(2016, 12, 30), TS(2016, 12, 31)),
+    ]
+    listings = spark.createDataFrame(
+        [("AAA", "NYSE", "A Co", "TECH", "x"), ("BBB", "NYSE", "B Co", "TECH", "x")], LISTINGS
+    )
+    out = a.sector_trend(quotes_df(spark, rows), listings, 2016, 2016, method="pooled").collect()
+    # First close from AAA (the smaller ticker), last close from BBB (the larger one).
+    assert [(r.sector, r.year, r.variation) for r in out] == [("TECH", 2016, 50.0)]
