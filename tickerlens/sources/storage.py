@@ -84,7 +84,9 @@ def upsert_partitions(rows, path: str, merge, partition_by: str, commit_key: str
     after a crash: the merged partitions are written in full to a staging folder beside the
     dataset, then a marker records the key, then the partitions are overwritten from the staged
     copy. A replay with the same key finds the marker and re-commits the staged copy instead of
-    merging again from partitions a crash may have left half-written.
+    merging again from partitions a crash may have left half-written. The staging folder
+    (``<path>_staging``) and the marker (``<path>_staging_key``) belong to the dataset and hold
+    only the latest commit, so their size stays that of one batch's touched partitions.
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
