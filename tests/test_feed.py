@@ -170,3 +170,18 @@ def test_odd_lines(spark):
     assert prices == {("quotes_a.csv", 2): (1.0, 4.0, 6), ("combined_a.csv", 2): (100.0, -4.0, 7)}
     routes = {(r.file, r.line_no): r.target for r in feed.route_mixed(df).collect()}
     assert routes == {("combined_a.csv", 1): "listings", ("combined_a.csv", 2): "prices"}
+
+
+def test_drop_header_lines_keeps_every_other_line(spark, folder):
+    expected = [(r["file"], r["line_no"], r["line"]) for r in py_parse(f"{folder}/feed_lines.parquet") if not r["header"]]
+    got = feed.drop_header_lines(read_feed_lines(spark, folder)).collect()
+    assert_same_rows(got, expected)
+
+
+def test_mixed_routes_match_python(spark, folder):
+    expected = []
+    for r in py_parse(f"{folder}/feed_lines.parquet"):
+        if r["file"].startswith("combined_") and r["text"] and not r["header"]:
+            target = "rejected" if r["reason"] else ("prices" if r["layout"] == "price" else "listings")
+            expected.append((r["file"], r["line_no"], len(r["fields"]), target))
+    assert_same_rows(feed.route_mixed(read_feed_lines(spark, folder)).collect(), expected)
