@@ -149,3 +149,16 @@ def test_staged_commit_is_finished_on_replay(spark, odd, scratch_dir):
     # Replaying batch 1 finishes the commit from the staged copy.
     upsert_partitions(rows, current, merge_current, "month", "stream#1")
     assert_same_rows(squotes.read_current(spark, current).collect(), expected)
+
+
+def test_replayed_feed_batch_rewrites_its_own_partition(spark, scratch_dir):
+    lines = read_feed_lines(spark, data_dir("odd"))
+    parsed = feed.parse_lines(feed.files_with_prefix(lines, "quotes_"))
+    rows = feed.typed_prices(parsed)
+    out = os.path.join(scratch_dir, "prices")
+    sfeed._write_batch_partition(rows, out, 0)
+    sfeed._write_batch_partition(rows.limit(5), out, 1)
+    sfeed._write_batch_partition(rows, out, 0)
+    stored = spark.read.parquet(out)
+    assert stored.where("batch_id = 0").count() == rows.count()
+    assert stored.where("batch_id = 1").count() == 5
