@@ -26,7 +26,7 @@ def test_top_ten_is_a_top_k(spark):
 READ_ONLY = [
     "ticker_stats", "ticker_stats_top10", "ticker_stats_whole_prices", "ticker_stats_unrounded",
     "ticker_period_variation", "ticker_first_last_close", "ticker_date_bounds", "period_endpoint_rows",
-    "ticker_year_summary", "top_movers_by_sector", "sector_trend", "sector_trend_day_weighted",
+    "ticker_year_summary", "top_movers_by_sector", "top_movers_by_exchange", "sector_trend", "sector_trend_day_weighted",
     "sector_trend_pooled", "sector_trend_yearly_volume", "sector_trend_method_comparison",
     "daily_rows_with_year_variation", "company_year_variation", "company_year_variation_day_weighted",
     "company_year_variation_pooled", "company_trend", "company_trend_pivot", "trend_groups",
@@ -34,6 +34,7 @@ READ_ONLY = [
     "similar_trend_groups", "similar_trend_components", "profile_quotes", "duplicate_quote_keys",
     "multi_ticker_companies", "multi_sector_companies", "approx_profile_distinct_counts",
     "ticker_subset_by_percent", "quotes_in_period", "late_arrival_profile", "ticker_gaps",
+    "trend_groups_last_three_years",
     "drop_header_lines", "feed_line_fields", "load_quotes_feed",
 ]
 

@@ -22,9 +22,14 @@ from pyspark.sql import functions as F
 from tickerlens.functions import pct_change, round_half_even, round_half_up
 
 
+def known_value(col: str):
+    """True for a listing value that is present and not the placeholder ``N/A``."""
+    return F.col(col).isNotNull() & (F.col(col) != "N/A")
+
+
 def known_sector(col: str = "sector"):
     """True for a sector that is present and not the placeholder ``N/A``."""
-    return F.col(col).isNotNull() & (F.col(col) != "N/A")
+    return known_value(col)
 
 
 def with_sector(summary: DataFrame, listings: DataFrame, keep_unknown: bool = False) -> DataFrame:
@@ -118,21 +123,29 @@ def daily_rows_with_year_variation(daily: DataFrame, summary: DataFrame, listing
     return rows.select("ticker", "date", "year", "close", "volume", "year_variation")
 
 
-def top_movers_by_sector(stats: DataFrame, listings: DataFrame, k: int = 10, spread: int = 16) -> DataFrame:
-    """Per known sector, the ``k`` tickers with the largest change (ties by ticker).
+def top_movers_by(
+    stats: DataFrame, listings: DataFrame, group: str, k: int = 10, spread: int = 16, known_only: bool = True
+) -> DataFrame:
+    """Per value of the listing column ``group``, the ``k`` tickers with the largest change (ties
+    by ticker). Tickers without a change are left out; with ``known_only`` so are null and
+    ``N/A`` groups.
 
-    The ranking runs in two rounds so that a sector holding most tickers is not sorted by one
-    task: first within ``spread`` hash slices of each sector, keeping each slice's top ``k``, then
-    over the at most ``k * spread`` survivors per sector. Both rounds keep exact ranks.
+    The ranking runs in two rounds so that a group holding most tickers is not sorted by one
+    task: first within ``spread`` hash slices of each group, keeping each slice's top ``k``, then
+    over the at most ``k * spread`` survivors per group. Both rounds keep exact ranks.
     """
-    s = (
-        stats.where(F.col("variation").isNotNull())
-        .join(listings.select("ticker", "sector"), "ticker")
-        .where(known_sector())
-        .withColumn("_slice", F.pmod(F.xxhash64("ticker"), F.lit(spread)))
-    )
+    s = stats.where(F.col("variation").isNotNull()).join(listings.select("ticker", group), "ticker")
+    if known_only:
+        s = s.where(known_value(group))
+    s = s.withColumn("_slice", F.pmod(F.xxhash64("ticker"), F.lit(spread)))
     order = [F.desc("variation"), F.asc("ticker")]
-    local = s.withColumn("_r", F.row_number().over(Window.partitionBy("sector", "_slice").orderBy(*order)))
+    local = s.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order)))
     survivors = local.where(F.col("_r") <= k)
-    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("sector").orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select("sector", F.col("rank").cast("int").alias("rank"), "ticker", "variation")
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).drop("_slice", "_r").withColumn("rank", F.col("rank").cast("int"))
+
+
+def top_movers_by_sector(stats: DataFrame, listings: DataFrame, k: int = 10, spread: int = 16) -> DataFrame:
+    """Per known sector, the ``k`` tickers with the largest change (ties by ticker)."""
+    ranked = top_movers_by(stats.select("ticker", "variation"), listings, "sector", k, spread)
+    return ranked.select("sector", "rank", "ticker", "variation")

@@ -95,6 +95,15 @@ def top_movers_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.top_movers_by_sector(q.ticker_stats(daily), listings)
 
 
+def top_movers_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing exchange, the ten tickers with the largest rounded change over 2008-2018, with
+    their price range and mean volume."""
+    quotes, listings = _ql(spark, data_dir)
+    stats = q.ticker_stats(daily_series(quotes, PERIOD_START, PERIOD_END))
+    ranked = s.top_movers_by(stats, listings, "exchange")
+    return ranked.select("exchange", "rank", "ticker", "variation", "min_price", "max_price", "avg_volume")
+
+
 # ---- job 2: sector trends -------------------------------------------------------------------
 
 
