@@ -9,8 +9,8 @@ The result labels every document with the smallest document id that it reaches t
 3. Two similar sets always share one of their rarest shingles: of a set with n shingles, the
    ``n - ceil(similarity * n) + 1`` rarest are enough. Nodes that share such a shingle, and whose
    sizes allow the similarity, go into one neighbourhood.
-4. Each neighbourhood is searched by signature trees (``signature_tree``). A large one is cut into
-   blocks, and every pair of blocks is searched as a task of its own.
+4. Each neighbourhood is searched by signature trees (``signature_tree``). A large one is cut by set
+   size and then into blocks, and every pair of blocks is searched by a tree of its own.
 5. Connected components over the links found give the labels.
 
 No step leaves out a pair: ranks only decide how much work there is.
@@ -131,38 +131,45 @@ def neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
     return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
 
 
-def similar_pairs(texts: DataFrame, members: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
-    """Pairs ``src``, ``dst`` of similar documents that connect each group of similar documents.
+def search_units(members: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Where each member is searched: ``id``, ``component``, ``unit``, ``low`` and ``high``.
 
-    ``members`` has ``node``, ``component`` and ``n``: the documents to compare, one per set.
+    Similar members meet in a unit. A neighbourhood that fits into a block is one unit. A larger one
+    has a unit for each two neighbouring classes of set sizes; similar sets are at most one class
+    apart. A unit beyond a block is cut into blocks by id, and ``low`` and ``high`` are two of them.
     """
-    blocks = members.groupBy("component").agg(F.ceil(F.sum(F.col("n") + 64) / block_shingles).cast("int").alias("blocks"))
-    placed = members.join(blocks, "component").select(
-        F.col("node").alias("id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
+    blocks = F.ceil(F.sum(F.col("n") + 64) / block_shingles).cast("int").alias("blocks")
+    size_class = F.floor(F.log("n") / (1.001 * F.log(F.lit(100 / percent)))).cast("int")
+    units = members.join(members.groupBy("component").agg(blocks), "component").select(
+        "node", "n", "component", F.explode(F.when(F.col("blocks") > 1, F.array(size_class - 1, size_class)).otherwise(F.array(F.lit(-1)))).alias("unit")
+    )
+    placed = units.join(units.groupBy("component", "unit").agg(blocks), ["component", "unit"]).select(
+        F.col("node").alias("id"), "component", "unit", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     )
+    return placed.select("id", "component", "unit", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list_column(list(shingle_sets(batch.column(4), words)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], sets], ["id", "component", "blocks", "block", "tokens"])
+
+def similar_pairs(texts: DataFrame, members: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
+    """Pairs ``src``, ``dst`` of similar documents that connect each group of similar documents.
+
+    ``members`` has ``node``, ``component`` and ``n``: the documents to compare, one per set. Texts are
+    moved rather than their sets, which take twice the room.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, 3):
-            ids, tokens = group.column(3), group.column(4)
-            sizes = tokens.value_lengths().to_numpy().astype(np.int64)
-            flat = tokens.flatten().to_numpy().view(np.uint64)
-            pairs = np.array(connecting_pairs(flat, sizes, percent), np.int64).reshape(-1, 2)
+        for group in groups(batches, 4):
+            sets = list(shingle_sets(group.column(5), words))
+            pairs = np.array(connecting_pairs(np.concatenate(sets), np.array([len(s) for s in sets]), percent), np.int64).reshape(-1, 2)
             if len(pairs):
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(pairs[:, k])) for k in (0, 1)], ["src", "dst"])
+                yield pa.RecordBatch.from_arrays([group.column(4).take(pa.array(pairs[:, k])) for k in (0, 1)], ["src", "dst"])
 
-    sets = texts.join(placed, "id").select("id", "component", "blocks", "block", "text")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    keys = ["component", "unit", "low", "high"]
+    places = search_units(members, percent, block_shingles).groupBy("id").agg(F.collect_list(F.struct(*keys)).alias("places"))
     return (
-        sets.mapInArrow(to_sets, "id long, component long, blocks int, block int, tokens array<long>")
-        .select("component", "block", other, "id", "tokens")
-        .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "tokens")
-        .repartition("component", "low", "high")
-        .sortWithinPartitions("component", "low", "high")
+        texts.join(places, "id")
+        .select(F.inline("places"), "id", "text")
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
         .mapInArrow(search, "src long, dst long")
     )
 
