@@ -7,8 +7,8 @@ The result labels every document with the smallest document id that it reaches t
    to common.
 2. Texts with equal sets are one node from here on, so exact copies cost one row each.
 3. Two similar sets always share one of their rarest shingles: of a set with n shingles, the
-   ``n - ceil(similarity * n) + 1`` rarest are enough. Nodes that share such a shingle, and whose
-   sizes allow the similarity, go into one neighbourhood.
+   ``n - ceil(similarity * n) + 1`` rarest are enough. Nodes that share such a shingle are linked
+   into neighbourhoods, unless their sizes or the bitmaps of their sets rule the similarity out.
 4. Each neighbourhood is searched by signature trees (``signature_tree``). A large one is cut by set
    size and then into blocks, and every pair of blocks is searched by a tree of its own.
 5. Connected components over the links found give the labels.
@@ -35,6 +35,8 @@ from tickerlens.sources.storage import checkpoint_dir
 BINS, PIECES = 1 << 20, 64
 #: A block searched by one tree holds about this many shingles (8 bytes each).
 BLOCK_SHINGLES = 2_000_000
+#: Up to this many sets with a common rare shingle are compared by their bitmaps, each with each.
+FEW = 16
 
 
 def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
@@ -84,16 +86,17 @@ def _pieces(total: np.ndarray) -> pa.RecordBatch:
 
 
 def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """Per document: ``id``, ``n`` (set size), a 128-bit print of the set and its rarest shingles."""
+    """Per document: ``id``, ``n`` (set size), a 128-bit print of the set, its rarest shingles and its bitmap."""
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = shared.value.astype(np.uint64) << np.uint64(56)
         for batch in batches:
-            sizes, first, second, rare = [], [], [], []
+            sizes, first, second, rare, bits = [], [], [], [], []
             for tokens in shingle_sets(batch.column(1), words):
                 n = len(tokens)
                 sizes.append(n)
+                bits.append(bitmap(tokens))
                 if not n:
                     first.append(None)
                     second.append(None)
@@ -107,27 +110,69 @@ def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray)
                 key = rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(8))
                 rare.append(tokens[np.argpartition(key, keep - 1)[:keep]] if keep < n else tokens)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), list_column(rare)],
-                ["id", "n", "print_a", "print_b", "rare"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), list_column(rare), pa.array(bits, pa.binary())],
+                ["id", "n", "print_a", "print_b", "rare", "bits"],
             )
 
-    return texts.mapInArrow(profile, "id long, n long, print_a long, print_b long, rare array<long>")
+    return texts.mapInArrow(profile, "id long, n long, print_a long, print_b long, rare array<long>, bits binary")
+
+
+def bitmap(tokens: np.ndarray) -> bytes:
+    """A bit for every token, among two to four times as many bits as there are tokens."""
+    width = 1 << max(6, (2 * len(tokens)).bit_length())
+    flags = np.zeros(width, bool)
+    flags[(tokens & np.uint64(width - 1)).astype(np.int64)] = True
+    return np.packbits(flags, bitorder="little").tobytes()
+
+
+def may_be_similar(bits_a: bytes, n_a: int, bits_b: bytes, n_b: int, percent: int) -> bool:
+    """False only if so many bits stand in one bitmap alone that the sets can't be similar."""
+    a, b = int.from_bytes(bits_a, "little"), int.from_bytes(bits_b, "little")
+    width_a, width_b = 8 * len(bits_a), 8 * len(bits_b)
+    while width_a > width_b:  # halves of a wider bitmap are laid upon each other
+        width_a //= 2
+        a = (a >> width_a) | (a & ((1 << width_a) - 1))
+    while width_b > width_a:
+        width_b //= 2
+        b = (b >> width_b) | (b & ((1 << width_b) - 1))
+    common = -(-percent * (n_a + n_b) // (100 + percent))
+    return (a & ~b).bit_count() <= n_a - common and (b & ~a).bit_count() <= n_b - common
 
 
 def neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component``: sets that share a rare shingle and have similar sizes, transitively.
+    """``node`` and ``component``: sets linked by rare shingles; those in different ones aren't similar.
 
-    Sets in different neighbourhoods aren't similar.
+    Where few sets share a shingle, each two of them are linked if their bitmaps allow it. Where many
+    do, each is linked with the next in size, if the sizes allow it, and nothing is compared yet.
     """
-    by_size = Window.partitionBy("token").orderBy("n", "id")
-    edges = (
+    together, by_size = Window.partitionBy("token"), Window.partitionBy("token").orderBy("n", "id")
+    sharing = (
         nodes.select("id", "n", F.explode("rare").alias("token"))
-        .select(F.col("id").alias("src"), "n", F.lag("id").over(by_size).alias("dst"), F.lag("n").over(by_size).alias("least"))
-        .where((100 * F.col("least") >= percent * F.col("n")) & (F.col("src") != F.col("dst")))
-        .select("src", "dst")
-        .distinct()
+        .withColumn("sharing", F.count(F.lit(1)).over(together))
+        .where("sharing > 1")
+        .select(
+            "id",
+            "n",
+            "sharing",
+            F.lag("id").over(by_size).alias("before"),
+            F.lag("n").over(by_size).alias("n_before"),
+            F.when(F.col("sharing") <= FEW, F.collect_list("id").over(by_size.rowsBetween(-FEW, -1))).alias("others"),
+        )
         .checkpoint()
     )
+    many = sharing.where((F.col("sharing") > FEW) & (100 * F.col("n_before") >= percent * F.col("n"))).select(F.col("id").alias("src"), F.col("before").alias("dst"))
+    pairs = sharing.where(F.col("sharing") <= FEW).select(F.col("id").alias("src"), F.explode("others").alias("dst")).where("src <> dst").distinct()
+    sketches = nodes.select("id", "n", "bits")
+    first, second = (sketches.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in ("src", "dst"))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [may_be_similar(*values, percent) for values in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    sizes_allow = 100 * F.least("n_src", "n_dst") >= percent * F.greatest("n_src", "n_dst")
+    few = pairs.join(first, "src").join(second, "dst").where(sizes_allow).select("src", "dst", "bits_src", "n_src", "bits_dst", "n_dst")
+    edges = many.union(few.mapInArrow(check, "src long, dst long")).distinct().checkpoint()
     return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
 
 
