@@ -81,7 +81,8 @@ def _binned(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _pieces(total: np.ndarray) -> pa.RecordBatch:
-    counts = [x.tobytes() for x in total.reshape(PIECES, -1)]
+    """Counts in as few bytes each as the largest needs."""
+    counts = [x.tobytes() for x in total.astype(np.min_scalar_type(total.max())).reshape(PIECES, -1)]
     return pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(counts, pa.binary())], ["piece", "counts"])
 
 
@@ -156,12 +157,13 @@ def neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
             "sharing",
             F.lag("id").over(by_size).alias("before"),
             F.lag("n").over(by_size).alias("n_before"),
-            F.when(F.col("sharing") <= FEW, F.collect_list("id").over(by_size.rowsBetween(-FEW, -1))).alias("others"),
+            F.when(F.col("sharing") <= FEW, F.collect_list(F.struct("id", "n")).over(by_size.rowsBetween(-FEW, -1))).alias("others"),
         )
         .checkpoint()
     )
     many = sharing.where((F.col("sharing") > FEW) & (100 * F.col("n_before") >= percent * F.col("n"))).select(F.col("id").alias("src"), F.col("before").alias("dst"))
-    pairs = sharing.where(F.col("sharing") <= FEW).select(F.col("id").alias("src"), F.explode("others").alias("dst")).where("src <> dst").distinct()
+    near = F.filter("others", lambda other: 100 * other["n"] >= percent * F.col("n"))  # others are no larger
+    pairs = sharing.where(F.col("sharing") <= FEW).select(F.col("id").alias("src"), F.explode(near["id"]).alias("dst")).where("src <> dst").distinct()
     sketches = nodes.select("id", "n", "bits")
     first, second = (sketches.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in ("src", "dst"))
 
@@ -170,8 +172,7 @@ def neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
             keep = [may_be_similar(*values, percent) for values in zip(*(c.to_pylist() for c in batch.columns[2:]))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sizes_allow = 100 * F.least("n_src", "n_dst") >= percent * F.greatest("n_src", "n_dst")
-    few = pairs.join(first, "src").join(second, "dst").where(sizes_allow).select("src", "dst", "bits_src", "n_src", "bits_dst", "n_dst")
+    few = pairs.join(first, "src").join(second, "dst").select("src", "dst", "bits_src", "n_src", "bits_dst", "n_dst")
     edges = many.union(few.mapInArrow(check, "src long, dst long")).distinct().checkpoint()
     return connected_components(edges.select(F.explode(F.array("src", "dst")).alias("node")), edges)
 
@@ -237,7 +238,7 @@ def near_copy_groups(
 
     prints = ["print_a", "print_b"]
     same_set = profiles.where("n > 0").groupBy(*prints).agg(F.min("id").alias("node"))
-    nodes = profiles.join(same_set.select(F.col("node").alias("id")), "id", "left_semi").where("n > 0")
+    nodes = profiles.where("n > 0").join(same_set.select(F.col("node").alias("id")), "id", "left_semi")
     members = neighbourhoods(nodes, percent).join(nodes.groupBy(F.col("id").alias("node")).agg(F.max("n").alias("n")), "node")
     links = similar_pairs(texts, members, words, percent, block_shingles).checkpoint()
     labels = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
