@@ -64,7 +64,8 @@ def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[piece] = totals.get(piece, 0) + np.frombuffer(counts, np.int64)
+                width = len(counts) * PIECES // BINS
+                totals[piece] = totals.get(piece, 0) + np.frombuffer(counts, f"u{width}").astype(np.int64)
         ranks = [np.minimum(255, 8 * np.log2(1 + x)).astype(np.uint8).tobytes() for x in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(ranks, pa.binary())], ["piece", "counts"])
 
