@@ -132,8 +132,8 @@ def test_staged_table_upsert_finishes_an_interrupted_run(spark):
     # Simulate a crash of run 3 during its final overwrite: its staged copy and marker exist, and
     # one month of the table is left half-written.
     rows = current_quotes(quotes).withColumn("month", (F.year("date") * 100 + F.month("date")).cast("int"))
-    rows.write.mode("overwrite").format("parquet").saveAsTable("cq_staged__staged")
-    spark.createDataFrame([("load-3",)], "run_id string").write.mode("overwrite").saveAsTable("cq_staged__staged_run")
+    rows.select(*spark.table("cq_staged__staged").columns).write.insertInto("cq_staged__staged", overwrite=True)
+    spark.createDataFrame([("load-3",)], "run_id string").write.insertInto("cq_staged__staged_run", overwrite=True)
     month = spark.table("cq_staged").groupBy("month").count().orderBy(F.desc("count")).first()["month"]
     torn = spark.table("cq_staged").where((F.col("month") == month) & (F.dayofmonth("date") < 10)).checkpoint()
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -16,7 +16,8 @@ def profile_quotes(quotes: DataFrame) -> DataFrame:
     Computed bottom-up in three aggregations - by whole row, by key, then overall - so every
     count is exact and no step gathers more than one key's rows.
     """
-    by_row = quotes.groupBy(*QUOTE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    # Rows dealt out by key serve both aggregations, so the table is shuffled once.
+    by_row = quotes.repartition("ticker", "date").groupBy(*QUOTE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     by_key = by_row.groupBy("ticker", "date").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),

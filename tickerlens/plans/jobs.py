@@ -230,33 +230,39 @@ def current_quotes_upsert(
     return rows
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 # ---- reports --------------------------------------------------------------------------------
 
 
 def export_ticker_report(quotes: DataFrame, path: str) -> DataFrame:
     """Top ten ticker statistics of 2008-2018 as tab-separated lines with a ``%`` on the change."""
-    lines = reports.ticker_report_lines(a.ticker_stats(quotes, limit=10))
+    lines = _stored(reports.ticker_report_lines(a.ticker_stats(quotes, limit=10)))
     write_lines(lines.orderBy("rank"), path, single_file=True)
     return lines
 
 
 def export_sector_report(quotes: DataFrame, listings: DataFrame, path: str) -> DataFrame:
     """``sector_trend`` as tab-separated lines: sector, year, volume, change, close."""
-    lines = reports.sector_report_lines(a.sector_trend(quotes, listings))
+    lines = _stored(reports.sector_report_lines(a.sector_trend(quotes, listings)))
     write_lines(lines.orderBy("sector", "year"), path)
     return lines
 
 
 def export_trend_groups(quotes: DataFrame, listings: DataFrame, path: str, years=(2016, 2017, 2018)) -> DataFrame:
     """``trend_groups`` as lines: companies joined by commas, a tab, the trend values."""
-    lines = reports.trend_group_lines(a.trend_groups(quotes, listings, years))
+    lines = _stored(reports.trend_group_lines(a.trend_groups(quotes, listings, years)))
     write_lines(lines, path)
     return lines
 
 
 def export_similar_groups(quotes: DataFrame, listings: DataFrame, path: str, years=(2016, 2017, 2018)) -> DataFrame:
     """``similar_trend_groups`` as lines: a company list literal, then year-labelled changes."""
-    lines = reports.similar_group_lines(a.similar_trend_groups(quotes, listings, years), list(years))
+    lines = _stored(reports.similar_group_lines(a.similar_trend_groups(quotes, listings, years), list(years)))
     write_lines(lines.orderBy("anchor"), path)
     return lines
 
@@ -264,7 +270,7 @@ def export_similar_groups(quotes: DataFrame, listings: DataFrame, path: str, yea
 def export_ticker_stats_single_file(quotes: DataFrame, path: str) -> DataFrame:
     """``ticker_stats_unrounded`` as one text file of list-literal lines, largest change first."""
     stats = a.ticker_stats(quotes, first_year=2009, last_year=None, form="diff", rounding=None)
-    lines = reports.ticker_tuple_lines(stats)
+    lines = _stored(reports.ticker_tuple_lines(stats))
     write_lines(lines, path, single_file=True)
     return lines
 

@@ -18,9 +18,10 @@ from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
 from tickerlens.operators.daily import current_quotes, daily_series
 from tickerlens.plans import analyses as a
-from tickerlens.plans import jobs
+from tickerlens.plans import jobs, reports
 from tickerlens.sources import feed
-from tickerlens.sources.storage import work_path
+from tickerlens.sources.sinks import tsv_lines, write_lines
+from tickerlens.sources.storage import checkpoint_dir, lasting_path
 from tickerlens.sources.tables import read_feed_lines, read_listings, read_quotes
 
 # Period of jobs 1 and 2 and years of job 3, as the reports specify them.
@@ -33,13 +34,22 @@ def _ql(spark: SparkSession, data_dir: str):
     return read_quotes(spark, data_dir), read_listings(spark, data_dir)
 
 
+def _reported(result: DataFrame, name: str, lines=tsv_lines, single_file: bool = False) -> DataFrame:
+    """``result``, computed once and written as the text report ``name``, which replaces the last one."""
+    spark = result.sparkSession
+    checkpoint_dir(spark)
+    result = result.checkpoint()
+    write_lines(lines(result), lasting_path(spark, "reports", name), single_file=single_file)
+    return result
+
+
 # ---- job 1: ticker statistics ---------------------------------------------------------------
 
 
 def ticker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker over 2008-2018: half-even rounded % change, least and greatest close, mean
     volume; largest change first."""
-    return a.ticker_stats(read_quotes(spark, data_dir))
+    return _reported(a.ticker_stats(read_quotes(spark, data_dir)), "ticker_stats")
 
 
 def ticker_stats_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +59,12 @@ def ticker_stats_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_stats_whole_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten of 2008-2018 on closes cut to whole numbers, change in diff form, unrounded."""
-    return a.ticker_stats(read_quotes(spark, data_dir), form="diff", rounding=None, truncate_close=True, limit=10)
+    return _reported(a.ticker_stats(read_quotes(spark, data_dir), form="diff", rounding=None, truncate_close=True, limit=10), "ticker_stats_whole_prices")
 
 
 def ticker_stats_unrounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker from 2009 onward, change in diff form, unrounded."""
-    return a.ticker_stats(read_quotes(spark, data_dir), first_year=2009, last_year=None, form="diff", rounding=None)
+    return _reported(a.ticker_stats(read_quotes(spark, data_dir), first_year=2009, last_year=None, form="diff", rounding=None), "ticker_stats_unrounded", reports.ticker_tuple_lines, single_file=True)
 
 
 def ticker_period_variation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +119,12 @@ def top_movers_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known sector and year of 2008-2018, each ticker counting once, rounded half even."""
-    return a.sector_trend(*_ql(spark, data_dir))
+    return _reported(a.sector_trend(*_ql(spark, data_dir)), "sector_trend")
 
 
 def sector_trend_day_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and year of 2008-2018, each daily record counting once; unknown sectors kept."""
-    return a.sector_trend(*_ql(spark, data_dir), method="day_weighted", keep_unknown=True)
+    return _reported(a.sector_trend(*_ql(spark, data_dir), method="day_weighted", keep_unknown=True), "sector_trend_day_weighted")
 
 
 def sector_trend_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,17 +185,17 @@ def company_trend_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of two or more companies with the same complete 2016-2018 trend."""
-    return a.trend_groups(*_ql(spark, data_dir), years=TREND_YEARS)
+    return _reported(a.trend_groups(*_ql(spark, data_dir), years=TREND_YEARS), "trend_groups", reports.trend_group_lines)
 
 
 def trend_groups_day_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups by day-weighted trend over 2016-2018, partial histories allowed."""
-    return a.trend_groups(*_ql(spark, data_dir), years=TREND_YEARS, method="day_weighted", complete=False)
+    return _reported(a.trend_groups(*_ql(spark, data_dir), years=TREND_YEARS, method="day_weighted", complete=False), "trend_groups_day_weighted")
 
 
 def trend_groups_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups by two-decimal pooled trend over 2016-2018, single companies kept."""
-    return a.trend_groups(*_ql(spark, data_dir), years=TREND_YEARS, method="pooled", min_size=1)
+    return _reported(a.trend_groups(*_ql(spark, data_dir), years=TREND_YEARS, method="pooled", min_size=1), "trend_groups_pooled", reports.pooled_group_lines, single_file=True)
 
 
 def similar_trend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +210,7 @@ def similar_trend_pairs_tolerance(spark: SparkSession, data_dir: str) -> DataFra
 
 def similar_trend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company with its later neighbours within distance 1 over 2016-2018."""
-    return a.similar_trend_groups(*_ql(spark, data_dir), years=TREND_YEARS, tolerance=1)
+    return _reported(a.similar_trend_groups(*_ql(spark, data_dir), years=TREND_YEARS, tolerance=1), "similar_trend_groups", lambda groups: reports.similar_group_lines(groups, TREND_YEARS))
 
 
 def similar_trend_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,32 +340,32 @@ def drop_job_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ticker_report_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten ticker report lines, also written to a fresh report folder."""
-    return jobs.export_ticker_report(read_quotes(spark, data_dir), work_path(spark, "reports", "ticker_report"))
+    return jobs.export_ticker_report(read_quotes(spark, data_dir), lasting_path(spark, "reports", "ticker_report"))
 
 
 def export_sector_report_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector-trend report lines, also written to a fresh report folder."""
-    return jobs.export_sector_report(*_ql(spark, data_dir), work_path(spark, "reports", "sector_report"))
+    return jobs.export_sector_report(*_ql(spark, data_dir), lasting_path(spark, "reports", "sector_report"))
 
 
 def export_trend_groups_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend-group report lines, also written to a fresh report folder."""
-    return jobs.export_trend_groups(*_ql(spark, data_dir), work_path(spark, "reports", "trend_groups"))
+    return jobs.export_trend_groups(*_ql(spark, data_dir), lasting_path(spark, "reports", "trend_groups_text"))
 
 
 def export_similar_groups_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The similar-group report lines, also written to a fresh report folder."""
-    return jobs.export_similar_groups(*_ql(spark, data_dir), work_path(spark, "reports", "similar_groups"))
+    return jobs.export_similar_groups(*_ql(spark, data_dir), lasting_path(spark, "reports", "similar_groups_text"))
 
 
 def export_ticker_stats_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded ticker statistics as list-literal lines, also written as one file."""
-    return jobs.export_ticker_stats_single_file(read_quotes(spark, data_dir), work_path(spark, "reports", "ticker_stats"))
+    return jobs.export_ticker_stats_single_file(read_quotes(spark, data_dir), lasting_path(spark, "reports", "ticker_stats_single_file"))
 
 
 def run_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three jobs once over the inputs and write each report to a fresh folder."""
-    return jobs.run_all_analyses(*_ql(spark, data_dir), work_path(spark, "reports", "all"))
+    """Run the three jobs once over the inputs and write each report to its folder."""
+    return jobs.run_all_analyses(*_ql(spark, data_dir), lasting_path(spark, "reports", "all"))
 
 
 # ---- data quality ---------------------------------------------------------------------------

@@ -1,6 +1,6 @@
 """Tables and views in the session catalog.
 
-Jobs keep their inputs as managed tables and expose their stages as temporary views, so the
+Jobs keep their inputs as tables and expose their stages as temporary views, so the
 stages can be queried with SQL. Loads create a table when it is absent and replace its contents
 otherwise, so a job can run again without doubling rows; drops remove each object by its kind and
 are safe to repeat.
@@ -12,14 +12,32 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickerlens.sources.storage import partition_values
+from tickerlens.sources.storage import checkpoint_dir, lasting_path, partition_values, read_parquet_if_exists
 
 
 def qualified(name: str, database: str | None = None) -> str:
     return f"{database}.{name}" if database else name
 
 
+def ensure_table(schema: StructType, name: str, spark: SparkSession, database: str | None = None, partition_by: str | None = None) -> str:
+    """Create the table if the catalog doesn't know it, and return its qualified name.
+
+    Tables lie at a fixed place in the warehouse. A catalog may last for one session only, while the
+    files stay; a table created again finds its rows there.
+    """
+    full = qualified(name, database)
+    if not spark.catalog.tableExists(full):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        partitions = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        location = lasting_path(spark, *([f"{database}.db"] if database else []), name)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet {partitions} LOCATION '{location}'")
+        if partition_by and read_parquet_if_exists(spark, location) is not None:
+            spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+    return full
+
+
 def replace_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
     """Create table ``name`` with ``df``'s schema if it is absent, then replace its contents.
 
@@ -27,9 +45,7 @@ def replace_table(df: DataFrame, name: str, database: str | None = None) -> Data
     loading the table shares one schema. Returns the table.
     """
     spark = df.sparkSession
-    full = qualified(name, database)
-    if not spark.catalog.tableExists(full):
-        spark.catalog.createTable(full, source="parquet", schema=df.schema)
+    full = ensure_table(df.schema, name, spark, database)
     columns = spark.table(full).columns
     df.select(*columns).write.insertInto(full, overwrite=True)
     return spark.table(full)
@@ -42,9 +58,8 @@ def upsert_table(df: DataFrame, name: str, merge, database: str | None = None) -
     files it overwrites.
     """
     spark = df.sparkSession
-    full = qualified(name, database)
-    if not spark.catalog.tableExists(full):
-        return replace_table(df, name, database)
+    checkpoint_dir(spark)
+    full = ensure_table(df.schema, name, spark, database)
     merged = merge(spark.table(full), df).checkpoint()
     return replace_table(merged, name, database)
 
@@ -73,7 +88,7 @@ def register_views(frames: dict[str, DataFrame]) -> list[str]:
 def drop_objects(
     spark: SparkSession, tables: Iterable[str] = (), views: Iterable[str] = (), database: str | None = None
 ) -> list[tuple[str, str, bool]]:
-    """Drop tables with ``DROP TABLE IF EXISTS`` and views with ``dropTempView``.
+    """Empty and drop tables, and drop views with ``dropTempView``.
 
     Returns ``(name, kind, existed)`` for each object; missing objects are skipped, so repeating
     the call is safe.
@@ -84,12 +99,14 @@ def drop_objects(
     for t in tables:
         full = qualified(t, database)
         existed = spark.catalog.tableExists(full)
+        if existed:  # a table made again at its place starts without rows
+            spark.createDataFrame([], spark.table(full).schema).write.insertInto(full, overwrite=True)
         spark.sql(f"DROP TABLE IF EXISTS {full}")
         out.append((t, "table", existed))
     return out
 
 
-def _insert_partitions(df: DataFrame, full: str) -> None:
+def _insert_partitions(df: DataFrame, full: str, partition_by: str) -> None:
     """Overwrite only the partitions present in ``df``. insertInto follows the session's overwrite
     mode rather than a writer option, so dynamic mode is set for this write and then restored."""
     spark = df.sparkSession
@@ -97,7 +114,7 @@ def _insert_partitions(df: DataFrame, full: str) -> None:
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        df.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
+        df.select(*spark.table(full).columns).hint("rebalance", partition_by).write.insertInto(full, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 
@@ -122,24 +139,25 @@ def upsert_partitioned_table(
     half-written partitions. Without a ``run_id`` the merged rows are checkpointed and written.
     """
     spark = rows.sparkSession
-    full = qualified(name, database)
-    stage, marker = qualified(f"{name}__staged", database), qualified(f"{name}__staged_run", database)
-    if not spark.catalog.tableExists(full):
-        rows.limit(0).write.format("parquet").partitionBy(partition_by).saveAsTable(full)
-    if run_id is not None and spark.catalog.tableExists(marker):
+    checkpoint_dir(spark)
+    full = ensure_table(rows.schema, name, spark, database, partition_by)
+    if run_id is not None:
+        run_schema = StructType().add("run_id", "string")
+        stage = ensure_table(rows.schema, f"{name}__staged", spark, database)
+        marker = ensure_table(run_schema, f"{name}__staged_run", spark, database)
         last = spark.table(marker).first()
         if last is not None and last["run_id"] == run_id:
-            _insert_partitions(spark.table(stage), full)
-            spark.createDataFrame([], "run_id string").write.mode("overwrite").saveAsTable(marker)
+            _insert_partitions(spark.table(stage), full, partition_by)
+            spark.createDataFrame([], run_schema).write.insertInto(marker, overwrite=True)
             return spark.table(full)
     touched = partition_values(rows, partition_by)
     existing = spark.table(full).where(F.col(partition_by).isin(touched)).select(*rows.columns)
     merged = merge(existing, rows).select(*rows.columns)
     if run_id is None:
-        _insert_partitions(merged.checkpoint(), full)
+        _insert_partitions(merged.checkpoint(), full, partition_by)
         return spark.table(full)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(stage)
-    spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").saveAsTable(marker)
-    _insert_partitions(spark.table(stage), full)
-    spark.createDataFrame([], "run_id string").write.mode("overwrite").saveAsTable(marker)
+    merged.write.insertInto(stage, overwrite=True)
+    spark.createDataFrame([(run_id,)], run_schema).write.insertInto(marker, overwrite=True)
+    _insert_partitions(spark.table(stage), full, partition_by)
+    spark.createDataFrame([], run_schema).write.insertInto(marker, overwrite=True)
     return spark.table(full)

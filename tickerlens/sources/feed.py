@@ -10,7 +10,7 @@ Parsing is per line and uses only built-in expressions, so it runs as a narrow,
 projection over any number of files:
 
 1. trim spaces, tabs and carriage returns at both ends;
-2. split on commas outside double quotes (a comma followed by an even number of quotes); a quoted
+2. split on commas outside double quotes (an unclosed quote reaches to the end of the line); a quoted
    field loses its quotes and doubled quotes become one;
 3. classify: blank, header, or a record validated against its layout, with the first reason it
    fails (``field_count``, ``empty_ticker``, ``empty_name``, ``bad_number``, ``bad_date``).
@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from tickerlens.schemas import LISTING_HEADER, PRICE_HEADER
 
 TRIM_PATTERN = r"^[ \t\r]+|[ \t\r]+\z"
-# A comma is a separator when an even number of quotes follows it on the line.
-SPLIT_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field after its comma: text outside quotes, and quoted parts; an unclosed quote runs to the end.
+# Possessive repetition keeps the work in proportion to the length of the line.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 # Optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 PRICE_FIELDS = ["ticker", "open", "close", "adj_close", "low", "high", "volume", "date"]
 LISTING_FIELDS = ["ticker", "exchange", "name", "sector", "industry"]
@@ -50,7 +51,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Quote-aware split of a trimmed line into its field texts (empty fields kept)."""
-    return F.transform(F.split(text, SPLIT_PATTERN, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(1)), unquote)
 
 
 def _number_ok(field: Column) -> Column:
@@ -98,6 +99,11 @@ def listing_reject_reason(fields: Column, n_fields: Column) -> Column:
     )
 
 
+def is_header(text: Column) -> Column:
+    """Whether a trimmed line is the header of a layout."""
+    return text.isin(PRICE_HEADER, LISTING_HEADER)
+
+
 def parse_lines(feed_lines: DataFrame) -> DataFrame:
     """Every feed line with its trimmed text, fields, field count, kind and validation.
 
@@ -111,7 +117,7 @@ def parse_lines(feed_lines: DataFrame) -> DataFrame:
     df = df.select("*", F.explode(F.array(split_fields(F.col("text")))).alias("fields"))
     df = df.withColumn("n_fields", F.size("fields").cast("int"))
     df = df.withColumn("is_blank", F.col("text") == "")
-    df = df.withColumn("is_header", F.col("text").isin(PRICE_HEADER, LISTING_HEADER))
+    df = df.withColumn("is_header", is_header(F.col("text")))
     df = df.withColumn("layout", layout_of(F.col("file"), F.col("n_fields")))
     reason = F.when(F.col("layout") == "price", price_reject_reason(F.col("fields"), F.col("n_fields"))).when(
         F.col("layout") == "listing", listing_reject_reason(F.col("fields"), F.col("n_fields"))
@@ -177,8 +183,7 @@ def files_with_prefix(feed_lines: DataFrame, prefix: str) -> DataFrame:
 
 def drop_header_lines(feed_lines: DataFrame) -> DataFrame:
     """Every line except headers, unchanged."""
-    parsed = parse_lines(feed_lines)
-    return parsed.where(~F.col("is_header")).select("file", "line_no", "line")
+    return feed_lines.where(~is_header(trim_line(F.col("line")))).select("file", "line_no", "line")
 
 
 def line_fields(feed_lines: DataFrame) -> DataFrame:

@@ -38,13 +38,14 @@ def tsv_lines(df: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, path: str, column: str = "line", single_file: bool = False) -> None:
     """Write one text line per row into ``path``, replacing it.
 
-    With ``single_file`` the rows are funnelled into one part file in their current order; use it
-    only for results whose size is bounded (one row per ticker or per group), since one task
-    writes the file.
+    With ``single_file`` the rows go into one part file in their current order; use it only for
+    results whose size is bounded (one row per ticker or per group), since one task writes the
+    file. The lines themselves are still computed by many tasks.
     """
     out = lines.select(F.col(column).alias("value"))
     if single_file:
-        out = out.coalesce(1)
+        place = F.monotonically_increasing_id().alias("place")
+        out = out.select("value", place).repartition(1).sortWithinPartitions("place").select("value")
     out.write.mode("overwrite").text(path)
 
 

@@ -2,8 +2,7 @@
 
 On a cluster, ``spark.checkpoint.dir`` names a folder every executor can reach. Iterative jobs cut
 their lineage there with ``DataFrame.checkpoint()``, which writes reliably and survives the loss
-of an executor. When the session names no folder, a ``_checkpoints`` folder inside the session's
-warehouse directory is used, which is shared storage in the same way tables are.
+of an executor. A local session that names none uses ``_checkpoints`` in its warehouse folder.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -39,14 +40,24 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return _join(checkpoint_dir(spark), *parts, uuid.uuid4().hex)
 
 
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A folder in the warehouse that stays the same from run to run: for reports and for streams."""
+    return _join(spark.conf.get("spark.sql.warehouse.dir"), *parts)
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str):
-    """The Parquet dataset at ``path``, or None when nothing has been written there yet."""
+    """The Parquet dataset at ``path``, or None when nothing has been written there yet.
+
+    Any other failure to read is raised, so a damaged table is never taken for an empty one.
+    """
     from pyspark.errors import AnalysisException
 
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or no files in it
+            return None
+        raise
 
 
 def partition_values(rows, partition_by: str) -> list:
@@ -64,8 +75,10 @@ def _sibling(path: str, suffix: str) -> str:
 
 
 def _overwrite_partitions(rows, path: str, partition_by: str) -> None:
+    # Rebalanced by partition, so that each partition gets a few files and not one from every task.
     (
-        rows.write.mode("overwrite")
+        rows.hint("rebalance", partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)

@@ -2,11 +2,14 @@
 
 Each function streams the folder's price records (or feed lines) through its query with an
 available-now trigger, waits for it to finish and returns the maintained result. State, tables and
-the stream checkpoint live in a fresh folder under the session's checkpoint folder.
+the stream checkpoint live in the warehouse, in a folder for each query and input folder, so a
+second call goes on where the first ended and reads new files only.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlens.operators import sectors as s
@@ -14,7 +17,7 @@ from tickerlens.operators import trends as t
 from tickerlens.operators.daily import daily_series
 from tickerlens.operators.quotes import ticker_year_summary
 from tickerlens.schemas import QUOTES
-from tickerlens.sources.storage import read_parquet_if_exists, work_path
+from tickerlens.sources.storage import lasting_path, read_parquet_if_exists
 from tickerlens.sources.tables import read_listings, stream_source
 from tickerlens.streaming import feed as sfeed
 from tickerlens.streaming import quotes as squotes
@@ -24,15 +27,15 @@ TREND_YEARS = (2016, 2017, 2018)
 MAX_FILES_PER_TRIGGER = 1000
 
 
-def _paths(spark: SparkSession, name: str) -> dict[str, str]:
-    root = work_path(spark, "streams", name)
+def _paths(spark: SparkSession, name: str, data_dir: str) -> dict[str, str]:
+    root = lasting_path(spark, "streams", name, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
     return {k: squotes._join(root, k) for k in ("current", "summary", "result", "checkpoint", "out")}
 
 
 def _run_summary_stream(spark: SparkSession, data_dir: str, name: str, analysis) -> DataFrame:
     """Stream the price records, keep the current table and ticker-year summary, and after every
     batch republish ``analysis(summary)`` as the result table. Returns the final result."""
-    p = _paths(spark, name)
+    p = _paths(spark, name, data_dir)
 
     def summary(session: SparkSession) -> DataFrame:
         stored = read_parquet_if_exists(session, p["summary"])
@@ -53,7 +56,7 @@ def _run_summary_stream(spark: SparkSession, data_dir: str, name: str, analysis)
 
 def streaming_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record per (ticker, date) kept by the streaming upsert."""
-    p = _paths(spark, "quote_upsert")
+    p = _paths(spark, "quote_upsert", data_dir)
     stream = squotes.quote_stream(spark, stream_source(data_dir, "quotes"), MAX_FILES_PER_TRIGGER)
     squotes.start_quote_upsert(stream, p["current"], p["checkpoint"]).awaitTermination()
     return squotes.read_current(spark, p["current"])
@@ -61,7 +64,7 @@ def streaming_quote_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed price rows ingested from the streamed feed lines."""
-    p = _paths(spark, "feed_ingest")
+    p = _paths(spark, "feed_ingest", data_dir)
     stream = sfeed.feed_stream(spark, stream_source(data_dir, "feed_lines"), MAX_FILES_PER_TRIGGER)
     sfeed.start_feed_ingest(stream, p["out"], p["checkpoint"]).awaitTermination()
     return sfeed.read_ingested(spark, p["out"])
