@@ -25,6 +25,7 @@ from tickerlens.llm.words import EXACT, Bytes, mix, powers_up_to, range_hashes,
 SPACE = ord(" ")
 #: Models write a space as this character.
 SPACE_MARK = "▁"
+DECODE_IDS = 300_000
 #: Keys are found by their leading 20 bits.
 _SHIFT = np.uint64(44)
 
@@ -219,7 +220,12 @@ def decode_tokens(documents: DataFrame, model_path: str, tokens_column: str = "t
 
     def decode(column: pa.Array) -> pa.Array:
         counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        texts = decode_ids(column.flatten().to_numpy(zero_copy_only=False).astype(np.int64), counts, shared.value)
+        ids, ends, texts, at = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(counts), [], 0
+        while at < len(counts):  # as many texts at once as have about DECODE_IDS pieces
+            first = ends[at] - counts[at]
+            to = max(at + 1, int(np.searchsorted(ends, first + DECODE_IDS)))
+            texts += decode_ids(ids[first : ends[to - 1]].astype(np.int64), counts[at:to], shared.value)
+            at = to
         null = column.is_null().to_pylist()
         return pa.array([None if n else t.decode(errors="replace") for t, n in zip(texts, null)], pa.string())
 
