@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.arrow_groups import groups, list_column
@@ -37,6 +37,8 @@ BINS, PIECES = 1 << 20, 64
 BLOCK_SHINGLES = 2_000_000
 #: Up to this many sets with a common rare shingle are compared by their bitmaps, each with each.
 FEW = 16
+#: Ids of texts to be moved are first told from others by their hashes, of which there are so many.
+ID_HASHES = 1 << 20
 
 
 def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
@@ -196,11 +198,16 @@ def search_units(members: DataFrame, percent: int, block_shingles: int) -> DataF
     return placed.select("id", "component", "unit", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
+def id_hash(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(ID_HASHES))
+
+
 def similar_pairs(texts: DataFrame, members: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
     """Pairs ``src``, ``dst`` of similar documents that connect each group of similar documents.
 
     ``members`` has ``node``, ``component`` and ``n``: the documents to compare, one per set. Texts are
-    moved rather than their sets, which take twice the room.
+    moved rather than their sets, which take twice the room. A broadcast of at most ID_HASHES numbers
+    holds back most texts that have no one to be compared with.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,8 +219,11 @@ def similar_pairs(texts: DataFrame, members: DataFrame, words: int, percent: int
 
     keys = ["component", "unit", "low", "high"]
     places = search_units(members, percent, block_shingles).groupBy("id").agg(F.collect_list(F.struct(*keys)).alias("places"))
+    hashed = members.select(id_hash("node").alias("hash")).distinct()
     return (
-        texts.join(places, "id")
+        texts.withColumn("hash", id_hash("id"))
+        .join(F.broadcast(hashed), "hash", "left_semi")
+        .join(places, "id")
         .select(F.inline("places"), "id", "text")
         .repartition(*keys)
         .sortWithinPartitions(*keys)
