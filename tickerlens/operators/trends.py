@@ -164,14 +164,27 @@ def similar_trend_links(trends: DataFrame, n_years: int, tolerance: int) -> Data
     return pairs.select("trend_b", "trend_a", trend_distance("trend_a", "trend_b").alias("distance"))
 
 
-def similar_trend_groups_of(trends: DataFrame, pairs: DataFrame) -> DataFrame:
+def similar_trend_groups_of(trends: DataFrame, n_years: int, tolerance: int = 1) -> DataFrame:
     """For each company with a later neighbour: the company (anchor), its trend, and the anchor
-    followed by its later neighbours in code-point order. Groups may overlap."""
-    later = pairs.groupBy(F.col("company_a").alias("anchor")).agg(
-        F.array_sort(F.collect_list("company_b")).alias("_later")
+    followed by its later neighbours in code-point order. Groups may overlap.
+
+    Each trend gets one sorted list of the companies around it, and each company the part of that
+    list after its own name, so pairs of companies are never made or shuffled.
+    """
+    names = trends.groupBy(F.col("trend").alias("trend_b")).agg(F.collect_set("company").alias("_names"))
+    around = (
+        similar_trend_links(trends, n_years, tolerance)
+        .join(names, "trend_b")
+        .groupBy(F.col("trend_a").alias("trend"))
+        .agg(F.array_sort(F.flatten(F.collect_list("_names"))).alias("_around"))
+    )
+    later = F.filter("_around", lambda name: name > F.col("anchor"))
+    return (
+        trends.select(F.col("company").alias("anchor"), "trend")
+        .join(around, "trend")
+        .select("anchor", "trend", F.concat(F.array("anchor"), later).alias("companies"))
+        .where(F.size("companies") > 1)
     )
-    anchored = later.join(trends.select(F.col("company").alias("anchor"), "trend"), "anchor")
-    return anchored.select("anchor", "trend", F.concat(F.array("anchor"), F.col("_later")).alias("companies"))
 
 
 def similar_trend_components_of(trends: DataFrame, n_years: int, tolerance: int = 1) -> DataFrame:

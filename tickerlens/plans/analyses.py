@@ -197,8 +197,7 @@ def similar_trend_groups(
     """Job 3, near matches: each company with its later neighbours within ``tolerance``."""
     years = _years(quotes, years)
     trends = materialized_trends(quotes, listings, years)
-    pairs = t.similar_trend_pairs_of(trends, len(years), tolerance)
-    return t.similar_trend_groups_of(trends, pairs)
+    return t.similar_trend_groups_of(trends, len(years), tolerance)
 
 
 def similar_trend_components(

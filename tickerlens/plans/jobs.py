@@ -98,7 +98,7 @@ def stage_frames(
         "job3_company_trend": t.company_trend(company_year, years),
         "job3_trend_groups": t.trend_groups(trends),
         "job3_similar_pairs": pairs,
-        "job3_similar_groups": t.similar_trend_groups_of(trends, pairs),
+        "job3_similar_groups": t.similar_trend_groups_of(trends, len(years)),
     }
 
 
@@ -305,7 +305,6 @@ def analysis_reports(quotes: DataFrame, listings: DataFrame, trend_years: Sequen
         return t.trend_groups(a.company_trends_of(cy, years, method, complete), min_size)
 
     complete = a.company_trends_of(t.company_year_per_ticker(trend_summary, listings), years)
-    pairs = t.similar_trend_pairs_of(complete, len(years), 1)
     stats = a.ticker_stats_from_daily(daily, 2008, 2018)
     return {
         "ticker_stats": (tsv_lines(stats), False),
@@ -323,7 +322,7 @@ def analysis_reports(quotes: DataFrame, listings: DataFrame, trend_years: Sequen
         "trend_groups_day_weighted": (reports.trend_group_lines(groups("day_weighted", False, 2)), False),
         "trend_groups_pooled": (reports.pooled_group_lines(groups("pooled", True, 1)), True),
         "similar_trend_groups": (
-            reports.similar_group_lines(t.similar_trend_groups_of(complete, pairs), years).orderBy("anchor"), False
+            reports.similar_group_lines(t.similar_trend_groups_of(complete, len(years)), years).orderBy("anchor"), False
         ),
     }
 
