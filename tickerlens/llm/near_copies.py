@@ -8,7 +8,8 @@ The result labels every document with the smallest document id that it reaches t
 2. Texts with equal sets are one node from here on, so exact copies cost one row each.
 3. Two similar sets always share one of their rarest shingles: of a set with n shingles, the
    ``n - ceil(similarity * n) + 1`` rarest are enough. Nodes that share such a shingle are linked
-   into neighbourhoods, unless their sizes or the bitmaps of their sets rule the similarity out.
+   into neighbourhoods, unless their sizes, the shingle's place in both orders or the bitmaps of
+   their sets rule the similarity out.
 4. Each neighbourhood is searched by signature trees (``signature_tree``). A large one is cut by set
    size and then into blocks, and every pair of blocks is searched by a tree of its own.
 5. Connected components over the links found give the labels.
@@ -90,7 +91,7 @@ def _pieces(total: np.ndarray) -> pa.RecordBatch:
 
 
 def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """Per document: ``id``, ``n`` (set size), a 128-bit print of the set, its rarest shingles and its bitmap."""
+    """Per document: ``id``, ``n`` (set size), a 128-bit print of the set, its rarest shingles in order and its bitmap."""
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +113,8 @@ def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray)
                 second.append(b)
                 keep = n + (-percent * n) // 100 + 1
                 key = rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(8))
-                rare.append(tokens[np.argpartition(key, keep - 1)[:keep]] if keep < n else tokens)
+                rarest = np.sort(np.argpartition(key, keep - 1)[:keep])
+                rare.append(tokens[rarest[np.argsort(key[rarest], kind="stable")]])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), list_column(rare), pa.array(bits, pa.binary())],
                 ["id", "n", "print_a", "print_b", "rare", "bits"],
@@ -148,24 +150,29 @@ def neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
 
     Where few sets share a shingle, each two of them are linked if their bitmaps allow it. Where many
     do, each is linked with the next in size, if the sizes allow it, and nothing is compared yet.
+
+    Of the shingles that two sets share, the rarest has only what follows it in either order left to
+    share. A pair is looked at only for a shingle from which enough can follow.
     """
     together, by_size = Window.partitionBy("token"), Window.partitionBy("token").orderBy("n", "id")
     sharing = (
-        nodes.select("id", "n", F.explode("rare").alias("token"))
+        nodes.select("id", "n", F.posexplode("rare").alias("place", "token"))
+        .withColumn("left", F.col("n") - F.col("place"))
         .withColumn("sharing", F.count(F.lit(1)).over(together))
         .where("sharing > 1")
         .select(
             "id",
             "n",
+            "left",
             "sharing",
             F.lag("id").over(by_size).alias("before"),
             F.lag("n").over(by_size).alias("n_before"),
-            F.when(F.col("sharing") <= FEW, F.collect_list(F.struct("id", "n")).over(by_size.rowsBetween(-FEW, -1))).alias("others"),
+            F.when(F.col("sharing") <= FEW, F.collect_list(F.struct("id", "n", "left")).over(by_size.rowsBetween(-FEW, -1))).alias("others"),
         )
         .checkpoint()
     )
     many = sharing.where((F.col("sharing") > FEW) & (100 * F.col("n_before") >= percent * F.col("n"))).select(F.col("id").alias("src"), F.col("before").alias("dst"))
-    near = F.filter("others", lambda other: 100 * other["n"] >= percent * F.col("n"))  # others are no larger
+    near = F.filter("others", lambda other: (100 + percent) * F.least("left", other["left"]) >= percent * (F.col("n") + other["n"]))
     pairs = sharing.where(F.col("sharing") <= FEW).select(F.col("id").alias("src"), F.explode(near["id"]).alias("dst")).where("src <> dst").distinct()
     sketches = nodes.select("id", "n", "bits")
     first, second = (sketches.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in ("src", "dst"))
