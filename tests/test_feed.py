@@ -6,6 +6,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from tickerlens.plans import queries
 from tickerlens.sources import feed
 from tickerlens.sources.tables import read_feed_lines
 from tests.compare import assert_same_rows
@@ -185,3 +186,63 @@ def test_mixed_routes_match_python(spark, folder):
             target = "rejected" if r["reason"] else ("prices" if r["layout"] == "price" else "listings")
             expected.append((r["file"], r["line_no"], len(r["fields"]), target))
     assert_same_rows(feed.route_mixed(read_feed_lines(spark, folder)).collect(), expected)
+
+
+def all_lines(folder):
+    return py_parse(f"{folder}/feed_lines.parquet") + py_parse(f"{folder}/recap_lines.parquet")
+
+
+def test_file_audit_matches_python(spark, folder):
+    kinds = {"quotes": "prices", "listings": "listings", "combined": "mixed"}
+    files = {}
+    for r in all_lines(folder):
+        counts = files.setdefault(r["file"], [0] * 6)
+        if not r["text"]:
+            at = 1
+        elif r["header"]:
+            at = 2
+        elif r["layout"] is None or r["reason"]:
+            at = 5
+        else:
+            at = 3 if r["layout"] == "price" else 4
+        counts[0] += 1
+        counts[at] += 1
+    expected = [(f, kinds.get(f.split("_")[0], "unknown"), *counts) for f, counts in files.items()]
+    assert_same_rows(queries.feed_file_audit(spark, folder).collect(), expected)
+
+
+def test_closes_that_differ_from_the_store(spark, folder):
+    delivered, stored = {}, {}
+    for r in all_lines(folder):
+        if r["text"] and not r["header"] and r["file"].startswith("quotes_") and r["reason"] is None:
+            key, close = (r["fields"][0], dt.date.fromisoformat(r["fields"][7])), float(r["fields"][2])
+            delivered[key] = max(delivered.get(key, ()), (r["arrived_at"], close, r["file"], r["line_no"]))
+    for r in pq.read_table(f"{folder}/quotes.parquet").to_pylist():
+        if r["close"] is not None and r["volume"] is not None:
+            key = (r["ticker"], r["date"])
+            stored[key] = max(stored.get(key, ()), (r["received_at"], r["close"]))
+    expected = [
+        (*key, close, stored[key][1], file, line_no)
+        for key, (_, close, file, line_no) in delivered.items()
+        if key in stored and abs(close - stored[key][1]) > 0.005
+    ]
+    assert_same_rows(queries.feed_quotes_vs_store(spark, folder).collect(), expected)
+
+
+def test_listing_versions_match_python(spark, folder):
+    arrivals = {}
+    for r in py_parse(f"{folder}/feed_lines.parquet"):
+        if r["text"] and not r["header"] and r["file"].startswith("listings_") and r["reason"] is None:
+            at = arrivals.setdefault(r["fields"][0], {})
+            at[r["arrived_at"]] = max(at.get(r["arrived_at"], ()), (r["file"], r["line_no"], r["fields"][1:]))
+    expected = []
+    for ticker, at in arrivals.items():
+        versions = []
+        for when in sorted(at):
+            if not versions or versions[-1][0] != at[when][2]:
+                versions.append((at[when][2], when))
+        ends = [when for _, when in versions[1:]] + [None]
+        expected += [(ticker, *values, when, end) for (values, when), end in zip(versions, ends)]
+    parsed = feed.parse_lines(feed.files_with_prefix(read_feed_lines(spark, folder), "listings_"))
+    got = feed.listing_versions(feed.typed_listings(parsed)).collect()
+    assert_same_rows(got, expected)

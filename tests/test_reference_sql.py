@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 # Analyses whose row order is part of the result.
 ORDERED = {
     "ticker_stats", "ticker_stats_top10", "ticker_stats_whole_prices", "ticker_stats_unrounded",
-    "sector_trend", "sector_trend_day_weighted", "sector_trend_pooled",
+    "sector_trend", "sector_trend_day_weighted", "sector_trend_pooled", "sector_trend_last_years",
 }
 
 # Statements checked against a runner of another name.

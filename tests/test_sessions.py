@@ -19,7 +19,7 @@ for name in sys.argv[3:]:
     rows = getattr(queries if hasattr(queries, name) else runs, name)(spark, folder).collect()
     print("ROWS", name, len(rows), hash(tuple(sorted(map(str, rows)))))
 """
-JOBS = ["reload_job_tables", "current_quotes_upsert", "load_listings_feed", "ticker_stats", "streaming_quote_upsert", "drop_job_objects"]
+JOBS = ["reload_job_tables", "current_quotes_upsert", "load_listings_feed", "listing_history", "ticker_stats", "streaming_quote_upsert", "drop_job_objects"]
 
 
 @pytest.fixture(scope="module")

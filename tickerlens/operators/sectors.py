@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions import pct_change, round_half_even, round_half_up
+from tickerlens.operators.daily import valid_quotes
 
 
 def known_value(col: str):
@@ -149,3 +150,25 @@ def top_movers_by_sector(stats: DataFrame, listings: DataFrame, k: int = 10, spr
     """Per known sector, the ``k`` tickers with the largest change (ties by ticker)."""
     ranked = top_movers_by(stats.select("ticker", "variation"), listings, "sector", k, spread)
     return ranked.select("sector", "rank", "ticker", "variation")
+
+
+def sector_restatements(quotes: DataFrame, listings: DataFrame, start, end) -> DataFrame:
+    """Per known sector and year, the yearly change as first published and as it is today.
+
+    What was published rests on records received before 1 February (UTC) of the following year. Both
+    versions come out of one aggregation by ticker and date and one by ticker and year.
+    """
+    deadline = F.unix_date(F.make_date(F.year("date") + 1, F.lit(2), F.lit(1))).cast("bigint") * 86400
+    record = F.struct("received_at", "close", "volume")
+    daily = valid_quotes(quotes, start, end).groupBy("ticker", "date").agg(
+        F.max(record)["close"].alias("current"),
+        F.max(F.when(F.unix_seconds("received_at") < deadline, record))["close"].alias("published"),
+    )
+
+    def change(version: str):
+        day = F.when(F.col(version).isNotNull(), F.col("date"))
+        return round_half_even(pct_change(F.min_by(version, day), F.max_by(version, day), "ratio")).alias(version)
+
+    yearly = daily.groupBy("ticker", F.year("date").alias("year")).agg(change("published"), change("current"))
+    means = [round_half_even(F.avg(version)).cast("bigint").alias(version) for version in ("published", "current")]
+    return with_sector(yearly, listings).groupBy("sector", "year").agg(*means)

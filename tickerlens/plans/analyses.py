@@ -11,6 +11,7 @@ record counts once) and ``pooled`` (a group is one price series).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ from tickerlens.functions import in_period, year_bounds
 from tickerlens.operators import quotes as q
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
-from tickerlens.operators.daily import daily_series
+from tickerlens.operators.daily import daily_series, valid_quotes
+from tickerlens.sources import feed
 from tickerlens.sources.storage import checkpoint_dir
 
 
@@ -97,6 +99,35 @@ def last_years(quotes: DataFrame, n: int = 3) -> list[int]:
     return [] if latest is None else list(range(latest - n + 1, latest + 1))
 
 
+def sector_trend_last_years(quotes: DataFrame, listings: DataFrame, n: int = 11, placeholders: Sequence[str] = ("1900-01-01", "2099-12-31")) -> DataFrame:
+    """``sector_trend`` over the ``n`` latest calendar years that have a record, placeholder dates left out.
+
+    The years present reach the driver, one number each.
+    """
+    dated = quotes.where(~F.col("date").isin([dt.date.fromisoformat(day) for day in placeholders]))
+    present = valid_quotes(dated).select(F.year("date").alias("year")).distinct().orderBy(F.desc("year")).limit(n).collect()
+    years = [row["year"] for row in present]
+    start, end = year_bounds(min(years), max(years)) if years else (None, None)
+    summary = q.ticker_year_summary(daily_series(dated, start, end))
+    return s.sector_trend_per_ticker(summary, listings)
+
+
+def feed_disagreements(feed_lines: DataFrame, quotes: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Ticker-days whose close in the price feed differs from the stored one by more than ``tolerance``.
+
+    On either side the latest delivery counts, ties to the larger close.
+    """
+    lines = feed.parse_lines(feed.files_with_prefix(feed_lines, "quotes_"))
+    latest = F.max(F.struct("arrived_at", "close", "file", "line_no")).alias("line")
+    delivered = feed.typed_prices(lines, ("arrived_at", "file", "line_no")).groupBy("ticker", "date").agg(latest)
+    stored = daily_series(quotes).select("ticker", "date", F.col("close").alias("store_close"))
+    return (
+        delivered.join(stored, ["ticker", "date"])
+        .where(F.abs(F.col("line.close") - F.col("store_close")) > tolerance)
+        .select("ticker", "date", F.col("line.close").alias("feed_close"), "store_close", "line.file", "line.line_no")
+    )
+
+
 def company_year_variation(
     quotes: DataFrame,
     listings: DataFrame,

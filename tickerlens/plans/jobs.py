@@ -169,6 +169,12 @@ def load_listings_feed(
     return current.select(*LISTING_COLUMNS, "file", "line_no")
 
 
+def store_listing_history(feed_lines: DataFrame, history_table: str = "listing_history", database: str | None = None) -> DataFrame:
+    """Every version of each listing in the ``listings_`` files, which replaces ``history_table``."""
+    parsed = feed.parse_lines(feed.files_with_prefix(feed_lines, "listings_"))
+    return catalog.replace_table(feed.listing_versions(feed.typed_listings(parsed)), history_table, database)
+
+
 def split_mixed_feed(
     feed_lines: DataFrame,
     price_table: str = "mixed_prices",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import profile as prof
 from tickerlens.operators import quotes as q
+from tickerlens.operators import risk
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
 from tickerlens.operators.daily import current_quotes, daily_series
@@ -22,7 +23,7 @@ from tickerlens.plans import jobs, reports
 from tickerlens.sources import feed
 from tickerlens.sources.sinks import tsv_lines, write_lines
 from tickerlens.sources.storage import checkpoint_dir, lasting_path
-from tickerlens.sources.tables import read_feed_lines, read_listings, read_quotes
+from tickerlens.sources.tables import read_all_feed_lines, read_feed_lines, read_listings, read_quotes
 
 # Period of jobs 1 and 2 and years of job 3, as the reports specify them.
 PERIOD_START = _dt.date(2008, 1, 1)
@@ -114,9 +115,30 @@ def top_movers_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("exchange", "rank", "ticker", "variation", "min_price", "max_price", "avg_volume")
 
 
+def ticker_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, its deepest fall from an earlier high over 2008-2018."""
+    return risk.drawdowns(daily_series(read_quotes(spark, data_dir), PERIOD_START, PERIOD_END))
+
+
+def ticker_sector_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, how closely its monthly returns of 2008-2018 follow those of its sector."""
+    quotes, listings = _ql(spark, data_dir)
+    return risk.sector_beta(daily_series(quotes, PERIOD_START, PERIOD_END), listings)
+
+
 # ---- job 2: sector trends -------------------------------------------------------------------
 
 
+def sector_trend_last_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sector_trend`` over the eleven latest years present, so that the report follows the data."""
+    return _reported(a.sector_trend_last_years(*_ql(spark, data_dir)), "sector_trend_last_years")
+
+
+def sector_trend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's yearly change of 2008-2018 as first published and as it is today."""
+    return s.sector_restatements(*_ql(spark, data_dir), PERIOD_START, PERIOD_END)
+
+
 def sector_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known sector and year of 2008-2018, each ticker counting once, rounded half even."""
     return _reported(a.sector_trend(*_ql(spark, data_dir)), "sector_trend")
@@ -286,6 +308,21 @@ def feed_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.line_fields(read_feed_lines(spark, data_dir))
 
 
+def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every line of every delivered file."""
+    return feed.file_audit(read_all_feed_lines(spark, data_dir))
+
+
+def feed_quotes_vs_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-days whose close differs between the price feed and the stored quotes."""
+    return a.feed_disagreements(read_all_feed_lines(spark, data_dir), read_quotes(spark, data_dir))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each ticker's listing with the time it was valid, stored as a table."""
+    return jobs.store_listing_history(read_feed_lines(spark, data_dir))
+
+
 def load_quotes_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid price lines of the quotes files, typed; loads them and quarantines the rest."""
     return jobs.load_quotes_feed(read_feed_lines(spark, data_dir))

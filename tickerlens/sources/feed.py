@@ -18,7 +18,9 @@ projection over any number of files:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.schemas import LISTING_HEADER, PRICE_HEADER
@@ -130,8 +132,8 @@ def records(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_blank") & ~F.col("is_header"))
 
 
-def typed_prices(parsed: DataFrame) -> DataFrame:
-    """Valid price records as typed rows, with their ``file`` and ``line_no``."""
+def typed_prices(parsed: DataFrame, origin: Sequence[str] = ("file", "line_no")) -> DataFrame:
+    """Valid price records as typed rows, with the columns ``origin`` of their lines."""
     valid = records(parsed).where((F.col("layout") == "price") & F.col("reason").isNull())
     f = F.col("fields")
     return valid.select(
@@ -139,8 +141,7 @@ def typed_prices(parsed: DataFrame) -> DataFrame:
         *[f.getItem(i).try_cast("double").alias(PRICE_FIELDS[i]) for i in range(1, 6)],
         f.getItem(6).try_cast("bigint").alias("volume"),
         F.try_to_date(f.getItem(7), "yyyy-MM-dd").alias("date"),
-        "file",
-        "line_no",
+        *origin,
     )
 
 
@@ -202,3 +203,36 @@ def route_mixed(feed_lines: DataFrame) -> DataFrame:
         .otherwise("listings")
     )
     return parsed.select("file", "line_no", "n_fields", target.alias("target"))
+
+
+def file_audit(feed_lines: DataFrame) -> DataFrame:
+    """What became of every line of every file; files of an unknown kind have only rejected records."""
+    name = F.col("file")
+    layout = F.when(name.startswith("quotes_"), "prices").when(name.startswith("listings_"), "listings").when(name.startswith("combined_"), "mixed").otherwise("unknown")
+    record = ~F.col("is_blank") & ~F.col("is_header")
+    valid = record & F.col("layout").isNotNull() & F.col("reason").isNull()
+    return parse_lines(feed_lines).groupBy("file", layout.alias("layout_of_file")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("is_blank").alias("n_blank"),
+        F.count_if("is_header").alias("n_headers"),
+        F.count_if(valid & (F.col("layout") == "price")).alias("n_prices"),
+        F.count_if(valid & (F.col("layout") == "listing")).alias("n_listings"),
+        F.count_if(record & ~valid).alias("n_rejected"),
+    ).withColumnRenamed("layout_of_file", "layout")
+
+
+def listing_versions(listings: DataFrame) -> DataFrame:
+    """Every version of a ticker's listing with the time it was valid; null ``valid_to`` for the last.
+
+    ``listings`` holds typed listing records. Of records that arrived at once, the one with the larger
+    file name, then line number, counts. Repeats without a change extend a version.
+    """
+    order = F.struct("file", "line_no", *LISTING_FIELDS[1:])
+    arrivals = listings.groupBy("ticker", "arrived_at").agg(F.max(order).alias("record"))
+    values = F.struct(*[F.col(f"record.{c}").alias(c) for c in LISTING_FIELDS[1:]]).alias("listing")
+    by_arrival = Window.partitionBy("ticker").orderBy("arrived_at")
+    changes = arrivals.select("ticker", "arrived_at", values).withColumn("before", F.lag("listing").over(by_arrival))
+    versions = changes.where(~F.col("listing").eqNullSafe(F.col("before")))
+    return versions.select(
+        "ticker", "listing.*", F.col("arrived_at").alias("valid_from"), F.lead("arrived_at").over(by_arrival).alias("valid_to")
+    )

@@ -45,6 +45,11 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
 
 
+def read_all_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed text with the files in which the provider sends price records again."""
+    return read_feed_lines(spark, data_dir).unionByName(read_table(spark, data_dir, "recap_lines"))
+
+
 def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read comma-separated price files with a header into typed rows.
 
