@@ -26,6 +26,8 @@ SPACE = ord(" ")
 #: Models write a space as this character.
 SPACE_MARK = "▁"
 DECODE_IDS = 300_000
+#: Texts are encoded in runs of about this many bytes; a byte takes about a hundred while it is worked on.
+ENCODE_BYTES = 1 << 19
 #: Keys are found by their leading 20 bits.
 _SHIFT = np.uint64(44)
 
@@ -202,7 +204,7 @@ def encode_texts(documents: DataFrame, model_path: str, text_column: str = "text
     shared = documents.sparkSession.sparkContext.broadcast(load_pieces(model_path))
 
     def encode(column: pa.Array) -> pa.Array:
-        parts = [encode_slice(part, shared.value) for part in text_slices(column)]
+        parts = [encode_slice(part, shared.value) for part in text_slices(column, ENCODE_BYTES)]
         counts = np.concatenate([c for _, c in parts] or [[]])
         offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32(), mask=np.append(column.is_null().to_numpy(zero_copy_only=False), False))
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([i for i, _ in parts] or [[]]), pa.int32()))
