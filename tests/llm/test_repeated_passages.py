@@ -41,3 +41,16 @@ def test_odd_rows(spark):
     assert drop_repeated_passages(spark.createDataFrame([], DOCUMENTS)).collect() == []
     nameless = [(None, "A b c d. " * 30), (1, "A b c d. " * 30)]
     assert len(drop_repeated_passages(spark.createDataFrame(nameless, "doc_id long, text string")).collect()) == 2
+
+
+def test_passages_inside_sentences_are_found(spark):
+    rng = random.Random(6)
+    plain = lambda words: " ".join(f"v{rng.randrange(10**6)}" for _ in range(words))
+    makers = [plain, lambda words: prose(rng, words, 10**6)]
+    passages = [makers[i % 2](51) for i in range(400)]
+    rows = [(k * 1000 + i, f"{plain(20 + i % 9)} {p} {plain(20 + i % 7)}") for k in range(2) for i, p in enumerate(passages)]
+    found = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        passage, left = set(words_of(passages[i % 1000])), words_of(found[i])
+        assert [w for w in words_of(text) if w not in passage] == [w for w in left if w not in passage]
+        assert found[i] == text if i < 1000 else sum(w in passage for w in left) <= 21

@@ -1,10 +1,14 @@
 """Remove passages that repeat across documents, and keep their first occurrence.
 
-A text is cut into sentences. At every sentence a span begins: the shortest run of at least
-``SENTENCES`` sentences with at least ``WORDS`` words. Equal spans are found by joining their hashes
-over all documents. The occurrence in the document with the smallest id is the first one; sentences
-covered by any other occurrence are removed, where they form a stretch of ``min_words`` words or
-more. Shorter stretches are stock phrases and stay.
+A text is cut into sentences, and these into pieces of up to ``PIECE`` words. Below, "sentence" means
+such a piece. At every sentence a span begins: the shortest run of sentences with at least ``WORDS``
+words. Equal spans are found by joining their hashes over all documents. The occurrence in the
+document with the smallest id is the first one; sentences covered by any other occurrence are removed,
+where they form a stretch of ``min_words`` words or more. Shorter stretches are stock phrases and stay.
+
+A passage may begin and end inside a sentence. Its outer words are then cut by what surrounds them, so
+up to ``4 * PIECE - 3`` of its words aren't covered, and stay. The rest of a passage of more than
+``PASSAGE`` words is always long enough to be removed.
 """
 
 from __future__ import annotations
@@ -21,11 +25,13 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from tickerlens.llm.arrow_groups import list_column
 from tickerlens.llm.words import Bytes, range_hashes, text_slices, words_of
 
-#: A span has at least this many sentences and words.
-SENTENCES, WORDS = 3, 15
-#: Sentences with more words are cut further, after words whose hash ends in three zero bits: at the
-#: same words wherever the passage stands, so passages of a few long sentences are found too.
-LONG_SENTENCE = 12
+#: A span has at least this many words.
+WORDS = 15
+#: Of so many words in a row within a sentence, the one with the smallest hash ends a piece. So pieces
+#: have no more words, and the same words are cut alike wherever they stand.
+PIECE = 6
+#: Repeated passages of more words are always found.
+PASSAGE = 50
 
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?")] = True
@@ -59,9 +65,10 @@ def sentences_and_spans(texts: Bytes) -> tuple[Sentences, Spans]:
     last = _ENDS_SENTENCE[texts.data[words.end - 1]]
     last[:-1] |= (lines[words.start[1:]] > lines[words.end[:-1]]) | (words.text[1:] != words.text[:-1])
     last[-1] = True
-    ends = np.flatnonzero(last) + 1
-    sizes = np.diff(ends, prepend=0)
-    last |= np.repeat(sizes > LONG_SENTENCE, sizes) & (words.hash & np.uint64(7) == 0)
+    if count >= PIECE:
+        sentence = np.cumsum(last) - last
+        smallest = np.arange(count - PIECE + 1) + np.lib.stride_tricks.sliding_window_view(words.hash, PIECE).argmin(axis=1)
+        last[smallest[sentence[: len(smallest)] == sentence[PIECE - 1 :]]] = True
 
     end_word = np.flatnonzero(last) + 1
     first_word = np.concatenate([[0], end_word[:-1]])
@@ -74,7 +81,7 @@ def sentences_and_spans(texts: Bytes) -> tuple[Sentences, Spans]:
     end[closes] = texts.offsets[text[closes] + 1]
     sentences = Sentences(text, first_word, end_word, start, end)
 
-    stop = np.maximum(np.arange(len(text)) + SENTENCES, np.searchsorted(end_word, first_word + WORDS) + 1)
+    stop = np.searchsorted(end_word, first_word + WORDS) + 1
     begins = np.flatnonzero(stop <= len(text))
     begins = begins[text[stop[begins] - 1] == text[begins]]
     stop = stop[begins]
@@ -121,7 +128,7 @@ def without_repeats(text: bytes, sentences: Sentences, spans: Spans, repeated: n
     return b"".join([*kept, text[at:]]), removed
 
 
-def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 35) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = PASSAGE + 1 - (4 * PIECE - 3)) -> DataFrame:
     """``documents`` with repeated passages removed from ``text_column``.
 
     All columns stay; ``removed_spans`` is added (or replaced): start and end of each removed stretch,
@@ -139,7 +146,7 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
         .groupBy("id")
         .agg(F.collect_set("span").alias("spans"))
     )
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"), F.struct("*").alias("row"))
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
     schema = StructType(
         [StructField("row", rows.schema["row"].dataType), StructField("text", StringType()), StructField("removed", ArrayType(LongType()))]
     )
@@ -175,7 +182,8 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
                     removed.append(np.array(gone, np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(texts, pa.string()), list_column(removed)], ["row", "text", "removed"])
 
-    cleaned = rows.join(later, "id", "left").select("text", "row", "spans").mapInArrow(clean, schema)
+    text = F.col("row").getField(text_column).cast("string").alias("text")  # taken after the join, which so moves each text once
+    cleaned = rows.join(later, "id", "left").select(text, "row", "spans").mapInArrow(clean, schema)
     columns = {c: F.col("row").getField(c) for c in documents.columns}
     columns |= {text_column: F.col("text"), "removed_spans": F.col("removed")}
     return cleaned.select(*[value.alias(name) for name, value in columns.items()])
