@@ -43,6 +43,18 @@ def test_shared_lines_go_and_depleted_documents_are_rejected(spark):
     assert all(found[200 + i].kept for i in range(30))  # copies of one text aren't many documents
 
 
+def test_a_footer_goes_however_large_its_host_is(spark):
+    footer = "All rights reserved 2024"
+    letters = str.maketrans("0123456789", "abcdefghij")  # lines that differ only in digits count as equal
+    own = lambda i: " ".join(f"{i}x{k}" for k in range(60)).translate(letters)
+    rows = [(i, own(i) + (f"\n{footer}\nYes." if i < 110 else ""), "h") for i in range(6000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for broadcast_lines in (1000, 0):
+        found = judge_documents(documents, broadcast_lines=broadcast_lines).select("doc_id", "clean_text", "kept").collect()
+        assert {r.doc_id: r.clean_text for r in found} == {i: text.replace(f"\n{footer}", "") for i, text, _ in rows}
+        assert len(found) == len(rows) and all(r.kept for r in found)
+
+
 def test_held_out_texts_are_recognised(spark):
     rng = random.Random(5)
     letters = {"aa": "abcdefg ", "bb": "nopqrst ", "cc": "éèàçùab "}

@@ -23,13 +23,17 @@ class Limits(NamedTuple):
     """When lines and documents go.
 
     A line goes if it stands in at least ``line_documents`` different documents of its host and in
-    ``line_share`` of them. A document is rejected if it has fewer than ``words`` words, now or after
+    ``line_share`` of them. For lines of ``long_line`` characters or more, whitespace aside,
+    ``most_documents`` are enough however large the host is: such lines don't recur by chance, as "Yes."
+    does. A document is rejected if it has fewer than ``words`` words, now or after
     its lines went, if more than ``repeated`` of its words are in repeated 3-word windows, or if
     less than ``left`` of its words are left.
     """
 
     line_documents: int = 10
     line_share: float = 0.02
+    most_documents: int = 100
+    long_line: int = 16
     words: int = 50
     repeated: float = 0.5
     left: float = 0.5
@@ -86,51 +90,67 @@ def text_measures(text: Column) -> Column:
     )
 
 
-def line_hash(line: Column) -> Column:
-    """Equal for lines that differ only in case, digits and whitespace; null for lines without a word."""
+def line_hash(line: Column, long_line: int) -> Column:
+    """Equal for lines that differ only in case, digits and whitespace; null for lines without a word.
+
+    Hashes of lines with ``long_line`` characters or more are odd, others are even.
+    """
     plain = F.translate(line, CAPITALS + "123456789" + WHITESPACE, SMALL + "0" * 9)
-    return F.when(plain != "", F.xxhash64(plain))
+    return computed_once(plain, lambda p: F.when(p != "", F.xxhash64(p).bitwiseOR(F.lit(1)) - (F.length(p) < long_line).cast("long")))
 
 
-def frequent_lines(documents: DataFrame, host_column: str, text_column: str, limits: Limits) -> DataFrame:
-    """``host`` and ``frequent``: hashes of its lines above the limits.
+def text_lines(documents: DataFrame, host_column: str, text_column: str, long_line: int) -> DataFrame:
+    """``host``, ``print`` (hash of the text) and ``line`` (hash) of each different line of each text.
 
-    Exact copies of a text count as one document. The share bounds the length of a host's list.
+    A null line stands for the text itself, so one count serves for lines and for hosts.
     """
     rows = documents.select(F.col(host_column).cast("string").alias("host"), F.col(text_column).cast("string").alias("text")).where("text IS NOT NULL")
-    prints = rows.select("host", F.xxhash64("text").alias("print"), F.array_distinct(F.transform(F.split("text", "\n"), line_hash)).alias("lines"))
-    # Null stands for the document itself, so one count serves for lines and for hosts.
-    lines = prints.select("host", "print", F.explode(F.array_union(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
-    counts = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    hashes = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: line_hash(line, long_line)))
+    prints = rows.select("host", F.xxhash64("text").alias("print"), hashes.alias("lines"))
+    return prints.select("host", "print", F.explode(F.array_union(F.array(F.lit(None).cast("long")), "lines")).alias("line")).distinct()
+
+
+def frequent_lines(lines: DataFrame, limits: Limits) -> DataFrame:
+    """``host`` and ``line`` of the ``text_lines`` above the limits. Exact copies of a text count as one document."""
+    counts = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
     hosts = counts.where("line IS NULL").select(F.col("host").alias("of"), F.col("documents").alias("all_documents"))
+    share = limits.line_share * F.col("all_documents")
+    is_long = F.col("line").bitwiseAND(F.lit(1)) == 1
     return (
         counts.where((F.col("documents") >= limits.line_documents) & F.col("line").isNotNull())
         .join(hosts, F.col("host").eqNullSafe(F.col("of")))
-        .where(F.col("documents") >= limits.line_share * F.col("all_documents"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("frequent"))
+        .where(F.col("documents") >= F.when(is_long, F.least(share, F.lit(float(limits.most_documents)))).otherwise(share))
+        .select("host", "line")
     )
 
 
 def judge_documents(
-    documents: DataFrame, limits: Limits = Limits(), host_column: str = "source", text_column: str = "text", broadcast_hosts: int = 1000
+    documents: DataFrame, limits: Limits = Limits(), host_column: str = "source", text_column: str = "text", broadcast_lines: int = 1000
 ) -> DataFrame:
     """``documents`` with measures, the text without frequent lines, and a verdict.
 
     Adds (or replaces) ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an
     earlier one), ``n_repeat_words`` (words in 3-word windows that repeat), ``clean_text``,
     ``base_failed`` (too short or repetitive) and ``kept``. A null text has zeros and fails. Null hosts
-    are a host. Rows are judged one by one, repeated rows alike.
+    are a host. Rows are judged one by one, repeated rows alike. Up to ``broadcast_lines`` frequent lines
+    are sent to every task; more are joined to the texts that have them, by host and hash.
     """
     checkpoint_dir(documents.sparkSession)
-    frequent = frequent_lines(documents, host_column, text_column, limits).checkpoint()
-    if frequent.count() <= broadcast_hosts:
-        frequent = F.broadcast(frequent)
-    rows = documents.select(F.struct("*").alias("row"), F.col(host_column).cast("string").alias("own_host"), F.col(text_column).cast("string").alias("text"))
-    joined = rows.join(frequent, F.col("own_host").eqNullSafe(F.col("host")), "left")
+    lines_of_texts = text_lines(documents, host_column, text_column, limits.long_line)
+    frequent = frequent_lines(lines_of_texts, limits).checkpoint()
+    own_host, own_text = F.col(host_column).cast("string"), F.col(text_column).cast("string")
+    rows = documents.select(F.struct("*").alias("row"), own_host.alias("own_host"), F.xxhash64(own_text).alias("own_print"))
+    same_host = F.col("own_host").eqNullSafe(F.col("host"))
+    if frequent.count() <= broadcast_lines:
+        joined = rows.join(F.broadcast(frequent.groupBy("host").agg(F.collect_list("line").alias("frequent"))), same_host, "left")
+    else:
+        found = lines_of_texts.alias("l").join(frequent.alias("f"), F.expr("l.host <=> f.host AND l.line = f.line"))
+        found = found.groupBy("l.host", "l.print").agg(F.collect_list("l.line").alias("frequent"))
+        joined = rows.join(found, same_host & (F.col("own_print") == F.col("print")), "left")
+    joined = joined.select("row", F.col("row").getField(text_column).cast("string").alias("text"), "frequent")
 
     lines = F.split("text", "\n")
-    rare = lambda line: ~F.coalesce(F.array_contains(F.col("frequent"), line_hash(line)), F.lit(False))
+    rare = lambda line: ~F.coalesce(F.array_contains(F.col("frequent"), line_hash(line, limits.long_line)), F.lit(False))
     clean = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, rare), "\n"))
     # Inlined one-element arrays compute each text's measures once.
     measured = joined.select(
