@@ -46,6 +46,12 @@ def test_records_after_damage_are_salvaged(pack):
     assert list(salvage(b"")) == [] and list(salvage(b"noise"))[0].problem
 
 
+def test_a_page_with_a_very_long_url_comes_back():
+    url = "http://a.example/?" + "q" * (3 << 20)
+    found = list(salvage(member(record(1, url, b"<p>", None, DATE)) + member(record(2, "u", b"<p>", None, DATE))))
+    assert [(f.problem, f.fields.get("warc-target-uri")) for f in found] == [(None, url), (None, "u")]
+
+
 def test_longest_site_rule_decides(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
     urls = ["http://a.NET/x", "http://m.example.net/en/1", "http://example.net/en", "http://notexample.com/de/1", "https://example.com/de/1?q", "http://x.org/fr/", "http://x.org/FR/",

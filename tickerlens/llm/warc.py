@@ -107,10 +107,10 @@ class Found(NamedTuple):
     block: bytes
 
 
-def plain_record(data: bytes, at: int) -> Found | str:
-    """The uncompressed record at ``at``, or what is wrong with it."""
-    head_end = data.find(BREAK, at, at + (1 << 20))
-    if not data.startswith(VERSION, at) or head_end < 0:
+def plain_record(data: bytes, at: int, head_bytes: int) -> Found | str:
+    """The uncompressed record at ``at``, whose header has up to ``head_bytes``, or what is wrong with it."""
+    head_end = data.find(BREAK, at, at + head_bytes) if data.startswith(VERSION, at) else -1
+    if head_end < 0:
         return "no version line or header end"
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
@@ -142,10 +142,11 @@ def unpacked(data: memoryview, at: int) -> tuple[bytes, int] | str:
     return b"".join(parts), fed - len(unpacker.unused_data)
 
 
-def salvage(data: bytes) -> Iterator[Found]:
+def salvage(data: bytes, head_bytes: int = 1 << 20) -> Iterator[Found]:
     """All records of an archive that can be read, and the gaps between them, in order.
 
-    Records of a gzip member have the member's place in the archive.
+    Records of a gzip member have the member's place in the archive. Their headers may be as long as
+    the member; ``head_bytes`` bounds those of uncompressed records, where a damaged one has no other end.
     """
     view, at, gap, problem = memoryview(data), 0, None, ""
     following = {GZIP: -1, VERSION: -1}
@@ -165,11 +166,11 @@ def salvage(data: bytes) -> Iterator[Found]:
                 got, end = content, at
             else:
                 end = content[1]
-                got = [f._replace(start=at, end=end) for f in salvage(content[0])]
+                got = [f._replace(start=at, end=end) for f in salvage(content[0], len(content[0]))]
                 if got and all(f.problem for f in got):
                     got = got[0].problem or ""
         else:
-            found = plain_record(data, at)
+            found = plain_record(data, at, head_bytes)
             got, end = (found, at) if isinstance(found, str) else ([found], found.end)
         if isinstance(got, str):
             if gap is None:
