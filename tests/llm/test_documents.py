@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from tests.llm.rows import DOCUMENTS, document_rows, prose, words_of
-from tickerlens.llm.languages import identify_languages, learn_languages
+from tickerlens.llm.languages import Settings, identify_languages, learn_languages, training_sample
 from tickerlens.llm.quality import Limits, judge_documents
 
 
@@ -67,3 +67,9 @@ def test_held_out_texts_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in found)
     odd = identify_languages(spark.createDataFrame([(None,), ("",), ("12 !",), ("a",)], "text string"), model).collect()
     assert [r.lang_pred == "und" for r in odd] == [True, True, True, False] and odd[0].rejected
+
+
+def test_copies_of_a_text_do_not_crowd_out_others(spark):
+    rows = [("copied", "aa")] * 5000 + [(f"{lang} {i}", lang) for lang in ("aa", "bb") for i in range(100)]
+    drawn = training_sample(spark.createDataFrame(rows, "text string, lang string"), Settings(documents=200)).collect()
+    assert len(set(drawn)) == len(drawn) and min(Counter(r.lang for r in drawn).values()) > 90

@@ -144,6 +144,19 @@ def train(texts: list[str], languages: list[str], settings: Settings) -> Model:
     return Model(names, scores.astype(np.float64), bias.astype(np.float64), float(sharpness), float(accepted_from))
 
 
+def training_sample(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Different rows of ``text`` and ``lang``, drawn by a hash of the text: equally many of each language."""
+    texts = rows.select("lang", F.xxhash64("text").alias("print")).distinct()
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(settings.documents).collect()}
+    if not counts:
+        raise ValueError("no labelled text to learn a language from")
+    each = settings.documents / len(counts)
+    odds = F.create_map(*[F.lit(x) for lang, count in counts.items() for x in (lang, min(1.0, each / count))])
+    chance = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(1_000_000)) / 1_000_000
+    # A common text may fall into the sample with all its copies; one of them is enough.
+    return rows.where(chance < F.coalesce(F.try_element_at(odds, F.col("lang")), F.lit(0.0))).distinct()
+
+
 def learn_languages(labelled: DataFrame, settings: Settings = Settings()) -> Model:
     """Train on ``labelled`` (``text`` and ``lang``; rows with a null aren't used).
 
@@ -151,21 +164,13 @@ def learn_languages(labelled: DataFrame, settings: Settings = Settings()) -> Mod
     used whole, in one task.
     """
     rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(settings.documents).collect()}
-    if not counts:
-        raise ValueError("no labelled text to learn a language from")
-    each = settings.documents / len(counts)
-    odds = F.create_map(*[F.lit(x) for lang, count in counts.items() for x in (lang, min(1.0, each / count))])
-    chance = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(1_000_000)) / 1_000_000
-    # A common text may fall into the sample with all its copies; one of them is enough.
-    sample = rows.where(chance < F.coalesce(F.try_element_at(odds, F.col("lang")), F.lit(0.0))).distinct()
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = sorted((text, lang) for b in batches for text, lang in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(train(*map(list, zip(*found)), settings)))], pa.binary())], ["model"])
 
-    model = sample.repartition(1).mapInArrow(fit, "model binary").first()
+    model = training_sample(rows, settings).repartition(1).mapInArrow(fit, "model binary").first()
     if model is None:  # so few texts that none was drawn
         model = rows.distinct().repartition(1).mapInArrow(fit, "model binary").first()
     return Model(*pickle.loads(model["model"]))
