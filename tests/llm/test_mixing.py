@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import DOCUMENTS, document_rows, words_of
+from tickerlens.llm import queries
 from tickerlens.llm.mixing import mix_plan, mix_sources, mixed_documents, permuted
 
 
@@ -59,6 +60,16 @@ def test_exact_targets_and_whole_texts(spark):
     assert sorted((r.doc_id, r.text) for r in mixed.collect()) == sorted((i, t) for i, t, _ in rows for _ in range(2))
 
 
+def test_counts_are_those_of_the_written_mix(spark, scratch_dir, monkeypatch):
+    spark.createDataFrame(document_rows(), DOCUMENTS).dropDuplicates(["doc_id"]).write.parquet(f"{scratch_dir}/documents.parquet")
+    monkeypatch.setattr(queries, "work_path", lambda spark, *parts: f"{scratch_dir}/mix")
+    found = {r.doc_id: r.taken for r in queries.source_mix(spark, scratch_dir).collect()}
+    written = Counter()
+    for r in spark.read.parquet(f"{scratch_dir}/mix").collect():
+        written[r.doc_id] += len(words_of(r.text))
+    assert sum(written.values()) > 0 and found == {i: written[i] for i in found} and set(written) <= set(found)
+
+
 def test_no_documents(spark):
     documents = spark.createDataFrame([], DOCUMENTS)
     sizes, targets = mix_plan(documents, (5, 2, 1), 1.5, 2.0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm.languages import identify_languages, learn_languages
-from tickerlens.llm.mixing import mix_plan, mix_sources
+from tickerlens.llm.mixing import mix_plan, mix_sources, mixed_documents, word_counts
 from tickerlens.llm.near_copies import near_copy_groups
 from tickerlens.llm.neighbours import nearest_neighbours
 from tickerlens.llm.pieces import decode_tokens, encode_texts
@@ -58,9 +58,11 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the training mix takes from each document, with its source's size and target."""
-    sizes, targets = mix_plan(table(spark, folder, "documents"), MIX_WEIGHTS, MIX_SHARE, MOST_REPEATS)
-    taken = mix_sources(sizes, targets).groupBy("id").agg(F.sum("words").alias("taken"))
+    """Write the training mix, and count its words from each document, with the source's size and target."""
+    documents, path = table(spark, folder, "documents"), work_path(spark, "mix")
+    sizes, targets = mix_plan(documents, MIX_WEIGHTS, MIX_SHARE, MOST_REPEATS)
+    mixed_documents(documents, mix_sources(sizes, targets)).write.parquet(path)
+    taken = word_counts(spark.read.parquet(path), "doc_id", "text", "source").groupBy("id").agg(F.sum("size").alias("taken"))
     return (
         sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .join(taken, "id", "left")
