@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import l1_offsets, pct_change, plain_number, py_str_literal, round_value
 from tickerlens.operators import trends as t
 from tickerlens.operators.daily import current_quotes, daily_series
+from tickerlens.operators.profile import preview
 from tickerlens.plans import analyses as a
 from tickerlens.schemas import LISTINGS, QUOTES
 
@@ -221,3 +222,21 @@ def test_pooled_ties_take_smallest_then_largest_ticker(spark):
     out = a.sector_trend(quotes_df(spark, rows), listings, 2016, 2016, method="pooled").collect()
     # First close from AAA (the smaller ticker), last close from BBB (the larger one).
     assert [(r.sector, r.year, r.variation) for r in out] == [("TECH", 2016, 50.0)]
+
+
+def test_whole_prices_are_cut_before_the_daily_series_is_chosen(spark):
+    """Closes 10.9 and 10.2 tie as whole prices, so the record with the larger volume counts."""
+    rows = [("A", 10.9, 1, D(2016, 1, 4), TS(2016, 1, 5)), ("A", 10.2, 5, D(2016, 1, 4), TS(2016, 1, 5))]
+    got = a.ticker_stats(quotes_df(spark, rows), form="diff", rounding=None, truncate_close=True, limit=10).collect()
+    assert [tuple(r) for r in got] == [("A", 0.0, 10.0, 10.0, 5.0)]
+    assert a.ticker_stats(quotes_df(spark, rows)).first()["avg_volume"] == 1.0
+
+
+def test_preview_returns_given_records(spark):
+    rows = [("A", float(i), i, D(2016, 1, 4), TS(2016, 1, 5)) for i in range(1, 13)] + [("B", None, None, D(2016, 1, 4), TS(2016, 1, 5))] * 2
+    given = [tuple(r) for r in quotes_df(spark, rows).collect()]
+    shown = [tuple(r) for r in preview(quotes_df(spark, rows)).collect()]
+    assert len(shown) == 10 and all(shown.count(r) <= given.count(r) for r in shown)
+    few = [tuple(r) for r in preview(quotes_df(spark, rows[-3:])).collect()]
+    assert sorted(few, key=str) == sorted(given[-3:], key=str)
+    assert preview(quotes_df(spark, [])).columns == QUOTES.names

@@ -3,6 +3,8 @@
 import pytest
 
 from tickerlens.plans import queries
+from tickerlens.sources import feed
+from tickerlens.sources.tables import read_feed_lines
 from tests.conftest import data_dir
 
 
@@ -10,6 +12,12 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def analyses_themselves(monkeypatch):
+    """Reports store their result and read it back. Here the plan that computes it counts."""
+    monkeypatch.setattr(queries, "_reported", lambda result, *args, **options: result)
+
+
 def test_ticker_stats_scan_is_pruned_and_filtered(spark):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_text(queries.ticker_stats(spark, data_dir("sf0.001")))
@@ -35,15 +43,26 @@ READ_ONLY = [
     "multi_ticker_companies", "multi_sector_companies", "approx_profile_distinct_counts",
     "ticker_subset_by_percent", "quotes_in_period", "late_arrival_profile", "ticker_gaps",
     "trend_groups_last_three_years",
-    "drop_header_lines", "feed_line_fields", "load_quotes_feed",
+    "drop_header_lines", "feed_line_fields",
 ]
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_and_no_nested_loops(spark, name):
-    plan = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
+    check_plan(getattr(queries, name)(spark, data_dir("sf0.001")))
+
+
+def test_feed_parsing_has_no_python_and_no_nested_loops(spark):
+    parsed = feed.parse_lines(read_feed_lines(spark, data_dir("sf0.001")))
+    check_plan(feed.typed_prices(parsed))
+    check_plan(feed.quarantine(parsed))
+
+
+def check_plan(df):
+    plan = plan_text(df)
+    assert "FileScan parquet" in plan or "Scan ExistingRDD" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
-        assert bad not in plan, f"{name} plans {bad}"
+        assert bad not in plan
 
 
 def test_upsert_reads_only_touched_partitions(spark, scratch_dir):

@@ -35,6 +35,15 @@ def valid_quotes(quotes: DataFrame, start=None, end=None) -> DataFrame:
     return quotes.where(cond)
 
 
+def whole_prices(quotes: DataFrame) -> DataFrame:
+    """The records with every close cut to its integer part, toward zero.
+
+    Applied before the daily series is chosen, since records that differ in the fraction only then
+    tie, and the larger volume decides.
+    """
+    return quotes.withColumn("close", F.col("close").cast("long").cast("double"))
+
+
 def _winner(columns: Sequence[str]):
     tie_breaks = [c for c in PRICE_VALUE_COLUMNS if c in columns and c not in ORDER_COLUMNS]
     order = [*ORDER_COLUMNS, *tie_breaks]

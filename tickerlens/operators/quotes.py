@@ -28,19 +28,13 @@ def ticker_stats(
     daily: DataFrame,
     form: str = "ratio",
     rounding: str | None = "half_even",
-    truncate_close: bool = False,
 ) -> DataFrame:
     """Per ticker: % change from first to last close, least and greatest close, mean volume.
 
-    ``daily`` is the daily series restricted to the period. With ``truncate_close`` every close is
-    first cut to its integer part. Rows come back unsorted; ``sort_by_variation`` orders them.
+    ``daily`` is the daily series restricted to the period. Rows come back unsorted;
+    ``sort_by_variation`` orders them.
     """
-    close = F.col("close")
-    if truncate_close:
-        # Casting to an integer drops the fraction, rounding toward zero.
-        close = close.cast("long").cast("double")
-    d = daily.select("ticker", "date", close.alias("close"), "volume")
-    stats = d.groupBy("ticker").agg(
+    stats = daily.groupBy("ticker").agg(
         F.min_by("close", "date").alias("first_close"),
         F.max_by("close", "date").alias("last_close"),
         F.min("close").alias("min_price"),

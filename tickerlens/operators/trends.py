@@ -120,18 +120,34 @@ def trend_groups(trends: DataFrame, min_size: int = 2) -> DataFrame:
     return groups.where(F.col("_n") >= min_size).select("trend", "companies")
 
 
-def similar_trend_pairs_of(trends: DataFrame, n_years: int, tolerance: int = 1) -> DataFrame:
+def company_slices(trends: DataFrame, slice_size: int) -> DataFrame:
+    """The companies of each trend in slices of about ``slice_size``: ``trend``, ``slice``, ``companies``."""
+    slices = trends.groupBy("trend").agg(F.ceil(F.count(F.lit(1)) / slice_size).alias("_slices"))
+    dealt = trends.join(slices, "trend").withColumn("slice", F.pmod(F.xxhash64("company"), "_slices"))
+    return dealt.groupBy("trend", "slice").agg(F.collect_list("company").alias("companies"))
+
+
+def similar_trend_pairs_of(trends: DataFrame, n_years: int, tolerance: int = 1, slice_size: int = 500) -> DataFrame:
     """Pairs of different companies whose trends lie within L1 distance ``tolerance``.
 
     ``company_a`` sorts before ``company_b``. The exact search runs on distinct trends: each trend
     is shifted by every integer offset of norm at most ``tolerance`` and equi-joined with the set
-    of trends; companies are attached to both sides of the matching trend pairs afterwards.
+    of trends. Companies follow in slices: every slice of one trend meets every slice of the other,
+    and these meetings are dealt over all tasks before pairs are made from them. The pairs of a trend
+    that most companies share are thus made by many tasks, each with lists of bounded length.
     """
-    pairs = similar_trend_links(trends, n_years, tolerance)
-    a = trends.select(F.col("company").alias("company_a"), F.col("trend").alias("trend_a"))
-    b = trends.select(F.col("company").alias("company_b"), F.col("trend").alias("trend_b"))
-    out = pairs.join(a, "trend_a").join(b, "trend_b").where(F.col("company_a") < F.col("company_b"))
-    return out.select("company_a", "company_b", trend_distance("trend_a", "trend_b").alias("distance"))
+    members = company_slices(trends, slice_size)
+    slices = members.select("trend", "slice")
+
+    def side(frame: DataFrame, name: str) -> DataFrame:
+        return frame.select(*[F.col(c).alias(f"{c}_{name}") for c in frame.columns])
+
+    meetings = similar_trend_links(trends, n_years, tolerance).join(side(slices, "a"), "trend_a").join(side(slices, "b"), "trend_b")
+    lists = meetings.join(side(members, "a"), ["trend_a", "slice_a"]).join(side(members, "b"), ["trend_b", "slice_b"])
+    spread = lists.repartition("trend_a", "slice_a", "trend_b", "slice_b")
+    first = spread.select(F.explode("companies_a").alias("company_a"), "companies_b", "distance")
+    later = F.filter("companies_b", lambda name: name > F.col("company_a"))
+    return first.select("company_a", F.explode(later).alias("company_b"), "distance")
 
 
 def _shifted(distinct: DataFrame, side: str, n_years: int, radius: int) -> DataFrame:

@@ -21,7 +21,7 @@ from tickerlens.functions import in_period, year_bounds
 from tickerlens.operators import quotes as q
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
-from tickerlens.operators.daily import daily_series, valid_quotes
+from tickerlens.operators.daily import daily_series, valid_quotes, whole_prices
 from tickerlens.sources import feed
 from tickerlens.sources.storage import checkpoint_dir
 
@@ -36,9 +36,11 @@ def ticker_stats(
     limit: int | None = None,
 ) -> DataFrame:
     """Job 1: per ticker, % change from first to last close, least and greatest close and mean
-    volume over a period of years, largest change first (nulls last, then ticker)."""
+    volume over a period of years, largest change first (nulls last, then ticker). With
+    ``truncate_close`` the records are read as if they held whole prices."""
     start, end = year_bounds(first_year, last_year)
-    return ticker_stats_from_daily(daily_series(quotes, start, end), None, None, form, rounding, truncate_close, limit)
+    records = whole_prices(quotes) if truncate_close else quotes
+    return ticker_stats_from_daily(daily_series(records, start, end), None, None, form, rounding, limit)
 
 
 def ticker_stats_from_daily(
@@ -47,14 +49,13 @@ def ticker_stats_from_daily(
     last_year: int | None = None,
     form: str = "ratio",
     rounding: str | None = "half_even",
-    truncate_close: bool = False,
     limit: int | None = None,
 ) -> DataFrame:
     """``ticker_stats`` over an already computed daily series, optionally cut to a period."""
     start, end = year_bounds(first_year, last_year)
     if start is not None or end is not None:
         daily = daily.where(in_period("date", start, end))
-    stats = q.ticker_stats(daily, form, rounding, truncate_close)
+    stats = q.ticker_stats(daily, form, rounding)
     return q.top_k(stats, limit) if limit is not None else q.sort_by_variation(stats)
 
 

@@ -291,8 +291,8 @@ def _child(base: str, name: str) -> str:
 def analysis_reports(quotes: DataFrame, listings: DataFrame, trend_years: Sequence[int] = (2016, 2017, 2018)):
     """Every report of the three jobs as ``name -> (lines, single_file)``.
 
-    The daily series (all years) and the ticker-year summary are checkpointed once and shared, so
-    the price records are scanned and deduplicated once for all reports.
+    The daily series (all years) and the ticker-year summary are checkpointed once and shared by all
+    reports but the one on whole prices, which chooses its daily series from cut closes.
     """
     years = list(trend_years)
     checkpoint_dir(quotes.sparkSession)
@@ -316,7 +316,7 @@ def analysis_reports(quotes: DataFrame, listings: DataFrame, trend_years: Sequen
         "ticker_stats": (tsv_lines(stats), False),
         "ticker_stats_top10": (reports.ticker_report_lines(q.top_k(stats, 10)).orderBy("rank"), True),
         "ticker_stats_whole_prices": (
-            tsv_lines(a.ticker_stats_from_daily(daily, 2008, 2018, "diff", None, True, 10)), True
+            tsv_lines(a.ticker_stats(quotes, form="diff", rounding=None, truncate_close=True, limit=10)), True
         ),
         "ticker_stats_unrounded": (
             reports.ticker_tuple_lines(a.ticker_stats_from_daily(daily, 2009, None, "diff", None)), True
