@@ -6,48 +6,24 @@ edge list by node and a join, and the alternation reaches a star per component (
 to the least node of its component) in O(log^2 n) rounds, even on long chains whose node order is
 scrambled, where plain minimum-label propagation needs a round per hop.
 
-A round (large-star, then small-star) is one SQL statement over the previous round's edges. Each
-round's edges are checkpointed to the session's checkpoint folder, so the plan and lineage stay
-one round deep and a lost executor recomputes at most one round. The loop ends when a round leaves
-the edge set unchanged, which one full outer join per round detects; only two counts reach the
-driver.
+The edges of each round are checkpointed to the session's checkpoint folder, so the plan and
+lineage stay one round deep and a lost executor recomputes at most one round. The loop ends when a
+round leaves the edges as they were, which their number and a combined hash tell.
+
+Edges become fewer from round to round. What a round writes, to the checkpoint and for its joins,
+is therefore dealt over as many tasks as its number of edges needs, and not over all shuffle
+partitions: those would leave thousands of files that hold next to nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.sources.storage import checkpoint_dir
 
-# One round over edges stored as (src, dst) with src > dst: large-star links every neighbour
-# larger than a node to the least node of that node's neighbourhood; small-star then links each
-# node and its smaller neighbours to the least of them.
-ROUND_SQL = """
-WITH both_ways AS (
-  SELECT src, dst FROM {edges} UNION ALL SELECT dst AS src, src AS dst FROM {edges}
-), neighbourhood_min AS (
-  SELECT src, least(src, min(dst)) AS m FROM both_ways GROUP BY src
-), large_star AS (
-  SELECT b.dst AS v, n.m AS m
-  FROM both_ways b JOIN neighbourhood_min n ON b.src = n.src
-  WHERE b.dst > b.src
-), smaller_min AS (
-  SELECT v, min(m) AS m FROM large_star GROUP BY v
-), small_star AS (
-  SELECT l.m AS a, s.m AS b FROM large_star l JOIN smaller_min s ON l.v = s.v
-  UNION ALL
-  SELECT v AS a, m AS b FROM smaller_min
-)
-SELECT DISTINCT greatest(a, b) AS src, least(a, b) AS dst FROM small_star WHERE a <> b
-"""
-
-CHANGES_SQL = """
-SELECT count_if(o.src IS NULL) AS added, count_if(n.src IS NULL) AS removed
-FROM {new} n FULL OUTER JOIN {old} o ON n.src = o.src AND n.dst = o.dst
-"""
+#: A task handles about this many edges in one step of a round.
+EDGES_PER_TASK = 1_000_000
 
 
 def oriented(edges: DataFrame) -> DataFrame:
@@ -59,15 +35,18 @@ def oriented(edges: DataFrame) -> DataFrame:
     )
 
 
-def star_round(edges: DataFrame) -> DataFrame:
-    """One large-star and small-star round over oriented edges."""
-    spark = edges.sparkSession
-    view = f"cc_edges_{uuid.uuid4().hex}"
-    edges.createOrReplaceTempView(view)
-    try:
-        return spark.sql(ROUND_SQL.format(edges=view))
-    finally:
-        spark.catalog.dropTempView(view)
+def star_round(edges: DataFrame, tasks: int) -> DataFrame:
+    """One large-star and small-star round over oriented edges.
+
+    Large-star links every neighbour larger than a node to the least node of that node's
+    neighbourhood. Small-star then links each node and its smaller neighbours to the least of them.
+    """
+    both_ways = edges.select(F.inline(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
+    least = both_ways.groupBy("src").agg(F.min("dst").alias("least"))
+    large = both_ways.where("dst > src").join(least, "src").select(F.col("dst").alias("node"), F.least("src", "least").alias("near")).coalesce(tasks)
+    nearest = large.groupBy("node").agg(F.min("near").alias("least"))
+    small = large.join(nearest, "node").select(F.inline(F.array(*[F.struct(F.col(c).alias("src"), F.col("least").alias("dst")) for c in ("near", "node")])))
+    return oriented(small.coalesce(tasks))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -78,20 +57,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     spark = nodes.sparkSession
     checkpoint_dir(spark)
-    current = oriented(edges.select("src", "dst")).checkpoint()
+    cores = spark.sparkContext.defaultParallelism
+    current, state = oriented(edges.select("src", "dst")).checkpoint(), None
     while True:
-        nxt = star_round(current).checkpoint()
-        new_view, old_view = f"cc_new_{uuid.uuid4().hex}", f"cc_old_{uuid.uuid4().hex}"
-        nxt.createOrReplaceTempView(new_view)
-        current.createOrReplaceTempView(old_view)
-        try:
-            changes = spark.sql(CHANGES_SQL.format(new=new_view, old=old_view)).first()
-        finally:
-            spark.catalog.dropTempView(new_view)
-            spark.catalog.dropTempView(old_view)
-        current = nxt
-        if changes.added == 0 and changes.removed == 0:
+        count, mark = current.coalesce(cores).agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if (count, mark) == state or not count:
             break
+        state, tasks = (count, mark), max(cores, count // EDGES_PER_TASK)
+        current = star_round(current.coalesce(tasks), tasks).coalesce(tasks).checkpoint()
     star = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return (
         nodes.select("node")
