@@ -19,7 +19,7 @@ No step leaves out a pair: ranks only decide how much work there is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -195,7 +195,8 @@ def search_units(members: DataFrame, percent: int, block_shingles: int) -> DataF
     apart. A unit beyond a block is cut into blocks by id, and ``low`` and ``high`` are two of them.
     """
     blocks = F.ceil(F.sum(F.col("n") + 64) / block_shingles).cast("int").alias("blocks")
-    size_class = F.floor(F.log("n") / (1.001 * F.log(F.lit(100 / percent)))).cast("int")
+    # Equal sizes are a class of their own where only equal sets are similar.
+    size_class = F.floor(F.log("n") / (1.001 * F.log(F.lit(100 / min(percent, 99))))).cast("int")
     units = members.join(members.groupBy("component").agg(blocks), "component").select(
         "node", "n", "component", F.explode(F.when(F.col("blocks") > 1, F.array(size_class - 1, size_class)).otherwise(F.array(F.lit(-1)))).alias("unit")
     )
@@ -209,9 +210,17 @@ def id_hash(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(ID_HASHES))
 
 
-def similar_pairs(texts: DataFrame, members: DataFrame, words: int, percent: int, block_shingles: int) -> DataFrame:
+def similar_pairs(
+    texts: DataFrame,
+    members: DataFrame,
+    words: int,
+    percent: int,
+    block_shingles: int,
+    connect: Callable[[np.ndarray, np.ndarray, int], list[tuple[int, int]]] = connecting_pairs,
+) -> DataFrame:
     """Pairs ``src``, ``dst`` of similar documents that connect each group of similar documents.
 
+    ``connect`` finds them among the sets of one block, given as ``connecting_pairs`` takes them.
     ``members`` has ``node``, ``component`` and ``n``: the documents to compare, one per set. Texts are
     moved rather than their sets, which take twice the room. A broadcast of at most ID_HASHES numbers
     holds back most texts that have no one to be compared with.
@@ -220,7 +229,7 @@ def similar_pairs(texts: DataFrame, members: DataFrame, words: int, percent: int
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, 4):
             sets = list(shingle_sets(group.column(5), words))
-            pairs = np.array(connecting_pairs(np.concatenate(sets), np.array([len(s) for s in sets]), percent), np.int64).reshape(-1, 2)
+            pairs = np.array(connect(np.concatenate(sets), np.array([len(s) for s in sets]), percent), np.int64).reshape(-1, 2)
             if len(pairs):
                 yield pa.RecordBatch.from_arrays([group.column(4).take(pa.array(pairs[:, k])) for k in (0, 1)], ["src", "dst"])
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlens.llm.languages import identify_languages, learn_languages
+from tickerlens.llm.min_hashes import deduplicate
 from tickerlens.llm.mixing import mix_plan, mix_sources, mixed_documents, word_counts
 from tickerlens.llm.near_copies import near_copy_groups
 from tickerlens.llm.neighbours import nearest_neighbours
@@ -19,6 +20,7 @@ from tickerlens.llm.pieces import decode_tokens, encode_texts
 from tickerlens.llm.quality import judge_documents
 from tickerlens.llm.repeated_passages import drop_repeated_passages
 from tickerlens.llm.url_rules import judge_urls, site_rule
+from tickerlens.llm.vector_clusters import cluster_vectors
 from tickerlens.llm.warc import page_number, read_archives, write_archives
 from tickerlens.sources.storage import work_path
 
@@ -102,3 +104,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and the verdict for every document."""
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return judge_documents(table(spark, folder, "documents")).select(*names)
+
+
+def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies by two-word shingles, and whether it stays."""
+    return deduplicate(table(spark, folder, "documents"), words=2, percent=80)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 64-dimensional vector with its cluster among 40, after five rounds of k-means."""
+    return cluster_vectors(table(spark, folder, "embeddings"))
