@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.llm.ball_search import best_documents
 from tickerlens.llm.languages import identify_languages, learn_languages
 from tickerlens.llm.min_hashes import deduplicate
 from tickerlens.llm.mixing import mix_plan, mix_sources, mixed_documents, word_counts
@@ -114,3 +115,8 @@ def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every 64-dimensional vector with its cluster among 40, after five rounds of k-means."""
     return cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that share most with it, to look for leaked passages."""
+    return best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -104,9 +104,9 @@ def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.n
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
-def words_of(texts: Bytes) -> Words:
-    """All words of a slice, in order."""
-    solid = ~_IS_SPACE[texts.data]
+def words_of(texts: Bytes, between: np.ndarray = _IS_SPACE) -> Words:
+    """All words of a slice, in order. ``between`` flags the bytes that separate words."""
+    solid = ~between[texts.data]
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
