@@ -8,8 +8,10 @@ scores more than the query's product with the centroid plus the query's length t
 are rounded up. Each query takes the node with the highest such bound first, and stops when that is
 below its k-th best score. Documents in leaves are scored exactly.
 
-For the bounds, a term's weight is shared equally between both vectors: each has its square root as a
-factor. Terms that stand in most documents then hardly widen the balls.
+For the balls, a term's weight is shared equally between both vectors: each has its square root as a
+factor. Terms that stand in most documents then hardly widen them. With thousands of terms balls are
+still wide, since they allow for a document that has nothing but the query's terms. A node therefore
+also has the greatest value of every term among its documents, and the lower of both bounds counts.
 """
 
 from __future__ import annotations
@@ -56,10 +58,14 @@ class Rows(NamedTuple):
 
 
 class Ball(NamedTuple):
-    """A node; a leaf has the exact vectors ``rows`` of the documents ``ids``, others have ``parts``."""
+    """A node; a leaf has the exact vectors ``rows`` of the documents ``ids``, others have ``parts``.
+
+    ``peaks`` holds the greatest value of each term.
+    """
 
     centroid: np.ndarray
     radius: float
+    peaks: np.ndarray
     parts: tuple[Ball, ...]
     ids: np.ndarray | None = None
     rows: Rows | None = None
@@ -77,14 +83,17 @@ def build(ids: np.ndarray, rows: Rows, roots: np.ndarray) -> Ball:
         away = own - 2 * part.dot(centroid) + size
         radius = math.sqrt(max(0.0, away.max()) + 1e-9 * (own.max() + size))
         if len(members) <= LEAF:
-            return Ball(centroid, radius, (), ids[members], rows.take(members))
+            leaf, peaks = rows.take(members), np.zeros(len(roots), np.int64)
+            np.maximum.at(peaks, leaf.terms, leaf.values)
+            return Ball(centroid, radius, peaks, (), ids[members], leaf)
         far = part.take(away.argmax(keepdims=True))
         first = np.bincount(far.terms, far.values, len(roots))
         products = part.dot(first)
         other = part.take((own - 2 * products).argmax(keepdims=True))
         order = np.argsort(products - part.dot(np.bincount(other.terms, other.values, len(roots))), kind="stable")
         middle = len(members) // 2
-        return Ball(centroid, radius, (node(members[order[:middle]]), node(members[order[middle:]])))
+        left, right = node(members[order[:middle]]), node(members[order[middle:]])
+        return Ball(centroid, radius, np.maximum(left.peaks, right.peaks), (left, right))
 
     return node(np.arange(len(ids)))
 
@@ -110,12 +119,14 @@ class Best:
 
 def search(tree: Ball, terms: np.ndarray, weights: np.ndarray, roots: np.ndarray, best: Best) -> None:
     """Add to ``best`` what the tree has for the query ``terms``. ``weights`` are those of all terms."""
-    own, length = roots[terms], math.sqrt(weights[terms].sum())
+    own, factors = roots[terms], weights[terms]
+    length = math.sqrt(factors.sum())
     wanted = np.zeros(len(weights), np.int64)
-    wanted[terms] = weights[terms]
+    wanted[terms] = factors
 
     def bound(ball: Ball) -> float:
-        return (own @ ball.centroid[terms] + length * ball.radius) * (1 + 1e-9) + 1
+        around = (own @ ball.centroid[terms] + length * ball.radius) * (1 + 1e-9) + 1
+        return min(around, int(factors @ ball.peaks[terms]))
 
     queue = [(-bound(tree), 0, tree)]
     number = 0
