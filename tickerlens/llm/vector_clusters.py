@@ -30,6 +30,8 @@ from tickerlens.sources.storage import work_path
 
 #: Cells per dimension: 6 bits. With fewer, most intervals overlap in 64 dimensions.
 CELLS = 64
+#: Tasks that add up what all tasks of a round report.
+SUMMING_TASKS = 8
 #: Largest whole number of a component for which squared distances stay exact.
 LARGEST = 1 << 21
 
@@ -78,8 +80,12 @@ def integer_vectors(vectors: DataFrame, id_column: str, vector_column: str, dime
     return kept.select(F.col(id_column).cast("long").alias("id"), scaled.cast("array<int>").alias("vector"))
 
 
+def rows_of(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    return rows_of(column).astype(np.float64)
 
 
 def measured_cells(vectors: DataFrame) -> Cells:
@@ -145,6 +151,17 @@ def settle(asked: DataFrame, centroids: np.ndarray) -> DataFrame:
     return asked.mapInArrow(move, "row long, cells binary, cluster int, changes array<long>")
 
 
+def summed(rows: DataFrame) -> np.ndarray:
+    """The sum of lists of equal length, one from each task of a step, added up by SUMMING_TASKS tasks."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [rows_of(batch.column(0)).sum(axis=0) for batch in batches if len(batch)]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([np.sum(parts, axis=0)])], ["changes"])
+
+    return np.sum([row["changes"] for row in rows.repartition(SUMMING_TASKS).mapInArrow(add, "changes array<long>").collect()], axis=0, dtype=np.int64)
+
+
 def measure_distances(members: DataFrame, centroids: np.ndarray) -> DataFrame:
     """``id``, the nearest centroid ``cluster`` and the squared ``distance`` to it."""
 
@@ -205,9 +222,7 @@ def cluster_vectors(
         asked = compared.where("nearest <> cluster OR nearest < 0")
         settle(asked.select("row", "cells", "cluster").join(dealt.select("row", "vector"), "row"), centroids).write.parquet(f"{folder}/{number}/settled")
         settled = spark.read.parquet(f"{folder}/{number}/settled")
-        changes = settled.where("row IS NULL").select(F.posexplode("changes").alias("place", "change")).groupBy("place").agg(F.sum("change").alias("change"))
-        for place, change in changes.where("change <> 0").collect():
-            totals.flat[place] += change
+        totals += summed(settled.where("row IS NULL").select("changes")).reshape(totals.shape)
         filled = totals[:, -1] > 0
         centroids[filled] = totals[filled, :-1] // totals[filled, -1:]
         state = compared.where("nearest = cluster AND nearest >= 0").select("row", "cells", "cluster").union(settled.where("row IS NOT NULL").select("row", "cells", "cluster"))
