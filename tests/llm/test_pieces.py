@@ -46,4 +46,6 @@ def test_texts_come_back_unchanged(spark, model):
     decoded = decode_tokens(encoded, model, result="back").collect()
     assert len(decoded) == len(rows)
     assert all(r.back == r.text and (r.tokens is None) == (r.text is None) and r.row == r.doc_id for r in decoded)
+    at_once = encode_texts(spark.createDataFrame(rows, DOCUMENTS), model, back="text").collect()
+    assert sorted(((r.doc_id, r.text, r.tokens) for r in at_once), key=str) == sorted(((r.doc_id, r.text, r.tokens) for r in decoded), key=str)
     assert decode_tokens(encode_texts(spark.createDataFrame([], DOCUMENTS), model), model).collect() == []

@@ -11,14 +11,14 @@ character that models use to write a space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tickerlens.llm.words import EXACT, Bytes, mix, powers_up_to, range_hashes, text_slices
 
@@ -196,20 +196,47 @@ def decode_ids(ids: np.ndarray, counts: np.ndarray, pieces: Pieces) -> list[byte
     return [data[a + (data[a : a + 1] == b" ") : b] for a, b in zip(begins.tolist(), ends.tolist())]
 
 
-def encode_texts(documents: DataFrame, model_path: str, text_column: str = "text") -> DataFrame:
+def encoded(column: pa.Array, pieces: Pieces) -> Iterator[pa.Array]:
+    """The piece ids of a column of texts, in runs of about ENCODE_BYTES of text."""
+    for part in text_slices(column, ENCODE_BYTES):
+        ids, counts = encode_slice(part, pieces)
+        null = column.slice(part.first, len(part)).is_null().to_numpy(zero_copy_only=False)
+        yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32(), mask=np.append(null, False)), pa.array(ids, pa.int32()))
+
+
+def decoded(column: pa.Array, pieces: Pieces) -> Iterator[pa.Array]:
+    """The texts of a column of piece ids, in runs of about DECODE_IDS pieces."""
+    counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ids, ends, at = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(counts), 0
+    while at < len(counts):
+        first = ends[at] - counts[at]
+        to = max(at + 1, int(np.searchsorted(ends, first + DECODE_IDS)))
+        texts = decode_ids(ids[first : ends[to - 1]].astype(np.int64), counts[at:to], pieces)
+        null = column.slice(at, to - at).is_null().to_pylist()
+        yield pa.array([None if n else t.decode(errors="replace") for t, n in zip(texts, null)], pa.string())
+        at = to
+
+
+def encode_texts(documents: DataFrame, model_path: str, text_column: str = "text", back: str | None = None) -> DataFrame:
     """``documents`` with ``tokens``: the piece ids of each text.
 
-    An empty text has no pieces, a null text null. A column named ``tokens`` is replaced.
+    With ``back``, a column of that name has the texts that the ids stand for. An empty text has no
+    pieces, a null text null. Columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(load_pieces(model_path))
+    made = StructType().add("tokens", ArrayType(IntegerType()))
 
-    def encode(column: pa.Array) -> pa.Array:
-        parts = [encode_slice(part, shared.value) for part in text_slices(column, ENCODE_BYTES)]
-        counts = np.concatenate([c for _, c in parts] or [[]])
-        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32(), mask=np.append(column.is_null().to_numpy(zero_copy_only=False), False))
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([i for i, _ in parts] or [[]]), pa.int32()))
+    def encode(column: pa.Array) -> Iterator[list[pa.Array]]:
+        for tokens in encoded(column, shared.value):
+            if back is None:
+                yield [tokens]
+            else:
+                at = 0
+                for texts in decoded(tokens, shared.value):
+                    yield [tokens.slice(at, len(texts)), texts]
+                    at += len(texts)
 
-    return with_arrow_column(documents, text_column, "tokens", ArrayType(IntegerType()), encode)
+    return with_arrow_columns(documents, text_column, made if back is None else made.add(back, StringType()), encode)
 
 
 def decode_tokens(documents: DataFrame, model_path: str, tokens_column: str = "tokens", result: str = "text") -> DataFrame:
@@ -219,29 +246,27 @@ def decode_tokens(documents: DataFrame, model_path: str, tokens_column: str = "t
     characters; ids outside the vocabulary are an error.
     """
     shared = documents.sparkSession.sparkContext.broadcast(load_pieces(model_path))
+    return with_arrow_columns(documents, tokens_column, StructType().add(result, StringType()), lambda column: ([texts] for texts in decoded(column, shared.value)))
 
-    def decode(column: pa.Array) -> pa.Array:
-        counts = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        ids, ends, texts, at = column.flatten().to_numpy(zero_copy_only=False), np.cumsum(counts), [], 0
-        while at < len(counts):  # as many texts at once as have about DECODE_IDS pieces
-            first = ends[at] - counts[at]
-            to = max(at + 1, int(np.searchsorted(ends, first + DECODE_IDS)))
-            texts += decode_ids(ids[first : ends[to - 1]].astype(np.int64), counts[at:to], shared.value)
-            at = to
-        null = column.is_null().to_pylist()
-        return pa.array([None if n else t.decode(errors="replace") for t, n in zip(texts, null)], pa.string())
 
-    return with_arrow_column(documents, tokens_column, result, StringType(), decode)
+def with_arrow_columns(documents: DataFrame, source: str, made: StructType, function: Callable[[pa.Array], Iterator[list[pa.Array]]]) -> DataFrame:
+    """``documents`` with the columns ``made``, which ``function`` computes from the column ``source``.
 
-
-def with_arrow_column(documents: DataFrame, source: str, result: str, kind: DataType, function) -> DataFrame:
-    """``documents`` with the column ``result``: ``function`` of the Arrow arrays of column ``source``."""
+    The function yields them for a run of rows at a time. Each run is passed on by itself, so a task
+    never holds the results of a whole batch.
+    """
     rows = documents.select(F.col(source).alias("given"), F.struct("*").alias("row"))
+    fields = [f"made_{i}" for i in range(len(made))]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(1), function(batch.column(0))], ["row", "made"])
-
-    made = rows.mapInArrow(apply, StructType([rows.schema["row"]]).add("made", kind))
-    columns = {c: F.col("row").getField(c) for c in documents.columns} | {result: F.col("made")}
-    return made.select(*[value.alias(name) for name, value in columns.items()])
+            at = 0
+            for columns in function(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([batch.column(1).slice(at, len(columns[0])), *columns], ["row", *fields])
+                at += len(columns[0])
+
+    schema = StructType([rows.schema["row"]])
+    for name, field in zip(fields, made):
+        schema = schema.add(name, field.dataType)
+    columns = {c: F.col("row").getField(c) for c in documents.columns} | {f.name: F.col(name) for name, f in zip(fields, made)}
+    return rows.mapInArrow(apply, schema).select(*[value.alias(name) for name, value in columns.items()])

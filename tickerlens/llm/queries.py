@@ -17,7 +17,7 @@ from tickerlens.llm.min_hashes import deduplicate
 from tickerlens.llm.mixing import mix_plan, mix_sources, mixed_documents, word_counts
 from tickerlens.llm.near_copies import near_copy_groups
 from tickerlens.llm.neighbours import nearest_neighbours
-from tickerlens.llm.pieces import decode_tokens, encode_texts
+from tickerlens.llm.pieces import encode_texts
 from tickerlens.llm.quality import judge_documents
 from tickerlens.llm.repeated_passages import drop_repeated_passages
 from tickerlens.llm.url_rules import judge_urls, site_rule
@@ -97,8 +97,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as piece ids, with the text that these give back."""
-    encoded = encode_texts(table(spark, folder, "documents").select("doc_id", "text"), model_path()).select("doc_id", "tokens")
-    return decode_tokens(encoded, model_path()).select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", "text")
+    encoded = encode_texts(table(spark, folder, "documents").select("doc_id", "text"), model_path(), back="text")
+    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", "text")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

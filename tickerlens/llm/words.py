@@ -44,7 +44,7 @@ def powers_up_to(count: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``count`` powers of the hash base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < count:
-        size = max(count, SLICE_BYTES + 1)
+        size = 1 << count.bit_length()
         made = []
         for base in (_BASE, _BASE_INVERSE):
             steps = np.full(size, base, np.uint64)
