@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.mixing import mix_plan, mix_sources, mixed_documents
 from tickerlens.llm.near_copies import near_copy_groups
-from tickerlens.llm.pieces import decode_tokens, encode_texts
+from tickerlens.llm.pieces import encode_texts
 from tickerlens.llm.quality import judge_documents
 from tickerlens.llm.queries import MIX_SHARE, MIX_WEIGHTS, MOST_REPEATS, model_path, table
 from tickerlens.llm.repeated_passages import drop_repeated_passages
@@ -48,8 +48,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, and the text that they give back."""
-    encoded = encode_texts(docs, model_path()).select("doc_id", "lang", "source", "tokens")
-    return decode_tokens(encoded, model_path()).withColumn("n_tokens", F.size("tokens"))
+    encoded = encode_texts(docs, model_path(), back="text")
+    return encoded.select("doc_id", "lang", "source", "tokens", "text", F.size("tokens").alias("n_tokens"))
 
 
 STAGES = [
