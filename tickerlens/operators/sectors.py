@@ -69,6 +69,35 @@ def sector_trend_per_ticker(summary: DataFrame, listings: DataFrame, keep_unknow
     return s.groupBy("sector", "year").agg(*_per_ticker_measures()).orderBy("sector", "year")
 
 
+def sector_of_the_day(daily: DataFrame, listings: DataFrame) -> DataFrame:
+    """The daily series with the sector that each ticker was listed under at the end of the day.
+
+    ``listings`` has the listing records as they arrived. Both are put in one order by ticker and time, in
+    which a day takes the sector of the latest listing before its end; a ticker has at most one row for
+    each calendar day and for each listing. Days before the first listing are left out.
+    """
+    end_of_day = F.timestamp_seconds((F.unix_date("date") + 1).cast("long") * 86400)  # midnight UTC
+    days = daily.select("ticker", end_of_day.alias("at"), F.struct("date", "close", "volume").alias("day"))
+    changes = listings.select("ticker", F.col("arrived_at").alias("at"), "file", "line_no", F.struct("sector").alias("listing"))
+    so_far = Window.partitionBy("ticker").orderBy("at", F.col("day").isNotNull(), "file", "line_no").rowsBetween(Window.unboundedPreceding, 0)
+    placed = days.unionByName(changes, allowMissingColumns=True).withColumn("listing", F.last("listing", ignorenulls=True).over(so_far))
+    return placed.where("day IS NOT NULL AND listing IS NOT NULL").select("ticker", "day.*", "listing.sector")
+
+
+def sector_trend_as_listed(daily: DataFrame, listings: DataFrame) -> DataFrame:
+    """``sector_trend_per_ticker`` with the sector that each ticker had on each day.
+
+    A ticker that moved counts in both sectors, each with its own days of the year.
+    """
+    days = sector_of_the_day(daily, listings).where(known_sector() & (F.col("sector") != ""))
+    return days.groupBy("ticker", "sector", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum("volume").alias("sum_volume"),
+        F.sum("close").alias("sum_close"),
+        pct_change(F.min_by("close", "date"), F.max_by("close", "date"), "ratio").alias("variation"),
+    ).groupBy("sector", "year").agg(*_per_ticker_measures()).orderBy("sector", "year")
+
+
 def sector_trend_day_weighted(summary: DataFrame, listings: DataFrame, keep_unknown: bool = True) -> DataFrame:
     """Sector-year means over daily records; ticker changes weighted by their trading days.
 

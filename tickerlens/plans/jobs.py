@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tickerlens.operators import quotes as q
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
-from tickerlens.operators.daily import PRICE_VALUE_COLUMNS, current_quotes, daily_series, merge_current, month_key
+from tickerlens.operators.daily import PRICE_VALUE_COLUMNS, current_quotes, daily_series, merge_current, month_key, valid_quotes
+from tickerlens.operators.quantiles import price_summaries
 from tickerlens.plans import analyses as a
 from tickerlens.plans import reports
 from tickerlens.schemas import LISTING_COLUMNS, PRICE_COLUMNS
-from tickerlens.sources import catalog, feed
+from tickerlens.sources import catalog, feed, quote_store
 from tickerlens.sources.sinks import tsv_lines, write_lines, write_tsv
 from tickerlens.sources.storage import checkpoint_dir
 
@@ -190,6 +191,23 @@ def split_mixed_feed(
     return feed.route_mixed(feed_lines)
 
 
+def merge_feed_into_store(feed_lines: DataFrame, quotes: DataFrame, path: str, quarantine_table: str = "merge_quarantine", database: str | None = None) -> DataFrame:
+    """Bring the price records of raw deliveries, and ``quotes`` themselves, into the quote store at ``path``.
+
+    Records of ``quotes_`` and ``combined_`` files count as received when their file arrived. Lines that
+    are neither a valid record nor blank nor a header replace ``quarantine_table``. Returns the store:
+    the current record of every (ticker, date), with its ``source``, ``store`` or ``feed``.
+    """
+    spark = quotes.sparkSession
+    parsed = feed.parse_lines(feed_lines.where(F.col("file").startswith("quotes_") | F.col("file").startswith("combined_")))
+    catalog.replace_table(feed.quarantine(parsed, include_blank=False), quarantine_table, database)
+    delivered = feed.typed_prices(parsed, origin=("arrived_at",)).withColumnRenamed("arrived_at", "received_at").withColumn("source", F.lit("feed"))
+    held = valid_quotes(quotes).withColumn("source", F.lit("store"))
+    quote_store.merge_records(held.select(*quote_store.COLUMNS).unionByName(delivered.select(*quote_store.COLUMNS)), path)
+    quote_store.compact(spark, path)
+    return quote_store.read_store(spark, path)
+
+
 def quarantine_bad_feed_lines(
     feed_lines: DataFrame, quarantine_table: str = "feed_rejects", database: str | None = None
 ) -> DataFrame:
@@ -200,6 +218,11 @@ def quarantine_bad_feed_lines(
     return bad
 
 
+def store_price_summaries(quotes: DataFrame, listings: DataFrame, table: str = "price_summaries", database: str | None = None) -> DataFrame:
+    """The monthly summaries of each sector's prices and volumes, which replace ``table``."""
+    return catalog.replace_table(price_summaries(daily_series(quotes), listings), table, database)
+
+
 # ---- current quotes -------------------------------------------------------------------------
 
 

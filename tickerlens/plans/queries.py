@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.operators import momentum, names, quantiles, splits
 from tickerlens.operators import profile as prof
 from tickerlens.operators import quotes as q
 from tickerlens.operators import risk
@@ -22,7 +23,7 @@ from tickerlens.plans import analyses as a
 from tickerlens.plans import jobs, reports
 from tickerlens.sources import feed
 from tickerlens.sources.sinks import tsv_lines, write_lines
-from tickerlens.sources.storage import checkpoint_dir, lasting_path
+from tickerlens.sources.storage import checkpoint_dir, folder_id, lasting_path
 from tickerlens.sources.tables import read_all_feed_lines, read_feed_lines, read_listings, read_quotes
 
 # Period of jobs 1 and 2 and years of job 3, as the reports specify them.
@@ -120,6 +121,17 @@ def ticker_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.drawdowns(daily_series(read_quotes(spark, data_dir), PERIOD_START, PERIOD_END))
 
 
+def likely_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting price jumps of 2008-2018 that look like share splits, and what they do to the yearly change."""
+    return splits.likely_splits(daily_series(read_quotes(spark, data_dir), PERIOD_START, PERIOD_END))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of 2008-2018 and tenth of the tickers by past change, the change of the following month."""
+    daily = daily_series(read_quotes(spark, data_dir), _dt.date(2007, 1, 1), _dt.date(2019, 1, 31))
+    return momentum.momentum_deciles(daily, "2008-01-01", "2018-12-01")
+
+
 def ticker_sector_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticker, how closely its monthly returns of 2008-2018 follow those of its sector."""
     quotes, listings = _ql(spark, data_dir)
@@ -134,6 +146,19 @@ def sector_trend_last_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(a.sector_trend_last_years(*_ql(spark, data_dir)), "sector_trend_last_years")
 
 
+def sector_trend_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``sector_trend`` with the sector that each ticker was listed under on each day."""
+    daily = daily_series(read_quotes(spark, data_dir), PERIOD_START, PERIOD_END)
+    listed = feed.typed_listings(feed.parse_lines(feed.files_with_prefix(read_feed_lines(spark, data_dir), "listings_")))
+    return _reported(s.sector_trend_as_listed(daily, listed), "sector_trend_as_listed")
+
+
+def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, typical and high closes and volumes per sector and year of 2008-2018, from stored monthly summaries."""
+    quotes, listings = _ql(spark, data_dir)
+    return quantiles.price_quantiles(jobs.store_price_summaries(quotes, listings), 200801, 201812)
+
+
 def sector_trend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's yearly change of 2008-2018 as first published and as it is today."""
     return s.sector_restatements(*_ql(spark, data_dir), PERIOD_START, PERIOD_END)
@@ -240,6 +265,12 @@ def similar_trend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.similar_trend_components(*_ql(spark, data_dir), years=TREND_YEARS, tolerance=1)
 
 
+def renamed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company names that differ by at most two letters, in the listings and all their deliveries."""
+    delivered = feed.typed_listings(feed.parse_lines(read_feed_lines(spark, data_dir))).select("ticker", "name")
+    return names.renamed_companies(read_listings(spark, data_dir).select("ticker", "name").unionByName(delivered))
+
+
 # ---- profiles and checks --------------------------------------------------------------------
 
 
@@ -323,6 +354,11 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store_listing_history(read_feed_lines(spark, data_dir))
 
 
+def merge_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quote store after merging the raw price deliveries into it."""
+    return jobs.merge_feed_into_store(read_feed_lines(spark, data_dir), read_quotes(spark, data_dir), lasting_path(spark, "quote_store", folder_id(data_dir)))
+
+
 def load_quotes_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid price lines of the quotes files, typed; loads them and quarantines the rest."""
     return jobs.load_quotes_feed(read_feed_lines(spark, data_dir))

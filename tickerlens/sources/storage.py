@@ -7,6 +7,7 @@ of an executor. A local session that names none uses ``_checkpoints`` in its war
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -45,6 +46,11 @@ def lasting_path(spark: SparkSession, *parts: str) -> str:
     return _join(spark.conf.get("spark.sql.warehouse.dir"), *parts)
 
 
+def folder_id(folder: str) -> str:
+    """A short name for an input folder, for what jobs keep about it."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str):
     """The Parquet dataset at ``path``, or None when nothing has been written there yet.
 
@@ -70,11 +76,11 @@ def partition_values(rows, partition_by: str) -> list:
     return [r[0] for r in rows.select(partition_by).distinct().collect()]
 
 
-def _sibling(path: str, suffix: str) -> str:
+def sibling(path: str, suffix: str) -> str:
     return path.rstrip("/") + suffix
 
 
-def _overwrite_partitions(rows, path: str, partition_by: str) -> None:
+def overwrite_partitions(rows, path: str, partition_by: str) -> None:
     # Rebalanced by partition, so that each partition gets a few files and not one from every task.
     (
         rows.hint("rebalance", partition_by)
@@ -103,12 +109,12 @@ def upsert_partitions(rows, path: str, merge, partition_by: str, commit_key: str
     """
     spark = rows.sparkSession
     checkpoint_dir(spark)
-    stage, marker = _sibling(path, "_staging"), _sibling(path, "_staging_key")
+    stage, marker = sibling(path, "_staging"), sibling(path, "_staging_key")
     if commit_key is not None:
         done = read_parquet_if_exists(spark, marker)
         last = done.first() if done is not None else None
         if last is not None and last["key"] == commit_key:
-            _overwrite_partitions(spark.read.parquet(stage), path, partition_by)
+            overwrite_partitions(spark.read.parquet(stage), path, partition_by)
             return
     current = read_parquet_if_exists(spark, path)
     if current is None:
@@ -117,8 +123,8 @@ def upsert_partitions(rows, path: str, merge, partition_by: str, commit_key: str
         existing = current.where(F.col(partition_by).isin(partition_values(rows, partition_by))).select(*rows.columns)
         merged = merge(existing, rows).select(*rows.columns)
     if commit_key is None:
-        _overwrite_partitions(merged.checkpoint() if current is not None else merged, path, partition_by)
+        overwrite_partitions(merged.checkpoint() if current is not None else merged, path, partition_by)
         return
     merged.write.mode("overwrite").parquet(stage)
     spark.createDataFrame([(commit_key,)], "key string").write.mode("overwrite").parquet(marker)
-    _overwrite_partitions(spark.read.parquet(stage), path, partition_by)
+    overwrite_partitions(spark.read.parquet(stage), path, partition_by)

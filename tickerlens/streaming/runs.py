@@ -8,8 +8,6 @@ second call goes on where the first ended and reads new files only.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlens.operators import sectors as s
@@ -17,10 +15,11 @@ from tickerlens.operators import trends as t
 from tickerlens.operators.daily import daily_series
 from tickerlens.operators.quotes import ticker_year_summary
 from tickerlens.schemas import QUOTES
-from tickerlens.sources.storage import lasting_path, read_parquet_if_exists
+from tickerlens.sources.storage import folder_id, lasting_path, read_parquet_if_exists
 from tickerlens.sources.tables import read_listings, stream_source
 from tickerlens.streaming import feed as sfeed
 from tickerlens.streaming import quotes as squotes
+from tickerlens.streaming import silences as ssilences
 
 TREND_YEARS = (2016, 2017, 2018)
 # Files taken per micro-batch, so a large backlog is processed in bounded steps.
@@ -28,7 +27,7 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def _paths(spark: SparkSession, name: str, data_dir: str) -> dict[str, str]:
-    root = lasting_path(spark, "streams", name, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
+    root = lasting_path(spark, "streams", name, folder_id(data_dir))
     return {k: squotes._join(root, k) for k in ("current", "summary", "result", "checkpoint", "out")}
 
 
@@ -49,8 +48,7 @@ def _run_summary_stream(spark: SparkSession, data_dir: str, name: str, analysis)
     stream = squotes.quote_stream(spark, stream_source(data_dir, "quotes"), MAX_FILES_PER_TRIGGER)
     query = squotes.start_quote_upsert(stream, p["current"], p["checkpoint"], summary_path=p["summary"], publish=publish)
     query.awaitTermination()
-    if read_parquet_if_exists(spark, p["result"]) is None:
-        publish(spark)
+    publish(spark)  # the listings may have changed, even if no price record has arrived
     return spark.read.parquet(p["result"])
 
 
@@ -70,6 +68,14 @@ def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sfeed.read_ingested(spark, p["out"])
 
 
+def silent_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence of ten days or more in a ticker's prices, reported while it lasts and corrected later."""
+    p = _paths(spark, "silent_tickers", data_dir)
+    stream = squotes.quote_stream(spark, stream_source(data_dir, "quotes"), MAX_FILES_PER_TRIGGER)
+    ssilences.start_silence_watch(stream, p["current"], p["result"], p["checkpoint"]).awaitTermination()
+    return ssilences.read_silences(spark, p["current"])
+
+
 def streaming_ticker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker statistics of 2008-2018, republished from the stream's ticker-year summary."""
     return _run_summary_stream(spark, data_dir, "ticker_stats", squotes.ticker_stats_from_summary)
