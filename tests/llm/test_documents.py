@@ -69,6 +69,14 @@ def test_held_out_texts_are_recognised(spark):
     assert [r.lang_pred == "und" for r in odd] == [True, True, True, False] and odd[0].rejected
 
 
+def test_nothing_to_learn_from(spark):
+    nothing = spark.createDataFrame([("abc", None), (None, "aa")], "text string, lang string")
+    assert learn_languages(nothing) is None and learn_languages(nothing.limit(0)) is None
+    assert [(r.lang_pred, r.score, r.rejected) for r in identify_languages(nothing, None).collect()] == [("und", 0.0, True)] * 2
+    model = learn_languages(spark.createDataFrame([("abc", "aa")], "text string, lang string"))
+    assert identify_languages(nothing.limit(0), model).collect() == []
+
+
 def test_copies_of_a_text_do_not_crowd_out_others(spark):
     rows = [("copied", "aa")] * 5000 + [(f"{lang} {i}", lang) for lang in ("aa", "bb") for i in range(100)]
     drawn = training_sample(spark.createDataFrame(rows, "text string, lang string"), Settings(documents=200)).collect()

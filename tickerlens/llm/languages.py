@@ -148,17 +148,15 @@ def training_sample(rows: DataFrame, settings: Settings) -> DataFrame:
     """Different rows of ``text`` and ``lang``, drawn by a hash of the text: equally many of each language."""
     texts = rows.select("lang", F.xxhash64("text").alias("print")).distinct()
     counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(settings.documents).collect()}
-    if not counts:
-        raise ValueError("no labelled text to learn a language from")
-    each = settings.documents / len(counts)
-    odds = F.create_map(*[F.lit(x) for lang, count in counts.items() for x in (lang, min(1.0, each / count))])
+    each = settings.documents / max(1, len(counts))
+    odds = F.create_map(*[F.lit(x) for lang, count in counts.items() for x in (lang, min(1.0, each / count))]).cast("map<string,double>")
     chance = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(1_000_000)) / 1_000_000
     # A common text may fall into the sample with all its copies; one of them is enough.
     return rows.where(chance < F.coalesce(F.try_element_at(odds, F.col("lang")), F.lit(0.0))).distinct()
 
 
-def learn_languages(labelled: DataFrame, settings: Settings = Settings()) -> Model:
-    """Train on ``labelled`` (``text`` and ``lang``; rows with a null aren't used).
+def learn_languages(labelled: DataFrame, settings: Settings = Settings()) -> Model | None:
+    """Train on ``labelled`` (``text`` and ``lang``; rows with a null aren't used). None if there are no such rows.
 
     The sample is drawn by a hash of the text, so the same table gives the same model. Its texts are
     used whole, in one task.
@@ -173,16 +171,18 @@ def learn_languages(labelled: DataFrame, settings: Settings = Settings()) -> Mod
     model = training_sample(rows, settings).repartition(1).mapInArrow(fit, "model binary").first()
     if model is None:  # so few texts that none was drawn
         model = rows.distinct().repartition(1).mapInArrow(fit, "model binary").first()
-    return Model(*pickle.loads(model["model"]))
+    return None if model is None else Model(*pickle.loads(model["model"]))
 
 
-def identify_languages(documents: DataFrame, model: Model, text: Column | None = None) -> DataFrame:
+def identify_languages(documents: DataFrame, model: Model | None, text: Column | None = None) -> DataFrame:
     """``documents`` with ``lang_pred``, ``score`` (its calibrated probability) and ``rejected``.
 
     ``rejected`` marks predictions below the score from which the model was right often enough. A text
-    that is null or has no letter is ``und`` with score 0, and rejected. All columns stay; those with
-    the names above are replaced.
+    that is null or has no letter is ``und`` with score 0, and rejected; without a model every text is.
+    All columns stay; those with the names above are replaced.
     """
+    if model is None:
+        return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "rejected": F.lit(True)})
     text = F.col("text").cast("string") if text is None else text
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.when(text.rlike(r"\p{L}"), text).alias("given"), F.struct("*").alias("row"))
