@@ -9,6 +9,7 @@ import pytest
 
 from tickerlens.llm.chat import conversation_digests
 from tickerlens.llm.neighbours import nearest_neighbours
+from tickerlens.llm.queries import archived_pages
 from tickerlens.llm.url_rules import judge_urls, site_rule
 from tickerlens.llm.warc import digest, member, page_number, payload_of, read_archives, record, salvage, write_archives
 
@@ -93,3 +94,11 @@ def test_neighbours_equal_those_of_all_distances(spark):
         expected = sorted((math.dist(v, known[query]), i) for i, v in known.items() if i != query)[:5]
         assert [i for i, _ in near] == [i for _, i in expected]
         assert [s for _, s in near] == pytest.approx([s for s, _ in expected])
+
+
+def test_archived_pages_lists_gaps_and_all_pages(spark, scratch_dir):
+    rows = [(1, "u", "same"), (2, None, "same"), (3, "u", None), (4, "v", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch_dir}/pages.parquet")
+    found = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in archived_pages(spark, scratch_dir).collect()}
+    assert found == {1: ("response", None, 4), 2: ("revisit", 1, 4), 3: ("response", None, 0), 4: ("revisit", 3, 0)}
+    assert spark.table("archive_gaps").count() == 0

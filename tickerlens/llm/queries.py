@@ -23,6 +23,7 @@ from tickerlens.llm.repeated_passages import drop_repeated_passages
 from tickerlens.llm.url_rules import judge_urls, site_rule
 from tickerlens.llm.vector_clusters import cluster_vectors
 from tickerlens.llm.warc import page_number, read_archives, write_archives
+from tickerlens.sources.catalog import replace_table
 from tickerlens.sources.storage import work_path
 
 #: Sites taken into or left out of the collection.
@@ -46,11 +47,20 @@ def model_path(folder: str | None = None) -> str:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages as WARC, read the archives back, and list what each page became."""
-    archives = work_path(spark, "archives")
-    write_archives(table(spark, folder, "pages"), archives, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    found = read_archives(spark, archives, payloads=False).where("problem IS NULL")
-    return found.select(
+    """Archive all pages as WARC, read the archives back, and list what each page became.
+
+    Stretches that can't be read replace the table ``archive_gaps``. A page that doesn't come back is an error.
+    """
+    pages, archives, listed = table(spark, folder, "pages"), work_path(spark, "archives"), work_path(spark, "archived")
+    write_archives(pages, archives, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    read_archives(spark, archives, payloads=False).write.parquet(listed)
+    found = spark.read.parquet(listed)
+    replace_table(found.where("problem IS NOT NULL").select("archive", "offset", "length", "problem"), "archive_gaps")
+    records = found.where("problem IS NULL")
+    missing = pages.count() - records.count()
+    if missing:
+        raise RuntimeError(f"{missing} pages can't be read back from {archives}; see the table archive_gaps")
+    return records.select(
         page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_number("refers_to").alias("refers_to")
     )
 
