@@ -3,12 +3,10 @@
 A text is cut into sentences, and these into pieces of up to ``PIECE`` words. Below, "sentence" means
 such a piece. At every sentence a span begins: the shortest run of sentences with at least ``WORDS``
 words. Equal spans are found by joining their hashes over all documents. The occurrence in the
-document with the smallest id is the first one; sentences covered by any other occurrence are removed,
-where they form a stretch of ``min_words`` words or more. Shorter stretches are stock phrases and stay.
+document with the smallest id is the first one; sentences covered by any other occurrence are removed.
 
 A passage may begin and end inside a sentence. Its outer words are then cut by what surrounds them, so
-up to ``4 * PIECE - 3`` of its words aren't covered, and stay. The rest of a passage of more than
-``PASSAGE`` words is always long enough to be removed.
+up to ``4 * PIECE - 3`` of its words aren't covered, and stay.
 """
 
 from __future__ import annotations
@@ -30,8 +28,6 @@ WORDS = 15
 #: Of so many words in a row within a sentence, the one with the smallest hash ends a piece. So pieces
 #: have no more words, and the same words are cut alike wherever they stand.
 PIECE = 6
-#: Repeated passages of more words are always found.
-PASSAGE = 50
 
 _ENDS_SENTENCE = np.zeros(256, bool)
 _ENDS_SENTENCE[list(b".!?")] = True
@@ -128,9 +124,10 @@ def without_repeats(text: bytes, sentences: Sentences, spans: Spans, repeated: n
     return b"".join([*kept, text[at:]]), removed
 
 
-def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = PASSAGE + 1 - (4 * PIECE - 3)) -> DataFrame:
+def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 0) -> DataFrame:
     """``documents`` with repeated passages removed from ``text_column``.
 
+    With ``min_words``, stretches of fewer words stay, as stock phrases might.
     All columns stay; ``removed_spans`` is added (or replaced): start and end of each removed stretch,
     as byte offsets in the UTF-8 form of the old text, one after the other. Null texts stay null, and
     a text that wholly repeats an earlier one becomes empty. Ids are integers. Rows that repeat an id
