@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.operators import momentum, names, quantiles, splits
+from tickerlens.operators import comovement, momentum, names, quantiles, splits
 from tickerlens.operators import profile as prof
 from tickerlens.operators import quotes as q
 from tickerlens.operators import risk
@@ -126,6 +126,11 @@ def likely_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.likely_splits(daily_series(read_quotes(spark, data_dir), PERIOD_START, PERIOD_END))
 
 
+def tickers_moving_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tickers whose daily returns of 2008-2018 correlate by more than 0.9."""
+    return comovement.moving_together(daily_series(read_quotes(spark, data_dir), PERIOD_START, PERIOD_END))
+
+
 def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of 2008-2018 and tenth of the tickers by past change, the change of the following month."""
     daily = daily_series(read_quotes(spark, data_dir), _dt.date(2007, 1, 1), _dt.date(2019, 1, 31))
