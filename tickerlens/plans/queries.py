@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.operators import comovement, momentum, names, quantiles, splits
+from tickerlens.operators import comovement, jumps, momentum, names, quantiles, splits
 from tickerlens.operators import profile as prof
 from tickerlens.operators import quotes as q
 from tickerlens.operators import risk
@@ -276,6 +276,12 @@ def renamed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.renamed_companies(read_listings(spark, data_dir).select("ticker", "name").unionByName(delivered))
 
 
+def companies_jumping_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of companies whose prices of 2008-2018 often moved by 5 % or more on the same days."""
+    daily = daily_series(read_quotes(spark, data_dir), PERIOD_START, PERIOD_END)
+    return jumps.jumping_together(jumps.jump_days(daily, read_listings(spark, data_dir)))
+
+
 # ---- profiles and checks --------------------------------------------------------------------
 
 
