@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.rows import DOCUMENTS, document_rows, words_of
 from tickerlens.llm import queries
-from tickerlens.llm.mixing import mix_plan, mix_sources, mixed_documents, permuted
+from tickerlens.llm.mixing import mix_plan, mix_sources, mixed_documents, permuted, shard_draws
 
 
 def expected_targets(sizes, weights, share, most):
@@ -79,3 +79,25 @@ def test_no_documents(spark):
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 16, 17, 1000])
 def test_permutation(size):
     assert sorted(permuted(np.arange(size), size, 9).tolist()) == list(range(size))
+
+
+def test_every_shard_draws_its_sources():
+    slots = np.array([600_000, 250_000, 3, 400_000])
+    runs = list(shard_draws(slots, 400_000, seed=1))
+    assert [first for first, _, _ in runs] == [0, 250_000]
+    before, counts = (np.concatenate([run[i] for run in runs]) for i in (1, 2))
+    assert (counts >= 0).all() and (counts.sum(axis=0) == slots).all()
+    assert (before == np.cumsum(counts, axis=0) - counts).all()
+    few = np.concatenate([counts for _, _, counts in shard_draws(slots, 50, seed=1)])
+    assert len(few) == 50 and len({tuple(c) for c in few.tolist()}) > 45
+    # Apart from the last ones, which even out the totals, shards are near the shares.
+    assert abs(few[:45] / few[:45].sum(axis=1, keepdims=True) - slots / slots.sum()).max() < 0.02
+
+
+def test_a_mix_has_several_shards(spark):
+    documents = spark.createDataFrame([(i, "word " * 500, "st"[i % 2]) for i in range(60)], "doc_id long, text string, source string")
+    sizes, targets = mix_plan(documents, (2, 1), 1.5, 2.0)
+    words = Counter()
+    for r in mix_sources(sizes, targets, block_words=50, shard_words=5000).collect():
+        words[r.shard] += r.words
+    assert sorted(words) == list(range(9)) and sum(words.values()) == 45_000 and all(4000 <= n <= 6000 for n in words.values())

@@ -1,9 +1,9 @@
 """Mix sources to target weights.
 
 Every source's documents are laid end to end and cut into blocks of ``block_words`` words. The mix
-has a number of slots per source, as many as its target needs. The slots are spread over output
-shards by a multinomial draw. Slot k of a source takes a block by index: slots go through the
-source's blocks in a pseudorandom order, and through all of them before any comes again. So a
+has a number of slots per source, as many as its target needs. Every output shard draws from a
+multinomial distribution how many of its slots each source gets; the last shard takes the rest, so that
+targets are met. Slot k of a source takes a block by index: slots go through the source's blocks in a pseudorandom order, and through all of them before any comes again. So a
 source taken 1.4 times over has 40 % of its blocks twice and the others once.
 
 Only word counts and positions are moved until the end, when ``mixed_documents`` cuts the texts.
@@ -86,20 +86,39 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def shard_draws(slots: np.ndarray, shards: int, seed: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """How many of its ``slots`` each source has in every output shard.
+
+    All shards but the last are equally long, and each draws its sources' counts from one multinomial
+    distribution. A source that has no slots left gets no more, and the last shard takes what the
+    others left. Yields runs of shards: the first one's number, then an array with a row per shard and a column per
+    source for the slots used before the shard, and another for those in it.
+    """
+    random = np.random.Generator(np.random.PCG64(seed))
+    total, step = int(slots.sum()), max(1, 1_000_000 // len(slots))
+    used = np.zeros((1, len(slots)), np.int64)
+    for first in range(0, shards, step):
+        drawn = random.multinomial(total // shards, slots / total, min(step, shards - first))
+        after = np.minimum(used[-1] + np.cumsum(drawn, axis=0), slots)
+        if first + len(drawn) == shards:
+            after[-1] = slots
+        used = np.concatenate([used[-1:], after])
+        yield first, used[:-1], np.diff(used, axis=0)
+
+
 def mix_slots(targets: DataFrame, block_words: int, shard_words: int, seed: int) -> DataFrame:
     """The slots of the mix: ``source_no``, ``pass``, ``block``, ``words``, ``shard`` and ``slot``."""
-    shards = F.greatest(F.lit(1), F.ceil(F.sum("target").over(Window.partitionBy(F.lit(0))) / shard_words)).cast("long")
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for source, size, target, count in zip(*(c.to_pylist() for c in batch.columns)):
+            for sources in filter(None, batch.column(0).to_pylist()):
+                number, size, target = (np.array([s[c] for s in sources], np.int64) for c in names[:3])
                 # Whole passes over the source, then the slots of a last, partial pass.
-                rest = target % size
-                slots = target // size * -(-size // block_words) + -(-rest // block_words)
-                counts = np.random.Generator(np.random.PCG64([seed, source])).multinomial(slots, np.full(count, 1 / count))
-                first = np.cumsum(counts) - counts
-                fixed = [pa.array(np.full(count, x), pa.int64()) for x in (source, size, target)]
-                yield pa.RecordBatch.from_arrays([*fixed, *(pa.array(x, pa.int64()) for x in (np.arange(count), first, counts))], names)
+                slots = target // size * -(-size // block_words) + -(-(target % size) // block_words)
+                for first, before, counts in shard_draws(slots, -(-int(target.sum()) // shard_words), seed):
+                    shard, source = np.nonzero(counts)
+                    columns = (number[source], size[source], target[source], first + shard, before[shard, source], counts[shard, source])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,9 +139,10 @@ def mix_slots(targets: DataFrame, block_words: int, shard_words: int, seed: int)
     schema = lambda columns: ", ".join(f"`{c}` long" for c in columns)
     return (
         targets.where("source_size > 0 AND target >= 0.5")
-        .select(F.col("source_no").cast("long"), F.col("source_size").cast("long"), F.round("target").cast("long"), shards.alias("shards"))
+        .select(F.struct(F.col("source_no").cast("long").alias("source_no"), F.col("source_size").cast("long").alias("size"), F.round("target").cast("long").alias("target")).alias("source"))
+        .groupBy()
+        .agg(F.sort_array(F.collect_list("source")).alias("sources"))
         .mapInArrow(draw, schema(names))
-        .where("count > 0")
         .repartition("source_no", "shard")
         .mapInArrow(fill, schema(slot_names))
     )
@@ -156,7 +176,7 @@ def document_pieces(sizes: DataFrame, targets: DataFrame, block_words: int) -> D
     )
 
 
-def mix_sources(sizes: DataFrame, targets: DataFrame, block_words: int = 1024, shard_words: int = 100_000_000, seed: int = 7) -> DataFrame:
+def mix_sources(sizes: DataFrame, targets: DataFrame, block_words: int = 1024, shard_words: int = 1_000_000, seed: int = 7) -> DataFrame:
     """The mix, as pieces of documents.
 
     ``sizes`` is ``word_counts`` and ``targets`` is ``source_targets`` of the documents. Columns:
