@@ -1,7 +1,9 @@
 """Archives, URL rules, chat formatting and nearest neighbours."""
 
+import glob
 import hashlib
 import math
+import os
 import random
 import re
 
@@ -31,6 +33,17 @@ def test_pages_come_back_from_archives(spark, scratch_dir):
         assert revisit or bytes(r.payload) == html[r.page]
 
 
+def test_large_pages_are_spread_over_archives(spark, scratch_dir):
+    rng, path = random.Random(2), f"{scratch_dir}/archives"
+    sizes = [3_000_000 if i % 4 else 5000 for i in range(24)]
+    pages = [(i, "u", rng.randbytes(n // 2).hex()) for i, n in enumerate(sizes)]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path, DATE, file_bytes=4 << 20)
+    files = [os.path.getsize(f) for f in glob.glob(f"{path}/part-*")]
+    assert len(files) > 4 and max(files) < 7 << 20
+    rows = read_archives(spark, path).select("problem", page_number("record_id").alias("page"), "payload").collect()
+    assert sorted((r.page, r.payload.decode()) for r in rows) == [(i, html) for i, _, html in pages] and not any(r.problem for r in rows)
+
+
 @pytest.mark.parametrize("pack", [member, bytes])
 def test_records_after_damage_are_salvaged(pack):
     rng = random.Random(1)

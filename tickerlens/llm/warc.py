@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 GZIP, VERSION, BREAK = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 RECORD_ID = "<urn:page:{}>"
 EMPTY_MEMBER = zlib.compressobj(wbits=31).flush()
+#: Records are handed to the writer in runs of about this many bytes.
+RUN_BYTES = 1 << 20
 READ_SCHEMA = (
     "archive string, offset long, length long, problem string, record_id string, record_type string, target_uri string, "
     "payload binary, payload_bytes long, payload_digest string, refers_to string"
@@ -67,12 +69,13 @@ def member(data: bytes) -> bytes:
     return packed if packed[-1] == 0 else packed + EMPTY_MEMBER
 
 
-def write_archives(pages: DataFrame, path: str, date: str, records_per_file: int = 20_000) -> None:
+def write_archives(pages: DataFrame, path: str, date: str, file_bytes: int = 1 << 27) -> None:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) into the new folder ``path``.
 
     Of pages with the same html, the one with the smallest id is stored whole; others are stored as
     revisits of it. Rows that repeat its id are stored whole too. A null html is an empty payload, and
-    a row without an id is stored whole.
+    a row without an id is stored whole. A file ends once it has about ``file_bytes``, so it passes them
+    by one record at most.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page"), F.col("url").cast("string").alias("url"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     rows = rows.withColumn("print", F.sha1("html"))
@@ -80,19 +83,27 @@ def write_archives(pages: DataFrame, path: str, date: str, records_per_file: int
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [
-                member(record(page, url, html, None if page is None or original == page else original, date))[:-1]
-                for page, url, html, original in zip(*(c.to_pylist() for c in batch.columns))
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["member"])
+            run, size = [], 0
+            for page, url, html, original in zip(*(c.to_pylist() for c in batch.columns)):
+                run.append(member(record(page, url, html, None if page is None or original == page else original, date)))
+                size += len(run[-1])
+                if size >= RUN_BYTES:
+                    yield values(run, size)
+                    run, size = [], 0
+            if run:
+                yield values(run, size)
+
+    def values(run: list[bytes], size: int) -> pa.RecordBatch:
+        # The writer counts values, not bytes. Empty members make a large record count for its size.
+        return pa.RecordBatch.from_arrays([pa.array([b"".join(run)[:-1], *[EMPTY_MEMBER[:-1]] * (size // RUN_BYTES - 1)], pa.binary())], ["members"])
 
     (
         rows.join(repeated, "print", "left")
         .select("page", "url", F.col("html").cast("binary"), "original")
-        .mapInArrow(pack, "member binary")
-        .select(F.col("member").cast("string"))
+        .mapInArrow(pack, "members binary")
+        .select(F.col("members").cast("string"))
         .write.option("lineSep", "\u0000")
-        .option("maxRecordsPerFile", records_per_file)
+        .option("maxRecordsPerFile", max(1, file_bytes // RUN_BYTES))
         .text(path)
     )
 
