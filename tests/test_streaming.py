@@ -1,6 +1,7 @@
 """Streaming jobs end in the same state as the batch jobs, across batches and restarts."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import Window
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import sectors as s
 from tickerlens.operators import trends as t
-from tickerlens.operators.daily import current_quotes
+from tickerlens.operators.daily import current_quotes, merge_current, month_key
 from tickerlens.plans import analyses as a
 from tickerlens.sources import feed
+from tickerlens.sources.storage import upsert_partitions
 from tickerlens.sources.tables import read_feed_lines, read_listings, read_quotes
 from tickerlens.streaming import feed as sfeed
 from tickerlens.streaming import quotes as squotes
@@ -128,27 +130,44 @@ def test_streaming_runner_on_empty_folder(spark, scratch_dir):
     assert runs.streaming_trend_groups(spark, scratch_dir).count() == 0
 
 
-def test_staged_commit_is_finished_on_replay(spark, odd, scratch_dir):
-    from tickerlens.operators.daily import merge_current
-    from tickerlens.sources.storage import upsert_partitions
-
+def test_late_records_add_files_and_rewrite_none(spark, odd, scratch_dir):
     quotes, _ = odd
     current = os.path.join(scratch_dir, "current")
-    early = quotes.where(F.year("date") < 2010)
-    squotes.merge_quote_batch(early, current, "stream#0")
-    rows = squotes.batch_current_rows(quotes.where(F.year("date") >= 2005))
-    upsert_partitions(rows, current, merge_current, "month", "stream#1")
-    expected = squotes.read_current(spark, current).collect()
+    late = quotes.where("datediff(received_at, date) > 5")
+    squotes.merge_quote_batch(quotes.subtract(late), current)
+    files = lambda: {os.path.join(folder, name) for folder, _, names in os.walk(current) for name in names if name.endswith(".parquet")}
+    before = files()
+    squotes.merge_quote_batch(late, current)
+    added = files() - before
+    assert before < files()
+    assert_same_rows(squotes.read_current(spark, current).collect(), expected_current(quotes))
+
+    # A crash can leave a part of a batch's files. Replaying the batch adds the others' records.
+    for name in sorted(added)[::2]:
+        os.rename(name, os.path.join(scratch_dir, os.path.basename(name) + uuid.uuid4().hex))
+    spark.catalog.refreshByPath(current)
+    squotes.merge_quote_batch(late, current)
+    assert_same_rows(squotes.read_current(spark, current).collect(), expected_current(quotes))
+
+
+def test_staged_commit_is_finished_on_replay(spark, odd, scratch_dir):
+    quotes, _ = odd
+    path = os.path.join(scratch_dir, "by_month")
+    rows = lambda condition: current_quotes(quotes.where(condition)).withColumn("month", month_key())
+    stored = lambda: spark.read.parquet(path).select(*rows("true").columns)
+    upsert_partitions(rows("year(date) < 2010"), path, merge_current, "month", "stream#0")
+    upsert_partitions(rows("year(date) >= 2005"), path, merge_current, "month", "stream#1")
+    expected = stored().collect()
 
     # Simulate a crash in the middle of the commit of batch 1: one touched partition is replaced
     # by a partial copy after the staged copy and its marker were written.
-    torn = spark.read.parquet(current).where((F.col("month") == 200806) & (F.dayofmonth("date") < 10))
-    torn.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(current)
-    assert squotes.read_current(spark, current).count() < len(expected)
+    torn = stored().where((F.col("month") == 200806) & (F.dayofmonth("date") < 10))
+    torn.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    assert stored().count() < len(expected)
 
     # Replaying batch 1 finishes the commit from the staged copy.
-    upsert_partitions(rows, current, merge_current, "month", "stream#1")
-    assert_same_rows(squotes.read_current(spark, current).collect(), expected)
+    upsert_partitions(rows("year(date) >= 2005"), path, merge_current, "month", "stream#1")
+    assert_same_rows(stored().collect(), expected)
 
 
 def test_replayed_feed_batch_rewrites_its_own_partition(spark, scratch_dir):

@@ -13,6 +13,7 @@ whatever the order of deliveries, and merging one again adds nothing.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,11 +42,13 @@ def current_records(records: DataFrame) -> DataFrame:
     return _unpacked(records.groupBy("ticker", "date").agg(F.max(F.struct(*ORDER)).alias("record")))
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The current record of every (ticker, date) in the store."""
+def read_store(spark: SparkSession, path: str, years: Sequence[int] | None = None) -> DataFrame:
+    """The current record of every (ticker, date) in the store, or of those in ``years``."""
     finish_compaction(spark, path)
     files = read_parquet_if_exists(spark, path)
-    return spark.createDataFrame([], SCHEMA) if files is None else current_records(files)
+    if files is None:
+        return spark.createDataFrame([], SCHEMA)
+    return current_records(files if years is None else files.where(F.floor(F.col("month") / 100).isin(list(years))))
 
 
 def merge_records(records: DataFrame, path: str) -> None:

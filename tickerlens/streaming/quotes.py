@@ -3,18 +3,19 @@
 The stream reads Parquet files of price records as they land in a folder. Each micro-batch is
 handled in ``foreachBatch``:
 
-1. the batch's current record per (ticker, date) is merged into the *current* table, a Parquet
-   dataset partitioned by month; only the months the batch touches are rewritten;
+1. the batch's current record per (ticker, date) goes into the *current* table, a quote store (see
+   ``sources.quote_store``): what replaces a stored record or is new is added as new files, so a late
+   record doesn't rewrite its month;
 2. for the (ticker, year) pairs the batch touches, the ticker-year summary is recomputed from the
    current table and replaces the old summary rows;
 3. optionally, an analysis is derived from the whole summary and published.
 
-Late records and corrections simply win the merge in step 1 and change their ticker-year in
-step 2, however old the year. Every step is idempotent: the merge keeps a maximum and the summary
-is recomputed, not incremented. Each table write is staged under the stream's batch identity (see
-``sources.storage.upsert_partitions``), so when a batch is replayed after a failure or a restart
-(Spark replays the last uncommitted batch from its checkpoint) an interrupted write is finished
-from its staged copy, and the tables end up the same, with no lost or doubled rows.
+Late records and corrections simply win in step 1 and change their ticker-year in step 2, however old
+the year. Every step is idempotent: the current table only gains records that it lacks, and the summary is
+recomputed, not incremented. Summaries are staged under the stream's batch identity (see
+``sources.storage.upsert_partitions``). So when a batch is replayed after a failure or a restart
+(Spark replays the last uncommitted batch from its checkpoint), the tables end up the same, with no
+lost or doubled rows.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlens.functions import pct_change, round_half_even
-from tickerlens.operators.daily import current_quotes, merge_current, month_key
+from tickerlens.operators.daily import current_quotes
 from tickerlens.operators.quotes import ticker_year_summary
 from tickerlens.schemas import QUOTES
-from tickerlens.sources.storage import partition_values, read_parquet_if_exists, upsert_partitions
+from tickerlens.sources.quote_store import compact, merge_records, read_store
+from tickerlens.sources.storage import partition_values, upsert_partitions
 
 CURRENT_COLUMNS = ["ticker", "open", "close", "adj_close", "low", "high", "volume", "date", "received_at"]
 
@@ -48,13 +50,8 @@ def quote_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 def batch_current_rows(batch: DataFrame) -> DataFrame:
-    """The current record per (ticker, date) within one batch, with its year and month key.
-
-    The current table is partitioned by month, so a batch of recent records rewrites only the
-    months it touches, not a whole year of history.
-    """
-    rows = current_quotes(batch).select(*CURRENT_COLUMNS)
-    return rows.withColumn("year", F.year("date")).withColumn("month", month_key())
+    """The current record per (ticker, date) within one batch, with its year."""
+    return current_quotes(batch).select(*CURRENT_COLUMNS).withColumn("year", F.year("date"))
 
 
 def _replace_keys(keys):
@@ -64,14 +61,11 @@ def _replace_keys(keys):
     return merge
 
 
-def merge_quote_batch(batch: DataFrame, current_path: str, commit_key: str | None = None) -> DataFrame:
-    """Merge one batch into the current table; returns the batch's current rows.
-
-    ``commit_key`` identifies the batch (stream and batch id) so an interrupted commit is finished
-    from its staged copy when the batch is replayed.
-    """
+def merge_quote_batch(batch: DataFrame, current_path: str) -> DataFrame:
+    """Merge one batch into the current table; returns the batch's current rows."""
     rows = batch_current_rows(batch)
-    upsert_partitions(rows, current_path, merge_current, "month", commit_key)
+    merge_records(rows.withColumn("source", F.lit("stream")), current_path)
+    compact(batch.sparkSession, current_path)
     return rows
 
 
@@ -80,7 +74,7 @@ def refresh_summaries(rows: DataFrame, current_path: str, summary_path: str, com
     spark = rows.sparkSession
     touched = rows.select("ticker", "year").distinct()
     years = partition_values(rows, "year")
-    current = spark.read.parquet(current_path).where(F.floor(F.col("month") / 100).isin(years))
+    current = read_store(spark, current_path, years).withColumn("year", F.year("date"))
     affected = current.join(touched, ["ticker", "year"], "left_semi").select("ticker", "date", "close", "volume")
     fresh = ticker_year_summary(affected)
     upsert_partitions(fresh, summary_path, _replace_keys(["ticker", "year"]), "year", commit_key)
@@ -105,10 +99,9 @@ def start_quote_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        key = f"{checkpoint_location}#{batch_id}"
-        rows = merge_quote_batch(batch, current_path, key)
+        rows = merge_quote_batch(batch, current_path)
         if summary_path is not None:
-            refresh_summaries(rows, current_path, summary_path, key)
+            refresh_summaries(rows, current_path, summary_path, f"{checkpoint_location}#{batch_id}")
         if publish is not None:
             publish(batch.sparkSession)
 
@@ -119,10 +112,7 @@ def start_quote_upsert(
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame:
     """The current table: one row per (ticker, date)."""
-    df = read_parquet_if_exists(spark, current_path)
-    if df is None:
-        return spark.createDataFrame([], QUOTES)
-    return df.select(*CURRENT_COLUMNS)
+    return read_store(spark, current_path).select(*CURRENT_COLUMNS)
 
 
 def ticker_stats_from_summary(summary: DataFrame, first_year: int = 2008, last_year: int = 2018) -> DataFrame:
