@@ -4,7 +4,9 @@ Two documents are linked when their sets of distinct shingles have at least the
 The result labels every document with the smallest document id that it reaches through links.
 
 1. A fixed-size table of shingle frequencies, counted over all documents, ranks shingles from rare
-   to common.
+   to common. In a large collection most of its bins are full of rare shingles, among which one that
+   dozens of texts have doesn't show. So the rarest shingles by that table are counted one by one, and
+   those that several texts have come after all others.
 2. Texts with equal sets are one node from here on, so exact copies cost one row each.
 3. Two similar sets always share one of their rarest shingles: of a set with n shingles, the
    ``n - ceil(similarity * n) + 1`` rarest are enough. Nodes that share such a shingle are linked
@@ -36,6 +38,8 @@ from tickerlens.sources.storage import checkpoint_dir
 BINS, PIECES = 1 << 20, 64
 #: A block searched by one tree holds about this many shingles (8 bytes each).
 BLOCK_SHINGLES = 2_000_000
+#: Shingles that more texts than OFTEN have are marked among so many bits.
+OFTEN, MARKS = 4, 1 << 27
 #: Up to this many sets with a common rare shingle are compared by their bitmaps, each with each.
 FEW = 16
 #: Ids of texts to be moved are first told from others by their hashes, of which there are so many.
@@ -90,12 +94,56 @@ def _pieces(total: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(counts, pa.binary())], ["piece", "counts"])
 
 
-def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray) -> DataFrame:
-    """Per document: ``id``, ``n`` (set size), a 128-bit print of the set, its rarest shingles in order and its bitmap."""
+def prefix_size(n: int, percent: int) -> int:
+    """How many of the first shingles of a set with ``n``, in any order, hold one of each similar set."""
+    return n + (-percent * n) // 100 + 1
+
+
+def often_used(texts: DataFrame, words: int, percent: int, ranks: np.ndarray) -> np.ndarray:
+    """A bit for each of MARKS hashes, set if more than OFTEN texts have a shingle with it among their rarest by ``ranks``.
+
+    ``texts`` has the one column ``text``. Twice as many shingles of a text are counted as it is
+    later found by, since others take the place of those marked. At most 24 megabytes reach the driver.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = shared.value.astype(np.uint64) << np.uint64(55)
+        for batch in batches:
+            chosen = [np.empty(0, np.uint64)]
+            for tokens in shingle_sets(batch.column(0), words):
+                keep = min(len(tokens), 2 * prefix_size(len(tokens), percent))
+                if keep:
+                    key = rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(9))
+                    chosen.append(tokens[np.argpartition(key, keep - 1)[:keep]])
+            hashes, texts_with = np.unique((np.concatenate(chosen) >> np.uint64(32)).astype(np.uint32), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int32)), pa.array(texts_with.astype(np.int32))], ["hash", "texts"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [[c.to_numpy() for c in batch.columns] for batch in batches if len(batch)]
+        if held:
+            hashes, texts_with = (np.concatenate(column) for column in zip(*held))
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+            often = hashes[starts][np.add.reduceat(texts_with[order], starts, dtype=np.int64) > OFTEN].view(np.uint32) >> np.uint32(5)
+            bits = np.int64(1) << (often & np.uint32(63)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array((often >> np.uint32(6)).astype(np.int32)), pa.array(bits)], ["word", "bits"])
+
+    counted = texts.mapInArrow(rarest, "hash int, texts int").repartition("hash").mapInArrow(mark, "word int, bits long")
+    found = counted.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return marks.view(np.uint8)
+
+
+def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray, often: np.ndarray) -> DataFrame:
+    """Per document: ``id``, ``n`` (set size), a 128-bit print of the set, its rarest shingles in order and its bitmap."""
+    shared = texts.sparkSession.sparkContext.broadcast((ranks, often))
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = shared.value.astype(np.uint64) << np.uint64(56)
+        ranks, often = shared.value
+        rank = ranks.astype(np.uint64) << np.uint64(55)
         for batch in batches:
             sizes, first, second, rare, bits = [], [], [], [], []
             for tokens in shingle_sets(batch.column(1), words):
@@ -111,8 +159,9 @@ def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray)
                 a, b = mix(prints).view(np.int64).tolist()
                 first.append(a)
                 second.append(b)
-                keep = n + (-percent * n) // 100 + 1
-                key = rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(8))
+                keep = prefix_size(n, percent)
+                marked = (often[(tokens >> np.uint64(40)).astype(np.int64)] >> ((tokens >> np.uint64(37)) & np.uint64(7)).astype(np.uint8)) & 1
+                key = (marked.astype(np.uint64) << np.uint64(63)) | rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(9))
                 rarest = np.sort(np.argpartition(key, keep - 1)[:keep])
                 rare.append(tokens[rarest[np.argsort(key[rarest], kind="stable")]])
             yield pa.RecordBatch.from_arrays(
@@ -261,7 +310,8 @@ def near_copy_groups(
     checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     ranks = shingle_ranks(texts.select("text"), words)
-    profiles = set_profiles(texts, words, percent, ranks).checkpoint()
+    often = often_used(texts.select("text"), words, percent, ranks)
+    profiles = set_profiles(texts, words, percent, ranks, often).checkpoint()
 
     prints = ["print_a", "print_b"]
     same_set = profiles.where("n > 0").groupBy(*prints).agg(F.min("id").alias("node"))
