@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 
 from tests.llm.rows import DOCUMENTS, SMALL, document_rows, words_of
+from tickerlens.llm import near_copies
 from tickerlens.llm.near_copies import near_copy_groups
 
 
@@ -41,3 +43,22 @@ def test_empty_table_and_missing_id(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (3, "a b c d e f")]
     found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (3, 3), (4, 3)]
+
+
+def test_texts_that_share_a_phrase_stay_apart_in_large_tables(spark, monkeypatch):
+    """The table of frequencies is taken as full, as a large table of texts would leave it. The words are made up."""
+    members = []
+
+    def units(nodes, *others):
+        members.append(nodes.select("component").distinct().count())
+        return search_units(nodes, *others)
+
+    search_units = near_copies.search_units
+    monkeypatch.setattr(near_copies, "shingle_ranks", lambda texts, words: np.zeros(near_copies.BINS, np.uint8))
+    monkeypatch.setattr(near_copies, "search_units", units)
+    phrases = [" ".join(f"p{p}w{i}" for i in range(12)) for p in range(20)]
+    rows = [(i, f"{phrases[i % 20]} {' '.join(f'd{i}w{k}' for k in range(60))} {phrases[i * 7 // 20 % 20]}") for i in range(400)]
+    rows += [(1000 + i, f"{rows[i][1]} more") for i in range(5)]
+    found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert members == [5]
