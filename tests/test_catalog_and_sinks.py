@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlens.operators.daily import current_quotes
 from tickerlens.plans import jobs, reports
 from tickerlens.plans import analyses as a
+from tickerlens.sources import catalog
 from tickerlens.sources.sinks import write_tsv
 from tickerlens.sources.tables import read_feed_lines, read_listings, read_quotes
 from tests.compare import assert_same_rows
@@ -144,3 +145,14 @@ def test_staged_table_upsert_finishes_an_interrupted_run(spark):
     jobs.current_quotes_upsert(quotes, table="cq_staged", run_id="load-3")
     assert_same_rows(spark.table("cq_staged").collect(), expected)
     assert spark.table("cq_staged__staged_run").count() == 0
+
+
+def test_loads_of_one_warehouse_leave_each_others_files(spark):
+    """A second session has a catalog of its own, or none yet, but the same warehouse."""
+    first = catalog.reload_table(spark.range(5), "shared_load")
+    spark.sql("DROP TABLE shared_load")  # what a session that doesn't know the table starts from
+    second = catalog.reload_table(spark.range(7), "shared_load")
+    third = catalog.reload_table(spark.range(3), "shared_load")
+    assert not set(first.inputFiles()) & set(second.inputFiles())
+    assert (first.count(), second.count(), third.count(), spark.table("shared_load").count()) == (5, 7, 3, 3)
+    spark.sql("DROP TABLE shared_load")

@@ -64,8 +64,8 @@ def reload_job_tables(quotes: DataFrame, listings: DataFrame, database: str | No
     ``prices`` receives the daily series (one schema for every job), ``stocks`` the listings as
     given. Returns ``table_name``, ``row_count`` counted from the stored tables.
     """
-    catalog.replace_table(daily_prices(quotes), "prices", database)
-    catalog.replace_table(listings.select(*LISTING_COLUMNS), "stocks", database)
+    catalog.reload_table(daily_prices(quotes), "prices", database)
+    catalog.reload_table(listings.select(*LISTING_COLUMNS), "stocks", database)
     return catalog.table_counts(quotes.sparkSession, ["prices", "stocks"], database)
 
 

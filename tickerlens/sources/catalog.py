@@ -8,6 +8,7 @@ are safe to repeat.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,28 @@ def replace_table(df: DataFrame, name: str, database: str | None = None) -> Data
     return spark.table(full)
 
 
+def reload_table(df: DataFrame, name: str, database: str | None = None) -> DataFrame:
+    """Create table ``name`` if it is absent, and let it hold the rows of ``df`` alone.
+
+    Each load writes a folder of its own, to which the table then points. So sessions that load the
+    same table in one warehouse don't remove each other's files, and queries under way keep theirs.
+    As with ``replace_table``, the schema of an existing table wins.
+    """
+    spark = df.sparkSession
+    full = qualified(name, database)
+    known = spark.catalog.tableExists(full)
+    schema = spark.table(full).schema if known else df.schema
+    location = lasting_path(spark, *([f"{database}.db"] if database else []), f"{name}_loads", uuid.uuid4().hex)
+    df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema]).write.parquet(location)
+    if known:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(full)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet LOCATION '{location}'")
+    return spark.table(full)
+
+
 def upsert_table(df: DataFrame, name: str, merge, database: str | None = None) -> DataFrame:
     """Merge ``df`` into table ``name`` with ``merge(current, new)`` and store the result.
 
