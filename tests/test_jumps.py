@@ -4,10 +4,13 @@ import datetime as dt
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from tests.conftest import data_dir
+from tickerlens.operators import jumps as operators
 from tickerlens.operators.daily import daily_series
-from tickerlens.operators.jumps import jump_days, jumping_together
+from tickerlens.operators.jumps import half_shared, jump_days, jumping_together
 from tickerlens.sources.tables import read_listings, read_quotes
 
 DAY = dt.date(2016, 1, 4)
@@ -52,6 +55,21 @@ def test_many_companies_on_one_path_are_one_set(spark):
     assert found(spark, days) == {((*sorted(c for c in days if c != "Wider"),), 12), (("Wide", "Wider"), 24)}
 
 
+@pytest.mark.parametrize("low, high", [(2, 2), (2, 5)])
+def test_blocks_give_each_pair_that_shares_half_once(monkeypatch, low, high):
+    """Every set has common days with every other; only those that share enough are given."""
+    monkeypatch.setattr(operators, "ROWS", 7)
+    rng = np.random.default_rng(4)
+    sets = [{*map(int, rng.choice(40, rng.integers(10, 36), replace=False)), 99} for _ in range(50)]
+    blocks = [low if i % 2 else high for i in range(50)]
+    columns = {"profile": [f"P{i}" for i in range(50)], "days": pa.array(map(sorted, sets), pa.list_(pa.int32())), "block": blocks, "low": [low] * 50, "high": [high] * 50}
+    pairs = half_shared(pa.table(columns), 12)
+    given = [frozenset((a, b)) for a, b in zip(pairs["one"].to_pylist(), pairs["other"].to_pylist())]
+    meet = [(i, j) for i in range(50) for j in range(i + 1) if low == high or blocks[i] != blocks[j]]
+    expected = {frozenset((f"P{i}", f"P{j}")) for i, j in meet if len(sets[i] & sets[j]) >= max(12, len(sets[i]) / 2, len(sets[j]) / 2)}
+    assert len(given) == len(set(given)) and set(given) == expected and 50 < len(expected) < len(meet) - 50
+
+
 def test_no_companies(spark):
     assert found(spark, {}) == set()
 

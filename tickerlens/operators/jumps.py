@@ -8,12 +8,21 @@ A hundred companies on one price path therefore add one set of days, not 2^100 s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.operators.comovement import daily_returns
 from tickerlens.sources.storage import checkpoint_dir
 
+#: Profiles are dealt into so many blocks, and each two blocks are compared by one task.
+BLOCKS = 24
+#: So many profiles are compared with so many others at a time.
+ROWS = 1024
+
 
 def jump_days(daily: DataFrame, listings: DataFrame, change: float = 0.05) -> DataFrame:
     """``company`` and ``days``: when any of its tickers rose or fell by ``change`` or more since the day before in its series."""
@@ -27,26 +36,58 @@ def enough(common, days, least: int):
     return (F.size(common) >= least) & (2 * F.size(common) >= F.size(days))
 
 
+def half_shared(group: pa.Table, least: int) -> pa.Table:
+    """``one`` and ``other``: which profiles of two blocks share enough days for either.
+
+    ``group`` has ``profile``, ``days``, the profile's ``block`` and the two blocks as ``low`` and ``high``, which may be one.
+    """
+    low, high = group["low"][0].as_py(), group["high"][0].as_py()
+    names, blocks = group["profile"].combine_chunks(), group["block"].to_numpy()
+    days = group["days"].combine_chunks()
+    sizes, starts = days.value_lengths().to_numpy(), days.offsets.to_numpy()
+    found, column = np.unique(days.values.to_numpy(), return_inverse=True)
+
+    def chunks(block: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(blocks == block)
+        rows = rows[np.argsort(sizes[rows], kind="stable")]
+        return [rows[i : i + ROWS] for i in range(0, len(rows), ROWS)]
+
+    def flags(rows: np.ndarray) -> np.ndarray:
+        marked = np.zeros((len(rows), len(found)), np.float32)
+        for i, row in enumerate(rows):
+            marked[i, column[starts[row] : starts[row + 1]]] = 1
+        return marked
+
+    ones, others = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for some in chunks(low):
+        marked = flags(some)
+        for more in chunks(high):
+            if 2 * sizes[some[-1]] < sizes[more[0]] or 2 * sizes[more[-1]] < sizes[some[0]]:
+                continue  # all sets of one side are too small for the other
+            common = marked @ flags(more).T
+            i, j = np.nonzero((common >= least) & (2 * common >= np.maximum.outer(sizes[some], sizes[more])))
+            i, j = some[i], more[j]
+            once = (i <= j) | (low != high)
+            ones.append(i[once])
+            others.append(j[once])
+    return pa.table({"one": names.take(pa.array(np.concatenate(ones))), "other": names.take(pa.array(np.concatenate(others)))})
+
+
 def linked_profiles(profiles: DataFrame, least: int) -> DataFrame:
     """Which profiles (``profile``, ``days``) share enough days with one that has more: ``top``, ``top_days``, ``profile``, ``shared``.
 
-    Each profile is linked to itself as well. Two sets that share half of each have one of their rarer
-    days in common: any set's rarest days, up to one more than it may lack, are enough to find it. Days on which
-    the whole market jumps are among the last and bring few profiles together.
+    Each profile is linked to itself as well. There are only some thousand days, so among many companies any two have
+    some of them in common, however rare. All pairs are therefore counted, by multiplying matrices of days, and only those that share
+    enough leave the tasks. A profile is sent to BLOCKS tasks, however many profiles there are.
     """
-    by_day = profiles.select("profile", "days", F.explode("days").alias("day"))
-    counts = by_day.groupBy("day").agg(F.count(F.lit(1)).alias("profiles"))
-    ranked = by_day.select("profile", "day").join(counts, "day").groupBy("profile").agg(F.array_sort(F.collect_list(F.struct("profiles", "day"))).alias("ranked"))
-    may_lack = F.size("ranked") - F.greatest(F.lit(least), F.ceil(F.size("ranked") / 2)).cast("int")
-    rare = ranked.select("profile", F.explode(F.slice("ranked", 1, may_lack + 1)).alias("rare")).select("profile", "rare.day")
-    met = rare.withColumnRenamed("profile", "top").join(rare, "day").select("top", "profile").distinct()
-    tops = profiles.select(F.col("profile").alias("top"), F.col("days").alias("top_days"))
-    both = met.join(tops, "top").join(profiles, "profile")
-    order = lambda days, name: F.struct(F.size(days), F.col(name))
-    return (
-        both.where(order("top_days", "top") >= order("days", "profile"))
-        .select("top", "top_days", "profile", F.array_sort(F.array_intersect("top_days", "days")).alias("shared"))
-        .where(enough("shared", "top_days", least))
+    block = F.pmod(F.xxhash64("profile"), F.lit(BLOCKS)).cast("int")
+    dealt = profiles.select("profile", F.transform("days", F.unix_date).alias("days"), block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("with"))
+    units = dealt.select("profile", "days", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    pairs = units.groupBy("low", "high").applyInArrow(lambda group: half_shared(group, least), "one string, other string")
+    first, second = (profiles.select(F.col("profile").alias(c), F.struct(F.size("days").alias("n"), "profile", "days").alias(f"{c}_set")) for c in ("one", "other"))
+    both = pairs.join(first, "one").join(second, "other").select(F.greatest("one_set", "other_set").alias("top"), F.least("one_set", "other_set").alias("low"))
+    return both.select(
+        F.col("top.profile").alias("top"), F.col("top.days").alias("top_days"), F.col("low.profile").alias("profile"), F.array_sort(F.array_intersect("top.days", "low.days")).alias("shared")
     )
 
 
