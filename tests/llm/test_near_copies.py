@@ -62,3 +62,23 @@ def test_texts_that_share_a_phrase_stay_apart_in_large_tables(spark, monkeypatch
     found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=90).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
     assert members == [5]
+
+
+@pytest.mark.parametrize("ending, least, most", [("", 0, 0), (" copy{}", 300, 400)])
+def test_texts_with_several_copies_stay_apart_from_others(spark, monkeypatch, ending, least, most):
+    """Every text comes six times, and the table of frequencies is taken as full. Equal texts need no search. The words are made up."""
+    members = []
+
+    def units(nodes, *others):
+        members.append(nodes.select("component").distinct().count())
+        return search_units(nodes, *others)
+
+    search_units = near_copies.search_units
+    monkeypatch.setattr(near_copies, "shingle_ranks", lambda texts, words: np.zeros(near_copies.BINS, np.uint8))
+    monkeypatch.setattr(near_copies, "search_units", units)
+    phrases = [" ".join(f"p{p}w{i}" for i in range(12)) for p in range(20)]
+    texts = [f"{phrases[i % 20]} {' '.join(f'd{i}w{k}' for k in range(60))} {phrases[i * 7 // 20 % 20]}" for i in range(400)]
+    rows = [(1000 * k + i, text + ending.format(k)) for k in range(6) for i, text in enumerate(texts)]
+    found = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert least <= members[0] <= most

@@ -6,7 +6,7 @@ The result labels every document with the smallest document id that it reaches t
 1. A fixed-size table of shingle frequencies, counted over all documents, ranks shingles from rare
    to common. In a large collection most of its bins are full of rare shingles, among which one that
    dozens of texts have doesn't show. So the rarest shingles by that table are counted one by one, and
-   those that several texts have come after all others.
+   the more different sets have them, the later they come.
 2. Texts with equal sets are one node from here on, so exact copies cost one row each.
 3. Two similar sets always share one of their rarest shingles: of a set with n shingles, the
    ``n - ceil(similarity * n) + 1`` rarest are enough. Nodes that share such a shingle are linked
@@ -21,6 +21,7 @@ No step leaves out a pair: ranks only decide how much work there is.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,8 +39,9 @@ from tickerlens.sources.storage import checkpoint_dir
 BINS, PIECES = 1 << 20, 64
 #: A block searched by one tree holds about this many shingles (8 bytes each).
 BLOCK_SHINGLES = 2_000_000
-#: Shingles that more texts than OFTEN have are marked among so many bits.
-OFTEN, MARKS = 4, 1 << 27
+#: Shingles that more different sets than these have are told from rarer ones, by their hashes, of which
+#: there are so many. They are counted in so many parts.
+OFTEN, UNKNOWN, MARKS, PARTS = (4, 16), 3, 1 << 26, 1 << 10
 #: Up to this many sets with a common rare shingle are compared by their bitmaps, each with each.
 FEW = 16
 #: Ids of texts to be moved are first told from others by their hashes, of which there are so many.
@@ -100,41 +102,48 @@ def prefix_size(n: int, percent: int) -> int:
 
 
 def often_used(texts: DataFrame, words: int, percent: int, ranks: np.ndarray) -> np.ndarray:
-    """A bit for each of MARKS hashes, set if more than OFTEN texts have a shingle with it among their rarest by ``ranks``.
-
-    ``texts`` has the one column ``text``. Twice as many shingles of a text are counted as it is
-    later found by, since others take the place of those marked. At most 24 megabytes reach the driver.
+    """For each of MARKS hashes, in two bits, how many of OFTEN are exceeded by the sets that have a shingle with it.
+
+    Only the rarest shingles of a text by ``ranks`` are counted. Hashes of others are UNKNOWN, which
+    comes last: else a shingle that wasn't counted would pass for a rare one.
+    ``texts`` has the one column ``text``. Texts with equal sets count once, or every shingle of a text
+    that comes several times would be taken for a common one. Twice as many shingles of a text are
+    counted as it is later found by, since others take the place of those marked. At most 16 megabytes
+    reach the driver.
     """
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
+    cuts = np.arange(1, PARTS, dtype=np.uint64) << np.uint64(54)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = shared.value.astype(np.uint64) << np.uint64(55)
+        rank = shared.value.astype(np.uint64) << np.uint64(54)
         for batch in batches:
             chosen = [np.empty(0, np.uint64)]
             for tokens in shingle_sets(batch.column(0), words):
                 keep = min(len(tokens), 2 * prefix_size(len(tokens), percent))
                 if keep:
-                    key = rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(9))
-                    chosen.append(tokens[np.argpartition(key, keep - 1)[:keep]])
-            hashes, texts_with = np.unique((np.concatenate(chosen) >> np.uint64(32)).astype(np.uint32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int32)), pa.array(texts_with.astype(np.int32))], ["hash", "texts"])
+                    key = rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(10))
+                    own = mix(tokens.sum(dtype=np.uint64, keepdims=True)) >> np.uint64(32)
+                    chosen.append((tokens[np.argpartition(key, keep - 1)[:keep]] & ~np.uint64(0xFFFFFFFF)) | own)
+            pairs = np.unique(np.concatenate(chosen))
+            parts = [(i, part.tobytes()) for i, part in enumerate(np.split(pairs, np.searchsorted(pairs, cuts))) if len(part)]
+            yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()), pa.array([x for _, x in parts], pa.binary())], ["part", "pairs"])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [[c.to_numpy() for c in batch.columns] for batch in batches if len(batch)]
-        if held:
-            hashes, texts_with = (np.concatenate(column) for column in zip(*held))
-            order = np.argsort(hashes)
-            hashes = hashes[order]
-            starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-            often = hashes[starts][np.add.reduceat(texts_with[order], starts, dtype=np.int64) > OFTEN].view(np.uint32) >> np.uint32(5)
-            bits = np.int64(1) << (often & np.uint32(63)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array((often >> np.uint32(6)).astype(np.int32)), pa.array(bits)], ["word", "bits"])
-
-    counted = texts.mapInArrow(rarest, "hash int, texts int").repartition("hash").mapInArrow(mark, "word int, bits long")
-    found = counted.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    marks = np.zeros(MARKS // 64, np.int64)
-    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return marks.view(np.uint8)
+        for group in groups(batches, 1):
+            pairs = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in group.column(1).to_pylist()]))
+            hashes, sets_with = np.unique(pairs >> np.uint64(32), return_counts=True)
+            places = (hashes >> np.uint64(6)).astype(np.int64) % (MARKS // PARTS)
+            starts = np.flatnonzero(np.diff(places, prepend=-1))
+            levels = np.full(MARKS // PARTS, UNKNOWN, np.uint8)
+            levels[places[starts]] = np.maximum.reduceat(np.searchsorted(OFTEN, sets_with), starts)
+            packed = (levels.reshape(-1, 4) << np.arange(0, 8, 2, dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
+            yield pa.RecordBatch.from_arrays([group.column(0)[:1], pa.array([zlib.compress(packed.tobytes(), 1)], pa.binary())], ["part", "levels"])
+
+    counted = texts.mapInArrow(rarest, "part int, pairs binary").repartition("part").sortWithinPartitions("part")
+    marks = np.full((PARTS, MARKS // PARTS // 4), 255, np.uint8)
+    for row in counted.mapInArrow(mark, "part int, levels binary").collect():
+        marks[row["part"]] = np.frombuffer(zlib.decompress(row["levels"]), np.uint8)
+    return marks.ravel()
 
 
 def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray, often: np.ndarray) -> DataFrame:
@@ -143,7 +152,7 @@ def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray,
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, often = shared.value
-        rank = ranks.astype(np.uint64) << np.uint64(55)
+        rank = ranks.astype(np.uint64) << np.uint64(54)
         for batch in batches:
             sizes, first, second, rare, bits = [], [], [], [], []
             for tokens in shingle_sets(batch.column(1), words):
@@ -160,8 +169,8 @@ def set_profiles(texts: DataFrame, words: int, percent: int, ranks: np.ndarray,
                 first.append(a)
                 second.append(b)
                 keep = prefix_size(n, percent)
-                marked = (often[(tokens >> np.uint64(40)).astype(np.int64)] >> ((tokens >> np.uint64(37)) & np.uint64(7)).astype(np.uint8)) & 1
-                key = (marked.astype(np.uint64) << np.uint64(63)) | rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(9))
+                level = (often[(tokens >> np.uint64(40)).astype(np.int64)] >> ((tokens >> np.uint64(37)) & np.uint64(6)).astype(np.uint8)) & 3
+                key = (level.astype(np.uint64) << np.uint64(62)) | rank[(tokens >> np.uint64(44)).astype(np.int64)] | (tokens >> np.uint64(10))
                 rarest = np.sort(np.argpartition(key, keep - 1)[:keep])
                 rare.append(tokens[rarest[np.argsort(key[rarest], kind="stable")]])
             yield pa.RecordBatch.from_arrays(
